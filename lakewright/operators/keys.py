@@ -15,18 +15,22 @@ def assign_keys(df: DataFrame, order: Sequence[str], key_col: str,
     """Add ``key_col`` = rank of each row by ``order``, dense from ``start``.
 
     A global ``row_number()`` runs in one task. Here the rows are range
-    partitioned on the order columns, each range bucket is numbered by its own
-    task, and a bucket's offset is the count of rows in the buckets before it
-    (a table of one row per bucket, broadcast). The result equals the global
-    rank, so it does not depend on how the input is split. ``order`` must
-    identify rows uniquely.
+    partitioned on the order columns and the partition id is kept as a bucket.
+    The bucketed rows are checkpointed to the shared checkpoint folder, so the
+    bucket sizes and the numbering read the same buckets (two range exchanges
+    would sample different bounds). A bucket's offset is the count of rows in
+    the buckets before it, a table of one row per bucket that is broadcast;
+    each bucket is then numbered by its own task. The result equals the
+    global rank, so it does not depend on how the input is split. ``order``
+    must identify rows uniquely.
     """
     spark = df.sparkSession
     order = list(order)
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order]) \
-        .withColumn("_bucket", F.spark_partition_id())
+        .withColumn("_bucket", F.spark_partition_id()).checkpoint(eager=True)
     sizes = ranged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per bucket (at most ``n`` rows), so a single-partition window.
     offsets = sizes.select(
         "_bucket",
         (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
