@@ -158,7 +158,7 @@ def invoice_text(invoices: DataFrame, max_lines: int = MAX_LINES, seller: str =
                            .otherwise(F.concat(disc.cast("string"), F.lit("%"))),
                            _money(F.coalesce(x["line_total"], F.lit(0))))
     subtotal = F.aggregate(F.col("lines"), F.lit(0).cast("decimal(28,4)"),
-                           lambda acc, x: acc + F.coalesce(x["line_total"], F.lit(0)))
+                           lambda acc, x: (acc + F.coalesce(x["line_total"], F.lit(0))).cast("decimal(28,4)"))
     customer = F.concat(F.lit("Customer #"), F.col("customer_id").cast("string"),
                         F.coalesce(F.concat(F.lit(" (Acct "), F.col("account_number"), F.lit(")")),
                                    F.lit("")))
