@@ -136,3 +136,133 @@ def invoice_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """Printable page text of every offline invoice."""
     from lakewright.plans.documents import invoice_text as render
     return render(invoice_assemble(spark, source_dir))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables as views, stating what
+# the jobs above return.
+
+PARSE_FLAG_SQL = r"""
+SELECT onlineorderflag AS raw,
+       coalesce(lower(regexp_replace(onlineorderflag, '^\s+|\s+$', '', 'g')) IN ('true', '1', 't'),
+                false) AS flag,
+       count(*) AS rows
+FROM order_headers
+GROUP BY onlineorderflag
+"""
+
+COERCE_NUMERIC_SQL = r"""
+WITH q AS (
+  SELECT orderqty AS raw, regexp_replace(orderqty, '^\s+|\s+$', '', 'g') AS t, count(*) AS rows
+  FROM order_lines GROUP BY orderqty
+), d AS (
+  SELECT unitpricediscount AS raw, regexp_replace(unitpricediscount, '^\s+|\s+$', '', 'g') AS t,
+         count(*) AS rows
+  FROM order_lines GROUP BY unitpricediscount
+)
+SELECT 'orderqty' AS column_name, raw,
+       CASE WHEN regexp_full_match(t, '[+-]?[0-9]+(\.0*)?')
+            THEN TRY_CAST(regexp_extract(t, '^([+-]?[0-9]+)', 1) AS BIGINT) END AS int_value,
+       CAST(NULL AS DECIMAL(18,4)) AS dec_value, rows
+FROM q
+UNION ALL
+SELECT 'unitpricediscount', raw, CAST(NULL AS BIGINT),
+       CASE WHEN regexp_full_match(t, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+            THEN TRY_CAST(t AS DECIMAL(18,4)) END, rows
+FROM d
+"""
+
+COERCE_TIMESTAMP_SQL = r"""
+WITH h AS (SELECT DISTINCT ON (salesorderid) * FROM order_headers)
+SELECT salesorderid,
+       CASE WHEN regexp_full_match(trim(orderdate), '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)?')
+            THEN TRY_CAST(trim(orderdate) AS TIMESTAMP) END AS order_ts,
+       CASE WHEN regexp_full_match(trim(duedate), '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)?')
+            THEN TRY_CAST(trim(duedate) AS TIMESTAMP) END AS due_ts,
+       CASE WHEN regexp_full_match(trim(shipdate), '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)?')
+            THEN TRY_CAST(trim(shipdate) AS TIMESTAMP) END AS ship_ts
+FROM h
+"""
+
+LINE_TOTAL_SQL = r"""
+WITH l AS (SELECT DISTINCT ON (salesorderdetailid) * FROM order_lines),
+t AS (
+  SELECT salesorderdetailid,
+         regexp_replace(orderqty, '^\s+|\s+$', '', 'g') AS q,
+         regexp_replace(unitprice, '^\s+|\s+$', '', 'g') AS p,
+         regexp_replace(unitpricediscount, '^\s+|\s+$', '', 'g') AS d
+  FROM l
+), v AS (
+  SELECT salesorderdetailid,
+         CASE WHEN regexp_full_match(q, '[+-]?[0-9]+(\.0*)?')
+              THEN TRY_CAST(regexp_extract(q, '^([+-]?[0-9]+)', 1) AS BIGINT) END AS order_qty,
+         CASE WHEN regexp_full_match(p, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+              THEN TRY_CAST(p AS DECIMAL(18,4)) END AS unit_price,
+         coalesce(CASE WHEN regexp_full_match(d, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+                       THEN TRY_CAST(d AS DECIMAL(18,4)) END, 0)::DECIMAL(18,4) AS unit_price_discount
+  FROM t
+)
+SELECT salesorderdetailid, order_qty, unit_price, unit_price_discount,
+       round(CAST(order_qty AS DECIMAL(10,0)) * unit_price
+             * (1 - CAST(unit_price_discount AS DECIMAL(5,4))), 4)::DECIMAL(18,4) AS line_total
+FROM v
+"""
+
+CHANNEL_SPLIT_SQL = r"""
+SELECT salesorderid,
+       CASE lower(regexp_replace(onlineorderflag, '^\s+|\s+$', '', 'g'))
+            WHEN 'true' THEN 'online' WHEN 'false' THEN 'offline' END AS channel
+FROM order_headers
+WHERE lower(regexp_replace(onlineorderflag, '^\s+|\s+$', '', 'g')) IN ('true', 'false')
+"""
+
+CHANNEL_CHILDREN_SQL = r"""
+WITH sides AS (
+  SELECT DISTINCT salesorderid,
+         CASE lower(regexp_replace(onlineorderflag, '^\s+|\s+$', '', 'g'))
+              WHEN 'true' THEN 'online' WHEN 'false' THEN 'offline' END AS channel
+  FROM order_headers
+  WHERE lower(regexp_replace(onlineorderflag, '^\s+|\s+$', '', 'g')) IN ('true', 'false')
+)
+SELECT l.salesorderdetailid, l.salesorderid, s.channel
+FROM order_lines l JOIN sides s USING (salesorderid)
+"""
+
+ASSIGN_KEYS_SQL = r"""
+SELECT customerid, row_number() OVER (ORDER BY customerid) AS surrogate_key
+FROM (SELECT DISTINCT customerid FROM order_headers WHERE customerid IS NOT NULL)
+"""
+
+DEDUP_FIRST_SQL = r"""
+SELECT DISTINCT ON (id_str) id_str, source_file, retweet_count, favorite_count, created_at
+FROM social_posts
+WHERE id_str IS NOT NULL
+ORDER BY id_str, source_file, retweet_count NULLS FIRST, favorite_count NULLS FIRST,
+         created_at NULLS FIRST
+"""
+
+SELLABLE_PRODUCTS_SQL = r"""
+SELECT p.productid, trim(p.name) AS name,
+       coalesce(s.name, 'Unknown') AS subcategory,
+       coalesce(CASE WHEN s.name IS NOT NULL THEN c.name END, 'Unknown') AS category
+FROM products p
+LEFT JOIN product_subcategories s ON p.productsubcategoryid = s.productsubcategoryid
+LEFT JOIN product_categories c ON s.productcategoryid = c.productcategoryid
+WHERE coalesce(trim(p.name), '') <> ''
+  AND p.productsubcategoryid IS NOT NULL
+  AND lower(trim(p.finishedgoodsflag)) IN ('true', '1', 'yes')
+"""
+
+PRODUCT_HIERARCHY_SQL = r"""
+SELECT p.productid, p.name, s.name AS subcategory,
+       CASE WHEN s.name IS NOT NULL THEN c.name END AS category
+FROM (SELECT DISTINCT ON (productid) * FROM products) p
+LEFT JOIN product_subcategories s ON p.productsubcategoryid = s.productsubcategoryid
+LEFT JOIN product_categories c ON s.productcategoryid = c.productcategoryid
+"""
+
+CUSTOMER_LABEL_SQL = r"""
+SELECT customerid,
+       'Customer #' || CAST(customerid AS VARCHAR)
+       || coalesce(' (Acct ' || nullif(trim(accountnumber), '') || ')', '') AS label
+FROM (SELECT DISTINCT ON (customerid) * FROM shoppers)
+"""

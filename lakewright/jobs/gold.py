@@ -132,3 +132,36 @@ def lakehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 __all__ = ["DIMENSIONS", "FACTS", "POST_COLUMNS"]
+
+
+# Reference SQL (DuckDB dialect) over the raw tables as views.
+
+DIM_CUSTOMER_SQL = r"""
+WITH c AS (SELECT DISTINCT ON (customerid) * FROM shoppers WHERE customerid IS NOT NULL)
+SELECT row_number() OVER (ORDER BY customerid) AS customer_key, customerid AS customer_id,
+       CASE WHEN personid IS NOT NULL THEN 'Individual'
+            WHEN storeid IS NOT NULL THEN 'Store' ELSE 'Unknown' END AS customer_type,
+       territoryid AS territory_id
+FROM c
+UNION ALL
+SELECT -1, NULL, 'Unknown', NULL
+"""
+
+DIM_TERRITORY_SQL = r"""
+SELECT row_number() OVER (ORDER BY territoryid) AS territory_key, territoryid AS territory_id,
+       name AS territory_name, countryregioncode AS country_region_code,
+       "group" AS territory_group
+FROM territories
+UNION ALL
+SELECT -1, NULL, 'Unknown', 'Unknown', 'Unknown'
+"""
+
+DIM_LOCATION_SQL = r"""
+SELECT row_number() OVER (ORDER BY locationid) AS location_key, locationid AS location_id,
+       name AS location_name,
+       CASE WHEN regexp_full_match(trim(costrate), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+            THEN TRY_CAST(trim(costrate) AS DECIMAL(10,4)) END AS cost_rate
+FROM locations
+UNION ALL
+SELECT -1, NULL, 'Unknown', 0
+"""

@@ -109,3 +109,57 @@ def channel_split_extract(spark: SparkSession, source_dir: str) -> DataFrame:
 def json_daily_sink(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = new_workspace(spark, "posts")
     return FS.json_daily_sink(source(spark, source_dir, "social_posts"), f"{ws}/social_media")
+
+
+# Reference SQL (DuckDB dialect) over the inbox listing as a view.
+
+LATEST_SNAPSHOT_SQL = r"""
+WITH f AS (
+  SELECT path, modified_at,
+         regexp_extract(path, '([^/]*)$', 1) AS file_name,
+         regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder
+  FROM landed_files
+), s AS (
+  SELECT *, regexp_extract(file_name, '^(.+)_([0-9]{12})\.([^.]+)$', 1) AS table_name
+  FROM f
+  WHERE regexp_full_match(file_name, '(.+)_([0-9]{12})\.([^.]+)')
+    AND lower(regexp_extract(file_name, '\.([^./]*)$', 1)) = 'csv'
+)
+SELECT folder, table_name, max(file_name) AS file_name,
+       arg_max(path, file_name) AS path, arg_max(modified_at, file_name) AS modified_at
+FROM s
+GROUP BY folder, table_name
+"""
+
+BRONZE_INGEST_SQL = r"""
+WITH f AS (
+  SELECT path, size_bytes, regexp_extract(path, '([^/]*)$', 1) AS file_name
+  FROM landed_files
+), r AS (
+  SELECT *, lower(regexp_extract(file_name, '\.([^./]*)$', 1)) AS format,
+         regexp_replace(file_name, '\.[^.]*$', '') AS stem
+  FROM f
+), n AS (
+  SELECT *, CASE WHEN format = 'csv' THEN regexp_replace(stem, '_[0-9]{12}$', '') ELSE stem END
+            || '.' || format AS bronze_name
+  FROM r
+  WHERE format IN ('csv', 'pdf', 'json') AND NOT starts_with(file_name, '_')
+)
+SELECT format, bronze_name, max(path) AS source_path, arg_max(size_bytes, path) AS size_bytes
+FROM n
+GROUP BY format, bronze_name
+"""
+
+STALE_INPUTS_SQL = r"""
+WITH cur AS (
+  SELECT path, modified_at,
+         CASE WHEN ends_with(path, '0.pdf') THEN size_bytes + 1 ELSE size_bytes END AS size_bytes
+  FROM landed_files
+), rec AS (
+  SELECT path, modified_at, size_bytes FROM landed_files
+  WHERE modified_at < TIMESTAMPTZ '2023-01-01 00:00:00+00'
+)
+SELECT * FROM cur
+WHERE NOT EXISTS (SELECT 1 FROM rec WHERE rec.path = cur.path
+                  AND rec.modified_at = cur.modified_at AND rec.size_bytes = cur.size_bytes)
+"""

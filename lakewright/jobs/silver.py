@@ -136,3 +136,35 @@ def inventory_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     lh = lakehouse(spark, source_dir, "inventory")
     lh.locations()
     return lh.stock()
+
+
+# Reference SQL (DuckDB dialect) over the raw tables as views.
+
+SENTIMENT_DISTRIBUTION_SQL = r"""
+WITH first_fetch AS (
+  SELECT DISTINCT ON (id_str) id_str, _meta
+  FROM social_posts
+  WHERE id_str IS NOT NULL AND trim(id_str) <> ''
+  ORDER BY id_str, source_file
+)
+SELECT coalesce(lower(trim(_meta.sentiment)), '') AS sentiment, count(*) AS tweets
+FROM first_fetch
+GROUP BY 1
+"""
+
+NORMALIZE_LABELS_SQL = r"""
+WITH s AS (SELECT _meta.sentiment AS raw, count(*) AS rows FROM social_posts GROUP BY 1),
+a AS (SELECT _meta.aspect AS raw, count(*) AS rows FROM social_posts GROUP BY 1)
+SELECT 'sentiment' AS label_kind, raw, coalesce(lower(trim(raw)), '') AS normalized,
+       CASE coalesce(lower(trim(raw)), '') WHEN 'positive' THEN 1 WHEN 'negative' THEN -1
+            ELSE 0 END::BIGINT AS score,
+       CAST(NULL AS VARCHAR) AS aspect_en, rows
+FROM s
+UNION ALL
+SELECT 'aspect', raw, coalesce(lower(trim(raw)), ''), CAST(NULL AS BIGINT),
+       CASE coalesce(lower(trim(raw)), '') WHEN 'kualitas' THEN 'Quality'
+            WHEN 'pengiriman' THEN 'Delivery' WHEN 'harga' THEN 'Price'
+            WHEN 'layanan' THEN 'Service' WHEN 'durabilitas' THEN 'Durability'
+            ELSE 'General' END, rows
+FROM a
+"""
