@@ -99,7 +99,7 @@ def lenient_date(c) -> Column:
     return (F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]+$"), as_datetime)
             .when(t.rlike(_TIMESTAMP_T), as_datetime)
             .when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), t.try_cast("date"))
-            .when(t.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(t, F.lit("M/d/yyyy"))))
+            .when(t.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(t, "M/d/yyyy")))
 
 
 def date_key(c) -> Column:

@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 UNKNOWN_KEY = -1
 
 
+SINGLE_TASK_ROWS = 2_000_000
+
+
 def assign_keys(df: DataFrame, order: Sequence[str], key_col: str,
-                start: int | Column = 1, buckets: int | None = None) -> DataFrame:
+                start: int | Column = 1, buckets: int | None = None,
+                single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Add ``key_col`` = rank of each row by ``order``, dense from ``start``.
 
     A global ``row_number()`` runs in one task. Here the rows are range
@@ -23,9 +27,18 @@ def assign_keys(df: DataFrame, order: Sequence[str], key_col: str,
     each bucket is then numbered by its own task. The result equals the
     global rank, so it does not depend on how the input is split. ``order``
     must identify rows uniquely.
+
+    An input counted at no more than ``single_task_rows`` rows (a dimension)
+    is numbered by one sorted window instead, which costs no checkpoint.
     """
     spark = df.sparkSession
     order = list(order)
+    base = start if isinstance(start, Column) else F.lit(start)
+    sort = [F.col(c).asc_nulls_first() for c in order]
+    if buckets is None and single_task_rows and df.count() <= single_task_rows:
+        # Counted and small (a dimension): one sorted task is cheapest.
+        rank = F.row_number().over(Window.orderBy(*sort))
+        return df.withColumn(key_col, (base + rank - 1).cast("bigint"))
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order]) \
         .withColumn("_bucket", F.spark_partition_id()).checkpoint(eager=True)
@@ -35,7 +48,6 @@ def assign_keys(df: DataFrame, order: Sequence[str], key_col: str,
         "_bucket",
         (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_offset"))
-    base = start if isinstance(start, Column) else F.lit(start)
     numbered = (
         ranged.join(F.broadcast(offsets), "_bucket")
         .withColumn(key_col, (base + F.coalesce(F.col("_offset"), F.lit(0))

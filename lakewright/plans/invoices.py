@@ -34,16 +34,20 @@ def _money(text: Column, label_pattern: str) -> Column:
     return F.regexp_replace(amount, ",", "").try_cast("decimal(18,4)")
 
 
+# The rows between the first line holding the table header and the first
+# later line starting with the totals label (or the end of the page).
+_LINE_BLOCK = r"(?ms)^[^\n]*Product No\.[^\n]*\n(.*?)(?=^Subtotal|\z)"
+
+
 def _line_rows(text: Column) -> Column:
-    """The matched line-item rows of a page, trimmed, in printed order."""
-    lines = F.split(F.coalesce(text, F.lit("")), r"\r?\n")
-    start = F.array_position(F.transform(lines, lambda x: x.contains(TABLE_HEADER)), True)
-    stop = F.array_position(
-        F.transform(lines, lambda x, i: (i + 1 > start) & x.startswith(TOTALS_START)), True)
-    stop = F.when(stop == 0, F.size(lines) + 1).otherwise(stop)
-    block = F.when(start > 0, F.slice(lines, start + 1, F.greatest(stop - start - 1, F.lit(0))))
-    trimmed = F.transform(F.coalesce(block, F.array().cast("array<string>")), strip_ws)
-    return F.filter(trimmed, lambda x: ~x.contains(TRUNCATION_MARK) & x.rlike(LINE_ROW))
+    """The matched line-item rows of a page, trimmed, in printed order.
+
+    One multiline regex cuts out the line table; its rows are split, trimmed
+    and kept when they parse as a line item.
+    """
+    block = F.regexp_extract(F.coalesce(text, F.lit("")), _LINE_BLOCK, 1)
+    rows = F.transform(F.split(block, r"\r?\n"), strip_ws)
+    return F.filter(rows, lambda x: ~x.contains(TRUNCATION_MARK) & x.rlike(LINE_ROW))
 
 
 def kept_pages(pages: DataFrame) -> DataFrame:
@@ -106,19 +110,30 @@ def explode_lines(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame
     keep = keep or []
     exploded = parsed.select("salesorderid", *keep,
                              F.posexplode("line_rows").alias("_pos", "_row"))
-    r = F.col("_row")
-    disc = F.regexp_extract(r, LINE_ROW, 5)
+    # A kept row ends in five space-separated fields; the name is the rest.
+    tok = F.split(F.col("_row"), r"[ \t]+")
+    n = F.size(tok)
+
+    def field(back: int) -> Column:
+        return F.element_at(tok, n - back + 1)
+
+    disc = field(2)
+
+    def money(c: Column) -> Column:
+        """'$1,234.50' as a decimal."""
+        return F.regexp_replace(F.substring(c, 2, 1 << 20), ",", "").try_cast("decimal(18,4)")
+
     return exploded.select(
         "salesorderid", *keep,
         (F.col("_pos") + 1).cast("bigint").alias("line_no"),
-        strip_ws(F.regexp_extract(r, LINE_ROW, 1)).alias("product_name"),
-        F.regexp_extract(r, LINE_ROW, 2).alias("product_number"),
-        F.regexp_extract(r, LINE_ROW, 3).try_cast("bigint").alias("qty"),
-        F.regexp_replace(F.regexp_extract(r, LINE_ROW, 4), ",", "").try_cast("decimal(18,4)").alias("unit_price"),
+        strip_ws(F.regexp_replace(F.col("_row"), r"([ \t]+\S+){5}$", "")).alias("product_name"),
+        field(5).alias("product_number"),
+        field(4).try_cast("bigint").alias("qty"),
+        money(field(3)).alias("unit_price"),
         F.when(disc == "-", F.lit(0).cast("decimal(18,4)"))
          .otherwise((F.regexp_replace(disc, "%", "").try_cast("decimal(18,4)") / 100)
                     .cast("decimal(18,4)")).alias("disc_pct"),
-        F.regexp_replace(F.regexp_extract(r, LINE_ROW, 6), ",", "").try_cast("decimal(18,4)").alias("line_total"),
+        money(field(1)).alias("line_total"),
     )
 
 

@@ -31,6 +31,16 @@ DIMENSIONS = ["dim_date", "dim_product", "dim_customer", "dim_territory", "dim_c
 FACTS = ["fact_sales", "fact_sentiment", "fact_inventory"]
 
 
+class _LazyDimensions:
+    """Dimensions built on first lookup, so a fact builds only its own."""
+
+    def __init__(self, lakehouse: "Lakehouse"):
+        self._lh = lakehouse
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._lh.dimension(name)
+
+
 class Lakehouse:
     """Layer tables of one build, materialised on first use."""
 
@@ -137,7 +147,7 @@ class Lakehouse:
     def fact(self, name: str, window: BatchWindow | None = None) -> DataFrame:
         """A gold fact for ``window`` (default: full), written once per window."""
         window = window or self.window("full")
-        dims = self.dimensions()
+        dims = _LazyDimensions(self)
         builders = {
             "fact_sales": lambda: FX.fact_sales(self.sales(), window, dims),
             "fact_sentiment": lambda: FX.fact_sentiment(self.posts(), window, dims),
