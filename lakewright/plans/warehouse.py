@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -68,19 +68,31 @@ class Warehouse:
         """Committed batch ids (one small collected column)."""
         return [r["batch_id"] for r in self.batches().select("batch_id").collect()]
 
-    def read(self, table: str, batches: list[int] | None = None) -> DataFrame | None:
-        """Rows of committed batches only; None when the table was never written."""
+    def read(self, table: str, batches: list[int] | None = None,
+             generation: int | None = None) -> DataFrame | None:
+        """Rows of committed batches only; None when the table was never written.
+
+        Both filters are on partition columns, so only committed partitions
+        are listed and scanned.
+        """
         raw = self._raw(table)
         if raw is None:
             return None
         ids = self.committed() if batches is None else batches
-        gen = self.generation()
+        gen = self.generation() if generation is None else generation
         return raw.where((F.col("generation") == gen) & F.col("batch_key").isin(ids))
 
     # writing ----------------------------------------------------------------
-    def _write(self, table: str, df: DataFrame, generation: int, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(
-            f"{self.root}/{table}/generation={generation}/batch_key={batch_id}")
+    def _path(self, table: str, generation: int, batch_id: int) -> str:
+        return f"{self.root}/{table}/generation={generation}/batch_key={batch_id}"
+
+    def _write(self, table: str, df: DataFrame, generation: int, batch_id: int) -> int:
+        """Overwrite one batch partition of a table; returns the rows written,
+        observed during the write."""
+        obs = Observation(f"rows_{table}_{generation}_{batch_id}")
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite") \
+            .parquet(self._path(table, generation, batch_id))
+        return int(obs.get["rows"])
 
     def load(self, model: dict[str, DataFrame], as_of: dt.date, window_label: str,
              loaded_at: dt.datetime | None = None, full_refresh: bool = False,
@@ -94,7 +106,9 @@ class Warehouse:
         accumulate). ``stop_after`` names a table after which the load stops
         before committing, to exercise recovery.
         """
-        gen = self.generation() + (1 if full_refresh and self._raw("dim_batch") is not None else 0)
+        current = self.generation()
+        has_batches = self._raw("dim_batch") is not None
+        gen = current + (1 if full_refresh and has_batches else 0)
         stored_batches = [] if full_refresh else self.committed()
         batch_id = (max(stored_batches) + 1) if stored_batches else 1
         added = {}
@@ -102,24 +116,23 @@ class Warehouse:
         for name in DIMENSION_ORDER:
             if name not in model:
                 continue
-            stored = None if full_refresh else self.read(name, stored_batches)
+            stored = None if full_refresh or not stored_batches else \
+                self.read(name, stored_batches, gen)
             new = new_members(model[name], stored, name)
-            self._write(name, new, gen, batch_id)
-            written = self.spark.read.parquet(
-                f"{self.root}/{name}/generation={gen}/batch_key={batch_id}")
-            added[name] = written.count()
+            added[name] = self._write(name, new, gen, batch_id)
+            written = self.spark.read.parquet(self._path(name, gen, batch_id))
             stored_dims[name] = written if stored is None else \
                 stored.drop("generation", "batch_key").unionByName(written)
         for name in FACT_ORDER:
             if name not in model:
                 continue
-            fact = resolve_against_stored(name, model[name], model, stored_dims)
-            stored = None if full_refresh else self.read(name, stored_batches)
+            fact = resolve_against_stored(name, model[name], model, stored_dims) \
+                if stored_batches else model[name]
+            stored = None if full_refresh or not stored_batches else \
+                self.read(name, stored_batches, gen)
             natural = (fact_keys or {}).get(name, CONTRACT[name].natural_key)
             new = new_fact_rows(fact, stored, name, tuple(natural))
-            self._write(name, new, gen, batch_id)
-            added[name] = self.spark.read.parquet(
-                f"{self.root}/{name}/generation={gen}/batch_key={batch_id}").count()
+            added[name] = self._write(name, new, gen, batch_id)
             if stop_after == name:
                 return LoadResult(batch_id, added)
         row = self.spark.createDataFrame(
