@@ -56,3 +56,19 @@ def stock_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
 def inventory_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
     g = _gold(spark, source_dir)
     return R.inventory_turnover(g["fact_sales"], g["fact_inventory"], g["dim_product"])
+
+
+# Reference SQL (DuckDB dialect): revenue per channel over every dated sales
+# line, which is what the full window keeps.
+def _revenue_by_channel_sql() -> str:
+    from lakewright.jobs.silver import SALES_LINES_SQL
+    return SALES_LINES_SQL + r"""
+SELECT channel AS channel_name, CAST(sum(line_total) AS DECIMAL(28,4)) AS revenue,
+       count(*) AS lines, count(DISTINCT salesorderid) AS orders
+FROM sales
+WHERE order_date IS NOT NULL
+GROUP BY channel
+"""
+
+
+REVENUE_BY_CHANNEL_SQL = _revenue_by_channel_sql()

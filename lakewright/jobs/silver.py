@@ -168,3 +168,171 @@ SELECT 'aspect', raw, coalesce(lower(trim(raw)), ''), CAST(NULL AS BIGINT),
             ELSE 'General' END, rows
 FROM a
 """
+
+# Kept invoice pages (first per invoice number) with their matched line rows.
+INVOICE_PAGE_ROWS_SQL = r"""
+WITH p AS (
+  SELECT path, source_page, text,
+         CAST(regexp_extract(text, 'Invoice #:[ \t]*SO([0-9]+)', 1) AS BIGINT) AS salesorderid
+  FROM invoice_pages
+  WHERE regexp_matches(text, 'Invoice #:[ \t]*SO[0-9]+')
+), k AS (
+  SELECT DISTINCT ON (salesorderid) * FROM p ORDER BY salesorderid, path, source_page, text
+), l AS (
+  SELECT *, string_split_regex(text, '\r?\n') AS lines FROM k
+), s AS (
+  SELECT *, list_position(list_transform(lines, lambda x: contains(x, 'Product No.')), true) AS start
+  FROM l
+), e AS (
+  SELECT *, coalesce(list_position(list_transform(lines,
+              lambda x, i: start IS NOT NULL AND i > start AND starts_with(x, 'Subtotal')), true),
+              len(lines) + 1) AS stop
+  FROM s
+), pages AS (
+  SELECT *,
+         CASE WHEN start IS NULL THEN []::VARCHAR[] ELSE
+           list_filter(list_transform(lines[start + 1 : stop - 1],
+                                      lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')),
+             lambda x: NOT contains(x, 'additional line items truncated')
+                  AND regexp_full_match(x, '(.+?)[ \t]+(\S+)[ \t]+([0-9]+)[ \t]+\$([0-9,]+\.[0-9]+)[ \t]+(-|[0-9]+%)[ \t]+\$([0-9,]+\.[0-9]+)'))
+         END AS line_rows
+  FROM e
+)
+"""
+
+INVOICE_HEADERS_SQL = INVOICE_PAGE_ROWS_SQL + r"""
+SELECT salesorderid,
+       CASE WHEN regexp_matches(text, 'PO #:[ \t]*\S+')
+            THEN regexp_extract(text, 'PO #:[ \t]*(\S+)', 1) END AS po,
+       TRY_CAST(regexp_extract(text, 'Order date:[ \t]*([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE) AS order_date,
+       TRY_CAST(regexp_extract(text, 'Due date:[ \t]*([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE) AS due_date,
+       TRY_CAST(regexp_extract(text, 'Ship date:[ \t]*([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE) AS ship_date,
+       CASE WHEN regexp_matches(text, 'Ship via:') THEN regexp_replace(
+            regexp_extract(text, 'Ship via:([^\n]*)', 1), '^\s+|\s+$', '', 'g') END AS ship_via,
+       CASE WHEN regexp_matches(text, 'Territory:') THEN regexp_replace(
+            regexp_extract(text, 'Territory:([^\n]*)', 1), '^\s+|\s+$', '', 'g') END AS territory,
+       CASE WHEN regexp_matches(text, 'Salesperson:') THEN regexp_replace(
+            regexp_extract(text, 'Salesperson:([^\n]*)', 1), '^\s+|\s+$', '', 'g') END AS salesperson,
+       TRY_CAST(replace(regexp_extract(text, 'Subtotal[ \t]*\$([0-9,]+(\.[0-9]+)?)', 1), ',', '') AS DECIMAL(18,4)) AS subtotal,
+       TRY_CAST(replace(regexp_extract(text, '\bTax[ \t]*\$([0-9,]+(\.[0-9]+)?)', 1), ',', '') AS DECIMAL(18,4)) AS tax,
+       TRY_CAST(replace(regexp_extract(text, 'Freight[ \t]*\$([0-9,]+(\.[0-9]+)?)', 1), ',', '') AS DECIMAL(18,4)) AS freight,
+       TRY_CAST(replace(regexp_extract(text, 'Total[ \t]+Due[ \t]*\$([0-9,]+(\.[0-9]+)?)', 1), ',', '') AS DECIMAL(18,4)) AS total_due,
+       source_page,
+       contains(text, 'additional line items truncated') AS truncated_flag,
+       TRY_CAST(regexp_extract(text, 'Customer #([0-9]+)[ \t]*\(Acct', 1) AS BIGINT) AS customer_id,
+       CASE WHEN regexp_matches(text, 'Customer #[0-9]+[ \t]*\(Acct[ \t]*[^)\n]*\)') THEN regexp_replace(
+            regexp_extract(text, 'Customer #[0-9]+[ \t]*\(Acct[ \t]*([^)\n]*)\)', 1), '^\s+|\s+$', '', 'g')
+       END AS customer_account,
+       len(line_rows) AS line_item_count
+FROM pages
+"""
+
+INVOICE_LINES_SQL = INVOICE_PAGE_ROWS_SQL + r"""
+, rows AS (
+  SELECT salesorderid, unnest(line_rows) AS r, unnest(generate_series(1, len(line_rows))) AS line_no
+  FROM pages
+  WHERE len(line_rows) > 0
+), f AS (
+  SELECT *, '^(.+?)[ \t]+(\S+)[ \t]+([0-9]+)[ \t]+\$([0-9,]+\.[0-9]+)[ \t]+(-|[0-9]+%)[ \t]+\$([0-9,]+\.[0-9]+)$' AS pat
+  FROM rows
+)
+SELECT salesorderid, line_no,
+       regexp_replace(regexp_extract(r, pat, 1), '^\s+|\s+$', '', 'g') AS product_name,
+       regexp_extract(r, pat, 2) AS product_number,
+       CAST(regexp_extract(r, pat, 3) AS BIGINT) AS qty,
+       CAST(replace(regexp_extract(r, pat, 4), ',', '') AS DECIMAL(18,4)) AS unit_price,
+       CASE WHEN regexp_extract(r, pat, 5) = '-' THEN 0::DECIMAL(18,4)
+            ELSE (CAST(replace(regexp_extract(r, pat, 5), '%', '') AS DECIMAL(18,4)) / 100)::DECIMAL(18,4)
+       END AS disc_pct,
+       CAST(replace(regexp_extract(r, pat, 6), ',', '') AS DECIMAL(18,4)) AS line_total
+FROM f
+"""
+
+# Sales lines of both channels, as the unified sales table.
+SALES_LINES_SQL = INVOICE_PAGE_ROWS_SQL + r"""
+, inv_rows AS (
+  SELECT salesorderid, unnest(line_rows) AS r, unnest(generate_series(1, len(line_rows))) AS line_no,
+         TRY_CAST(regexp_extract(text, 'Order date:[ \t]*([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE) AS od,
+         TRY_CAST(regexp_extract(text, 'Ship date:[ \t]*([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE) AS sd,
+         TRY_CAST(regexp_extract(text, 'Customer #([0-9]+)[ \t]*\(Acct', 1) AS BIGINT) AS cid,
+         contains(text, 'additional line items truncated') AS trunc
+  FROM pages WHERE len(line_rows) > 0
+), pat AS (
+  SELECT *, '^(.+?)[ \t]+(\S+)[ \t]+([0-9]+)[ \t]+\$([0-9,]+\.[0-9]+)[ \t]+(-|[0-9]+%)[ \t]+\$([0-9,]+\.[0-9]+)$' AS p
+  FROM inv_rows
+), by_number AS (
+  SELECT productnumber, min(productid) AS product_id FROM products
+  WHERE productid IS NOT NULL AND productnumber IS NOT NULL GROUP BY productnumber
+), offline AS (
+  SELECT CAST(salesorderid AS VARCHAR) || '-' || CAST(line_no AS VARCHAR) AS sales_line_id,
+         salesorderid, CAST(NULL AS BIGINT) AS salesorderdetailid,
+         CAST(od AS TIMESTAMP) AS order_date, CAST(sd AS TIMESTAMP) AS ship_date,
+         cid AS customer_id, b.product_id,
+         regexp_extract(r, p, 2) AS product_number,
+         regexp_replace(regexp_extract(r, p, 1), '^\s+|\s+$', '', 'g') AS product_name,
+         CAST(regexp_extract(r, p, 3) AS BIGINT) AS order_qty,
+         CAST(replace(regexp_extract(r, p, 4), ',', '') AS DECIMAL(18,4)) AS unit_price,
+         CASE WHEN regexp_extract(r, p, 5) = '-' THEN 0::DECIMAL(18,4)
+              ELSE (CAST(replace(regexp_extract(r, p, 5), '%', '') AS DECIMAL(18,4)) / 100)::DECIMAL(18,4)
+         END AS unit_price_discount,
+         CAST(replace(regexp_extract(r, p, 6), ',', '') AS DECIMAL(18,4)) AS line_total,
+         'Offline' AS channel, 'pdf_offline' AS source_type, coalesce(trunc, false) AS truncated_flag
+  FROM pat LEFT JOIN by_number b ON b.productnumber = regexp_extract(r, p, 2)
+), hdr AS (
+  SELECT DISTINCT ON (salesorderid) salesorderid,
+         CASE WHEN regexp_full_match(trim(orderdate), '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)?')
+              THEN TRY_CAST(trim(orderdate) AS TIMESTAMP) END AS order_date,
+         CASE WHEN regexp_full_match(trim(shipdate), '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)?')
+              THEN TRY_CAST(trim(shipdate) AS TIMESTAMP) END AS ship_date,
+         customerid
+  FROM order_headers
+  WHERE lower(regexp_replace(onlineorderflag, '^\s+|\s+$', '', 'g')) IN ('true', '1', 't')
+), ln AS (
+  SELECT DISTINCT ON (salesorderdetailid) salesorderdetailid, salesorderid, productid,
+         regexp_replace(orderqty, '^\s+|\s+$', '', 'g') AS q,
+         regexp_replace(unitprice, '^\s+|\s+$', '', 'g') AS pr,
+         regexp_replace(unitpricediscount, '^\s+|\s+$', '', 'g') AS d
+  FROM order_lines
+), typed AS (
+  SELECT ln.*, hdr.order_date, hdr.ship_date, hdr.customerid,
+         CASE WHEN regexp_full_match(q, '[+-]?[0-9]+(\.0*)?')
+              THEN TRY_CAST(regexp_extract(q, '^([+-]?[0-9]+)', 1) AS BIGINT) END AS order_qty,
+         CASE WHEN regexp_full_match(pr, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+              THEN TRY_CAST(pr AS DECIMAL(18,4)) END AS unit_price,
+         coalesce(CASE WHEN regexp_full_match(d, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+                       THEN TRY_CAST(d AS DECIMAL(18,4)) END, 0)::DECIMAL(18,4) AS unit_price_discount
+  FROM ln JOIN hdr USING (salesorderid)
+), online AS (
+  SELECT CAST(salesorderdetailid AS VARCHAR) AS sales_line_id, salesorderid, salesorderdetailid,
+         order_date, ship_date, customerid AS customer_id, productid AS product_id,
+         pr.productnumber AS product_number, pr.name AS product_name,
+         order_qty, unit_price, unit_price_discount,
+         round(CAST(order_qty AS DECIMAL(10,0)) * unit_price
+               * (1 - CAST(unit_price_discount AS DECIMAL(5,4))), 4)::DECIMAL(18,4) AS line_total,
+         'Online' AS channel, 'csv_online' AS source_type, false AS truncated_flag
+  FROM typed LEFT JOIN (SELECT DISTINCT ON (productid) productid AS pid, productnumber, name
+                        FROM products WHERE productid IS NOT NULL ORDER BY productid, productnumber, name) pr
+       ON pr.pid = typed.productid
+), sales AS (
+  SELECT * FROM online UNION ALL SELECT * FROM offline
+)
+"""
+
+ONLINE_SALES_SQL = SALES_LINES_SQL + "SELECT * FROM online"
+OFFLINE_SALES_SQL = SALES_LINES_SQL + "SELECT * FROM offline"
+
+SALES_PROFILE_SQL = SALES_LINES_SQL + r"""
+SELECT count(*) FILTER (WHERE channel = 'Online') AS online_lines,
+       count(*) FILTER (WHERE channel = 'Offline') AS offline_lines,
+       count(*) FILTER (WHERE truncated_flag) AS truncated_lines,
+       count(*) FILTER (WHERE product_id IS NULL
+                        OR product_id NOT IN (SELECT productid FROM products
+                                              WHERE productid IS NOT NULL)) AS unmatched_product_lines
+FROM sales
+"""
+
+DATE_BOUNDS_SQL = SALES_LINES_SQL + r"""
+SELECT min(CAST(order_date AS DATE)) AS first_date, max(CAST(order_date AS DATE)) AS last_date,
+       CAST(max(CAST(order_date AS DATE)) - min(CAST(order_date AS DATE)) + 1 AS BIGINT) AS days
+FROM sales
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from lakewright.jobs import conforming, gold, landing, silver
+from lakewright.jobs import conforming, gold, landing, reports, silver
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -22,6 +22,13 @@ CASES = [
     (landing.stale_inputs, landing.STALE_INPUTS_SQL),
     (silver.sentiment_distribution, silver.SENTIMENT_DISTRIBUTION_SQL),
     (silver.normalize_labels, silver.NORMALIZE_LABELS_SQL),
+    (silver.invoice_headers, silver.INVOICE_HEADERS_SQL),
+    (silver.invoice_lines, silver.INVOICE_LINES_SQL),
+    (silver.online_sales, silver.ONLINE_SALES_SQL),
+    (silver.offline_sales, silver.OFFLINE_SALES_SQL),
+    (silver.sales_profile, silver.SALES_PROFILE_SQL),
+    (silver.date_bounds, silver.DATE_BOUNDS_SQL),
+    (reports.revenue_by_channel, reports.REVENUE_BY_CHANNEL_SQL),
     (gold.dim_customer, gold.DIM_CUSTOMER_SQL),
     (gold.dim_territory, gold.DIM_TERRITORY_SQL),
     (gold.dim_location, gold.DIM_LOCATION_SQL),
@@ -33,6 +40,10 @@ def test_job_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001), sql)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:11], ids=[c[0].__name__ for c in CASES[:11]])
+ODD_CASES = CASES[:11] + [c for c in CASES if c[0].__name__ in (
+    "invoice_headers", "invoice_lines", "online_sales", "offline_sales", "sales_profile")]
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
 def test_job_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), duck(odd), sql)
