@@ -12,6 +12,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def mean_3_places(total, count) -> F.Column:
+    """``total / count`` rounded half-up (away from zero) to 3 places, exactly,
+    from whole numbers: sign x floor((|total| x 2000 + count) / (2 x count)) / 1000."""
+    t = total.cast("bigint")
+    n = count.cast("bigint")
+    scaled = F.floor((F.abs(t) * 2000 + n) / (n * 2))
+    return (F.signum(t) * scaled / 1000).cast("double")
+
+
 def _by_category(per_product: DataFrame, dim_product: DataFrame) -> DataFrame:
     return per_product.join(dim_product.select("product_key", "category"), "product_key")
 
@@ -26,9 +35,7 @@ def revenue_x_sentiment(fact_sales: DataFrame, fact_sentiment: DataFrame,
         F.sum("sentiment_score").alias("_s"), F.count(F.lit(1)).alias("_n"))
     posts = _by_category(posts, dim_product).groupBy("category").agg(
         F.sum("_s").alias("_s"), F.sum("_n").alias("tweets"))
-    posts = posts.select("category",
-                         F.round(F.col("_s").cast("decimal(38,6)") / F.col("tweets"), 3)
-                         .cast("double").alias("avg_sentiment"),
+    posts = posts.select("category", mean_3_places(F.col("_s"), F.col("tweets")).alias("avg_sentiment"),
                          F.col("tweets").cast("bigint").alias("tweets"))
     return sales.join(posts, "category").select("category", "revenue", "avg_sentiment", "tweets") \
         .orderBy(F.col("revenue").desc_nulls_last(), "category")

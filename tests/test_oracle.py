@@ -29,6 +29,12 @@ CASES = [
     (silver.sales_profile, silver.SALES_PROFILE_SQL),
     (silver.date_bounds, silver.DATE_BOUNDS_SQL),
     (reports.revenue_by_channel, reports.REVENUE_BY_CHANNEL_SQL),
+    (reports.revenue_by_product, reports.REVENUE_BY_PRODUCT_SQL),
+    (reports.revenue_by_territory, reports.REVENUE_BY_TERRITORY_SQL),
+    (reports.product_margin, reports.PRODUCT_MARGIN_SQL),
+    (reports.revenue_x_sentiment, reports.REVENUE_X_SENTIMENT_SQL),
+    (reports.aspect_pain_points, reports.ASPECT_PAIN_POINTS_SQL),
+    (reports.stock_by_location, reports.STOCK_BY_LOCATION_SQL),
     (gold.dim_customer, gold.DIM_CUSTOMER_SQL),
     (gold.dim_territory, gold.DIM_TERRITORY_SQL),
     (gold.dim_location, gold.DIM_LOCATION_SQL),
