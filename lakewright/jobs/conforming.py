@@ -23,7 +23,7 @@ def conform_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = []
     for name in TABLE_SPECS:
         raw = lh.raw(name)
-        kept = lh.conformed(name)
+        kept = lh.conformed(name, write=True)
         rows.append((name, raw.count(), kept.count()))
     return rows_table(spark, rows, "table_name string, rows_in bigint, rows_out bigint")
 

@@ -51,7 +51,7 @@ def sales_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     lh = lakehouse(spark, source_dir, "sales")
     for name in ["order_headers", "order_lines", "shoppers", "products",
                  "product_subcategories", "product_categories", "territories"]:
-        lh.conformed(name)
+        lh.conformed(name, write=True)
     sales = lh.sales()
     S.sales_profile(sales, lh.conformed("products")).first()
     return sales

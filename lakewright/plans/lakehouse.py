@@ -60,27 +60,45 @@ class Lakehouse:
             self._tables[key] = write_layer(build(), f"{self.workspace}/{key}")
         return self._tables[key]
 
-    def conformed(self, name: str) -> DataFrame:
-        """Typed, deduplicated export table (silver)."""
-        return self._materialise(
-            f"silver/{name}", lambda: conform_table(self.raw(name), TABLE_SPECS[name]))
+    # Fixed-size catalogue tables: typed on use, written only when asked.
+    CATALOGUE = ("products", "product_subcategories", "product_categories", "territories")
+
+    def conformed(self, name: str, write: bool | None = None) -> DataFrame:
+        """Typed, deduplicated export table (silver).
+
+        Large tables are written on first use. The small catalogue tables
+        are typed lazily unless ``write`` is set (as the silver job does), so
+        a report does not pay for writing them.
+        """
+        key = f"silver/{name}"
+        if write is None:
+            write = name not in self.CATALOGUE
+        if not write and key not in self._tables:
+            return conform_table(self.raw(name), TABLE_SPECS[name])
+        return self._materialise(key, lambda: conform_table(self.raw(name), TABLE_SPECS[name]))
 
     def typed(self, name: str) -> DataFrame:
         """Typed export table with repeated rows kept (not materialised)."""
         return type_table(self.raw(name), TABLE_SPECS[name])
 
-    def parsed_pages(self) -> DataFrame:
-        """Kept invoice pages with header fields and matched line rows."""
-        return self._materialise(
-            "silver/invoice_pages_parsed", lambda: parse_pages(kept_pages(self.raw("invoice_pages"))))
+    def parsed_pages(self, write: bool = False) -> DataFrame:
+        """Kept invoice pages with header fields and matched line rows.
+
+        Written when both invoice tables are built from it; the sales build
+        alone reads it once, inline.
+        """
+        key = "silver/invoice_pages_parsed"
+        if not write and key not in self._tables:
+            return parse_pages(kept_pages(self.raw("invoice_pages")))
+        return self._materialise(key, lambda: parse_pages(kept_pages(self.raw("invoice_pages"))))
 
     def invoice_headers(self) -> DataFrame:
         return self._materialise("silver/invoice_headers",
-                                 lambda: invoice_headers(self.parsed_pages()))
+                                 lambda: invoice_headers(self.parsed_pages(write=True)))
 
     def invoice_lines(self) -> DataFrame:
         return self._materialise("silver/invoice_lines",
-                                 lambda: invoice_lines(self.parsed_pages()))
+                                 lambda: invoice_lines(self.parsed_pages(write=True)))
 
     def online_sales(self) -> DataFrame:
         return online_sales(self.typed("order_headers"), self.typed("order_lines"),
