@@ -165,3 +165,98 @@ FROM locations
 UNION ALL
 SELECT -1, NULL, 'Unknown', 0
 """
+
+
+def _gold_sql(select: str) -> str:
+    from lakewright.jobs.reports import _gold_sql as gold_sql
+    return gold_sql(select)
+
+
+DIM_DATE_SQL = _gold_sql("SELECT * FROM ddate")
+
+DIM_PRODUCT_SQL = _gold_sql(r"""
+SELECT d.product_key, d.product_id, d.product_name, p.productnumber AS product_number,
+       p.color, p.size, d.category, d.subcategory, d.standard_cost,
+       CASE WHEN regexp_full_match(trim(p.listprice), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+            THEN TRY_CAST(trim(p.listprice) AS DECIMAL(18,4)) END AS list_price
+FROM dproduct d JOIN (SELECT DISTINCT ON (productid) * FROM products) p ON p.productid = d.product_id
+UNION ALL SELECT -1, NULL, 'Unknown', 'Unknown', NULL, NULL, 'Unknown', 'Unknown', 0, 0
+""")
+
+DIM_SOURCE_SQL = _gold_sql(r"""
+SELECT row_number() OVER (ORDER BY source_type) AS source_key, source_type
+FROM (SELECT DISTINCT source_type FROM sales WHERE source_type IS NOT NULL AND source_type <> 'Unknown')
+UNION ALL SELECT -1, 'Unknown'
+""")
+
+DIM_AUTHOR_SQL = _gold_sql(r"""
+, firsts AS (
+  SELECT DISTINCT ON (screen_name) screen_name, verified
+  FROM posts
+  WHERE screen_name IS NOT NULL AND screen_name <> 'Unknown'
+  ORDER BY screen_name, source_file NULLS FIRST, created_ts NULLS FIRST, id_str NULLS FIRST,
+           verified NULLS FIRST
+)
+SELECT row_number() OVER (ORDER BY screen_name) AS author_key, screen_name, verified FROM firsts
+UNION ALL SELECT -1, 'Unknown', false
+""")
+
+DIM_TWEET_CONTEXT_SQL = _gold_sql(r"""
+SELECT row_number() OVER (ORDER BY lang, source_app) AS context_key, lang, source_app
+FROM (SELECT DISTINCT coalesce(lang, 'Unknown') AS lang, coalesce(source, 'Unknown') AS source_app
+      FROM posts)
+WHERE NOT (lang = 'Unknown' AND source_app = 'Unknown')
+UNION ALL SELECT -1, 'Unknown', 'Unknown'
+""")
+
+CONTEXT_LOOKUP_SQL = _gold_sql(r"""
+, ctx AS (
+  SELECT row_number() OVER (ORDER BY lang, source_app) AS context_key, lang, source_app
+  FROM (SELECT DISTINCT coalesce(lang, 'Unknown') AS lang, coalesce(source, 'Unknown') AS source_app
+        FROM posts)
+  WHERE NOT (lang = 'Unknown' AND source_app = 'Unknown')
+)
+SELECT p.id_str AS tweet_id, coalesce(p.lang, 'Unknown') AS lang,
+       coalesce(p.source, 'Unknown') AS source_app, coalesce(c.context_key, -1) AS context_key
+FROM posts p LEFT JOIN ctx c
+  ON c.lang = coalesce(p.lang, 'Unknown') AND c.source_app = coalesce(p.source, 'Unknown')
+""")
+
+NAME_BRIDGE_SQL = _gold_sql(r"""
+SELECT p.id_str AS tweet_id, coalesce(n.product_key, -1) AS product_key
+FROM posts p LEFT JOIN names n ON n.nm = p.pname
+""")
+
+INVENTORY_SILVER_SQL = _gold_sql("SELECT productid, locationid, quantity, modifieddate FROM stock")
+
+CHECKED_DATE_KEY_SQL = _gold_sql(r"""
+SELECT CAST(s.productid AS VARCHAR) || '_' || CAST(s.locationid AS VARCHAR) AS inv_bk,
+       coalesce(d.date_key, -1) AS date_key
+FROM stock s LEFT JOIN ddate d
+  ON d.date_key <> -1 AND d.date_key = year(s.modifieddate) * 10000 + month(s.modifieddate) * 100
+                                       + day(s.modifieddate)
+""")
+
+FACT_INVENTORY_SQL = _gold_sql(r"""
+SELECT coalesce(d.date_key, -1) AS date_key, coalesce(dp.product_key, -1) AS product_key,
+       coalesce(dl.location_key, -1) AS location_key, s.quantity AS quantity_on_hand,
+       CAST(s.productid AS VARCHAR) || '_' || CAST(s.locationid AS VARCHAR) AS inv_bk
+FROM stock s
+LEFT JOIN ddate d ON d.date_key <> -1 AND d.date_key = year(s.modifieddate) * 10000
+                     + month(s.modifieddate) * 100 + day(s.modifieddate)
+LEFT JOIN dproduct dp ON dp.product_id = s.productid AND dp.product_key <> -1
+LEFT JOIN dlocation dl ON dl.locationid = s.locationid AND dl.location_key <> -1
+""")
+
+SURROGATE_LOOKUP_SQL = _gold_sql(r"""
+SELECT l.salesorderdetailid, l.productid, coalesce(d.product_key, -1) AS product_key
+FROM (SELECT DISTINCT ON (salesorderdetailid) salesorderdetailid, productid FROM order_lines) l
+LEFT JOIN dproduct d ON d.product_id = l.productid AND d.product_key <> -1
+""")
+
+TERRITORY_VIA_CUSTOMER_SQL = _gold_sql(r"""
+SELECT o.sales_line_id, o.customer_id, coalesce(t.territory_key, -1) AS territory_key
+FROM online o
+LEFT JOIN cust ON cust.customerid = o.customer_id
+LEFT JOIN dterritory t ON t.territoryid = cust.territoryid AND t.territory_key <> -1
+""")

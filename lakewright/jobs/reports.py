@@ -114,7 +114,10 @@ def _gold_sql(select: str) -> str:
   WHERE id_str IS NOT NULL AND trim(id_str) <> ''
   ORDER BY id_str, source_file
 ), posts AS (
-  SELECT id_str,
+  SELECT id_str, source_file, lang, source, "user".screen_name AS screen_name,
+         coalesce("user".verified, false) AS verified,
+         CASE WHEN regexp_full_match(created_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
+              THEN TRY_CAST(created_at AS TIMESTAMPTZ) END AS created_ts,
          CASE WHEN regexp_full_match(created_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
               THEN TRY_CAST(substr(created_at, 1, 10) AS DATE) END AS event_date,
          coalesce(lower(trim(_meta.sentiment)), '') AS sentiment,
@@ -133,6 +136,25 @@ def _gold_sql(select: str) -> str:
               WHEN 'durabilitas' THEN 'Durability' ELSE 'General' END AS aspect_name
   FROM posts p LEFT JOIN names n ON n.nm = p.pname, bounds
   WHERE p.event_date BETWEEN bounds.first_day AND bounds.last_day
+), stock AS (
+  SELECT productid, locationid,
+         CASE WHEN regexp_full_match(trim(quantity), '[+-]?[0-9]+(\.0*)?')
+              THEN TRY_CAST(regexp_extract(trim(quantity), '^([+-]?[0-9]+)', 1) AS BIGINT) END AS quantity,
+         CASE WHEN regexp_full_match(trim(modifieddate), '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)?')
+              THEN TRY_CAST(trim(modifieddate) AS TIMESTAMP) END AS modifieddate
+  FROM (SELECT DISTINCT ON (productid, locationid) * FROM stock_levels)
+), days AS (
+  SELECT DISTINCT d FROM (
+    SELECT CAST(order_date AS DATE) AS d FROM sales
+    UNION ALL SELECT event_date FROM posts
+    UNION ALL SELECT CAST(modifieddate AS DATE) FROM stock) WHERE d IS NOT NULL
+), ddate AS (
+  SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS BIGINT) AS date_key, d AS full_date,
+         CAST(day(d) AS BIGINT) AS day, CAST(month(d) AS BIGINT) AS month,
+         strftime(d, '%B') AS month_name, CAST(quarter(d) AS BIGINT) AS quarter,
+         CAST(year(d) AS BIGINT) AS year
+  FROM days
+  UNION ALL SELECT -1, NULL, -1, -1, 'Unknown', -1, -1
 ), dlocation AS (
   SELECT row_number() OVER (ORDER BY locationid) AS location_key, locationid, name AS location_name
   FROM locations

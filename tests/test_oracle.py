@@ -38,6 +38,18 @@ CASES = [
     (gold.dim_customer, gold.DIM_CUSTOMER_SQL),
     (gold.dim_territory, gold.DIM_TERRITORY_SQL),
     (gold.dim_location, gold.DIM_LOCATION_SQL),
+    (gold.dim_date, gold.DIM_DATE_SQL),
+    (gold.dim_product, gold.DIM_PRODUCT_SQL),
+    (gold.dim_source, gold.DIM_SOURCE_SQL),
+    (gold.dim_author, gold.DIM_AUTHOR_SQL),
+    (gold.dim_tweet_context, gold.DIM_TWEET_CONTEXT_SQL),
+    (gold.context_lookup, gold.CONTEXT_LOOKUP_SQL),
+    (gold.name_bridge, gold.NAME_BRIDGE_SQL),
+    (gold.checked_date_key, gold.CHECKED_DATE_KEY_SQL),
+    (gold.fact_inventory, gold.FACT_INVENTORY_SQL),
+    (conforming.surrogate_lookup, gold.SURROGATE_LOOKUP_SQL),
+    (gold.territory_via_customer, gold.TERRITORY_VIA_CUSTOMER_SQL),
+    (silver.inventory_silver, gold.INVENTORY_SILVER_SQL),
 ]
 
 
