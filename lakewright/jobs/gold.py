@@ -260,3 +260,57 @@ FROM online o
 LEFT JOIN cust ON cust.customerid = o.customer_id
 LEFT JOIN dterritory t ON t.territoryid = cust.territoryid AND t.territory_key <> -1
 """)
+
+FACT_SALES_SQL = _gold_sql(r"""
+, dcustomer AS (
+  SELECT row_number() OVER (ORDER BY customerid) AS customer_key, customerid FROM cust
+), dsource AS (
+  SELECT row_number() OVER (ORDER BY source_type) AS source_key, source_type
+  FROM (SELECT DISTINCT source_type FROM sales WHERE source_type IS NOT NULL AND source_type <> 'Unknown')
+)
+SELECT CAST(year(f.order_date) * 10000 + month(f.order_date) * 100 + day(f.order_date) AS BIGINT)
+         AS date_key,
+       coalesce(c.customer_key, -1) AS customer_key, f.territory_key, f.product_key,
+       CASE f.channel WHEN 'Online' THEN 1 WHEN 'Offline' THEN 2 END AS channel_key,
+       coalesce(s.source_key, -1) AS source_key, f.sales_line_id, f.salesorderid AS sales_order_id,
+       f.order_qty, f.unit_price, f.unit_price_discount, f.line_total, 1 AS sales_count
+FROM fsales f
+LEFT JOIN dcustomer c ON c.customerid = f.customer_id
+LEFT JOIN dsource s ON s.source_type = f.source_type
+""")
+
+FACT_SENTIMENT_SQL = _gold_sql(r"""
+, authors AS (
+  SELECT row_number() OVER (ORDER BY screen_name) AS author_key, screen_name
+  FROM (SELECT DISTINCT screen_name FROM posts WHERE screen_name IS NOT NULL AND screen_name <> 'Unknown')
+), ctx AS (
+  SELECT row_number() OVER (ORDER BY lang, source_app) AS context_key, lang, source_app
+  FROM (SELECT DISTINCT coalesce(lang, 'Unknown') AS lang, coalesce(source, 'Unknown') AS source_app
+        FROM posts)
+  WHERE NOT (lang = 'Unknown' AND source_app = 'Unknown')
+), aspects AS (
+  SELECT * FROM (VALUES (1, 'Quality'), (2, 'Delivery'), (3, 'Price'), (4, 'Service'),
+                        (5, 'Durability'), (6, 'General')) v(aspect_key, aspect_name)
+), windowed AS (
+  SELECT p.*, fp.retweet_count, fp.favorite_count, fp."user".followers_count AS followers
+  FROM posts p JOIN first_post fp USING (id_str), bounds
+  WHERE p.event_date BETWEEN bounds.first_day AND bounds.last_day
+)
+SELECT CAST(year(w.event_date) * 10000 + month(w.event_date) * 100 + day(w.event_date) AS BIGINT)
+         AS date_key,
+       coalesce(n.product_key, -1) AS product_key, a.aspect_key,
+       CASE w.sentiment WHEN 'positive' THEN 1 WHEN 'negative' THEN 3 ELSE 2 END AS sentiment_key,
+       coalesce(au.author_key, -1) AS author_key, coalesce(c.context_key, -1) AS context_key,
+       w.id_str AS tweet_id, coalesce(w.followers, 0) AS followers_count,
+       coalesce(w.favorite_count, 0) AS favorite_count, coalesce(w.retweet_count, 0) AS retweet_count,
+       coalesce(w.favorite_count, 0) + coalesce(w.retweet_count, 0) AS engagement_total,
+       CASE w.sentiment WHEN 'positive' THEN 1 WHEN 'negative' THEN -1 ELSE 0 END AS sentiment_score,
+       1 AS tweet_count
+FROM windowed w
+LEFT JOIN names n ON n.nm = w.pname
+JOIN aspects a ON a.aspect_name = CASE w.aspect WHEN 'kualitas' THEN 'Quality'
+     WHEN 'pengiriman' THEN 'Delivery' WHEN 'harga' THEN 'Price' WHEN 'layanan' THEN 'Service'
+     WHEN 'durabilitas' THEN 'Durability' ELSE 'General' END
+LEFT JOIN authors au ON au.screen_name = w.screen_name
+LEFT JOIN ctx c ON c.lang = coalesce(w.lang, 'Unknown') AND c.source_app = coalesce(w.source, 'Unknown')
+""")

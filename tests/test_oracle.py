@@ -50,6 +50,8 @@ CASES = [
     (conforming.surrogate_lookup, gold.SURROGATE_LOOKUP_SQL),
     (gold.territory_via_customer, gold.TERRITORY_VIA_CUSTOMER_SQL),
     (silver.inventory_silver, gold.INVENTORY_SILVER_SQL),
+    (gold.fact_sales, gold.FACT_SALES_SQL),
+    (gold.fact_sentiment, gold.FACT_SENTIMENT_SQL),
 ]
 
 
