@@ -336,3 +336,17 @@ SELECT min(CAST(order_date AS DATE)) AS first_date, max(CAST(order_date AS DATE)
        CAST(max(CAST(order_date AS DATE)) - min(CAST(order_date AS DATE)) + 1 AS BIGINT) AS days
 FROM sales
 """
+
+# White space as in the cleaner: Unicode White_Space plus the four C0
+# separators; as an RE2 class for the SQL below.
+_WS_CLASS = (r"[\t\n\x0b\f\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}"
+             r"\x{202f}\x{205f}\x{3000}]")
+
+CLEAN_TEXT_SQL = r"""
+WITH t AS (SELECT DISTINCT text FROM social_posts),
+s1 AS (SELECT text, regexp_replace(coalesce(text, ''), 'https?://[^WS]+', '', 'g') AS c FROM t),
+s2 AS (SELECT text, regexp_replace(c, '@[\p{L}\p{N}_]+', '', 'g') AS c FROM s1),
+s3 AS (SELECT text, regexp_replace(c, '[\x{1F300}-\x{1FAFF}\x{2600}-\x{27BF}\x{1F1E6}-\x{1F1FF}\x{2190}-\x{21FF}\x{2300}-\x{23FF}\x{FE00}-\x{FE0F}\x{2B00}-\x{2BFF}]', '', 'g') AS c FROM s2),
+s4 AS (SELECT text, regexp_replace(replace(c, '#', ''), 'WS+', ' ', 'g') AS c FROM s3)
+SELECT text, regexp_replace(c, '^ | $', '', 'g') AS clean_text FROM s4
+""".replace("[^WS]", "[^" + _WS_CLASS[1:]).replace("WS+", _WS_CLASS + "+")

@@ -51,6 +51,7 @@ CASES = [
     (gold.territory_via_customer, gold.TERRITORY_VIA_CUSTOMER_SQL),
     (silver.inventory_silver, gold.INVENTORY_SILVER_SQL),
     (gold.fact_sales, gold.FACT_SALES_SQL),
+    (silver.clean_text, silver.CLEAN_TEXT_SQL),
     (gold.fact_sentiment, gold.FACT_SENTIMENT_SQL),
 ]
 
