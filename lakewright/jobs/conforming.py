@@ -9,6 +9,7 @@ from lakewright.functions.coerce import (decimal_text, lenient_date, lenient_num
                                          line_total as line_total_expr, parse_flag as flag_expr,
                                          timestamp_text, whole_number, strip_ws)
 from lakewright.jobs.common import lakehouse, rows_table, source
+from lakewright.operators.concurrent import run_all
 from lakewright.operators.dedup import dedup_first as dedup_first_op
 from lakewright.operators.keys import assign_keys as assign_keys_op
 from lakewright.plans import sales as S
@@ -20,11 +21,12 @@ def conform_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type and deduplicate the nine exports, writing each as a silver table,
     and report rows read and rows kept per table."""
     lh = lakehouse(spark, source_dir, "conform")
-    rows = []
-    for name in TABLE_SPECS:
-        raw = lh.raw(name)
+    def conform(name):
         kept = lh.conformed(name, write=True)
-        rows.append((name, raw.count(), kept.count()))
+        return name, lh.raw(name).count(), kept.count()
+
+    done = run_all({name: (lambda n=name: conform(n)) for name in TABLE_SPECS})
+    rows = [done[name] for name in TABLE_SPECS]
     return rows_table(spark, rows, "table_name string, rows_in bigint, rows_out bigint")
 
 

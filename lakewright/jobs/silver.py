@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.jobs.common import lakehouse, rows_table, source
+from lakewright.operators.concurrent import run_all
 from lakewright.operators.windows import date_bounds as date_bounds_op
 from lakewright.plans import invoices as I
 from lakewright.plans import sales as S
@@ -49,9 +50,9 @@ def offline_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the typed exports and the unified sales table; return the sales."""
     lh = lakehouse(spark, source_dir, "sales")
-    for name in ["order_headers", "order_lines", "shoppers", "products",
-                 "product_subcategories", "product_categories", "territories"]:
-        lh.conformed(name, write=True)
+    names = ["order_headers", "order_lines", "shoppers", "products",
+             "product_subcategories", "product_categories", "territories"]
+    run_all({n: (lambda n=n: lh.conformed(n, write=True)) for n in names})
     sales = lh.sales()
     S.sales_profile(sales, lh.conformed("products")).first()
     return sales

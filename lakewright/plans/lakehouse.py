@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewright.operators.concurrent import run_all
 from lakewright.operators.windows import BatchWindow, resolve_window, sales_bounds
 from lakewright.plans import dimensions as D
 from lakewright.plans import facts as FX
@@ -160,7 +161,14 @@ class Lakehouse:
         return self._materialise(f"gold/{name}", builders[name])
 
     def dimensions(self) -> dict[str, DataFrame]:
-        return {name: self.dimension(name) for name in DIMENSIONS}
+        """All dimensions. Their silver inputs are written first, then the
+        dimensions, which are independent, are built concurrently."""
+        self.sales()
+        self.posts()
+        self.stock()
+        self.locations()
+        built = run_all({name: (lambda n=name: self.dimension(n)) for name in DIMENSIONS})
+        return {name: built[name] for name in DIMENSIONS}
 
     def fact(self, name: str, window: BatchWindow | None = None) -> DataFrame:
         """A gold fact for ``window`` (default: full), written once per window."""
@@ -178,6 +186,6 @@ class Lakehouse:
     def gold(self, window: BatchWindow | None = None) -> dict[str, DataFrame]:
         """All 11 dimensions and 3 facts for ``window``."""
         tables = dict(self.dimensions())
-        for name in FACTS:
-            tables[name] = self.fact(name, window)
+        window = window or self.window("full")
+        tables.update(run_all({name: (lambda n=name: self.fact(n, window)) for name in FACTS}))
         return tables

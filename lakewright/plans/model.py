@@ -223,10 +223,13 @@ def publish(gold: dict[str, DataFrame], target: str, check: bool = True) -> dict
     # compute the same keys.
     if check:
         validate(final)
-    published = {}
-    for name in DIMENSION_ORDER + FACT_ORDER:
-        published[name] = write_layer(final[name], f"{target}/{name}")
-    return published
+    from lakewright.operators.concurrent import run_all
+
+    published = run_all({name: (lambda n=name: write_layer(final[n], f"{target}/{n}"))
+                         for name in DIMENSION_ORDER})
+    published.update(run_all({name: (lambda n=name: write_layer(final[n], f"{target}/{n}"))
+                              for name in FACT_ORDER}))
+    return {name: published[name] for name in DIMENSION_ORDER + FACT_ORDER}
 
 
 def contract_description() -> list[dict]:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from lakewright.operators.concurrent import run_all
 from lakewright.operators.keys import UNKNOWN_KEY, assign_keys
 from lakewright.plans.model import CONTRACT, DIMENSION_ORDER, FACT_ORDER, FOREIGN_KEYS
 
@@ -113,28 +114,37 @@ class Warehouse:
         batch_id = (max(stored_batches) + 1) if stored_batches else 1
         added = {}
         stored_dims = {}
-        for name in DIMENSION_ORDER:
-            if name not in model:
-                continue
+
+        def load_dimension(name):
             stored = None if full_refresh or not stored_batches else \
                 self.read(name, stored_batches, gen)
-            new = new_members(model[name], stored, name)
-            added[name] = self._write(name, new, gen, batch_id)
+            rows = self._write(name, new_members(model[name], stored, name), gen, batch_id)
             written = self.spark.read.parquet(self._path(name, gen, batch_id))
-            stored_dims[name] = written if stored is None else \
+            merged = written if stored is None else \
                 stored.drop("generation", "batch_key").unionByName(written)
-        for name in FACT_ORDER:
-            if name not in model:
-                continue
+            return rows, merged
+
+        dims = run_all({n: (lambda n=n: load_dimension(n)) for n in DIMENSION_ORDER if n in model})
+        for name in DIMENSION_ORDER:
+            if name in dims:
+                added[name], stored_dims[name] = dims[name]
+
+        def load_fact(name):
             fact = resolve_against_stored(name, model[name], model, stored_dims) \
                 if stored_batches else model[name]
             stored = None if full_refresh or not stored_batches else \
                 self.read(name, stored_batches, gen)
             natural = (fact_keys or {}).get(name, CONTRACT[name].natural_key)
-            new = new_fact_rows(fact, stored, name, tuple(natural))
-            added[name] = self._write(name, new, gen, batch_id)
-            if stop_after == name:
-                return LoadResult(batch_id, added)
+            return self._write(name, new_fact_rows(fact, stored, name, tuple(natural)), gen, batch_id)
+
+        facts = [n for n in FACT_ORDER if n in model]
+        if stop_after is not None:
+            for name in facts:
+                added[name] = load_fact(name)
+                if stop_after == name:
+                    return LoadResult(batch_id, added)
+        else:
+            added.update(run_all({n: (lambda n=n: load_fact(n)) for n in facts}))
         row = self.spark.createDataFrame(
             [(batch_id, as_of, window_label, loaded_at or dt.datetime.now(dt.timezone.utc),
               stream_batch_id)], BATCH_SCHEMA)
