@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from lakewright.jobs.common import lakehouse, rows_table
 from lakewright.plans import facts as FX
 from lakewright.plans import model as M
-from lakewright.plans.lakehouse import DIMENSIONS, FACTS
-from lakewright.plans.social import POST_COLUMNS
 
 
 def _dimension(name: str):
@@ -131,8 +129,6 @@ def lakehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
                       "table_name string, rows bigint")
 
 
-__all__ = ["DIMENSIONS", "FACTS", "POST_COLUMNS"]
-
 
 # Reference SQL (DuckDB dialect) over the raw tables as views.
 

@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from lakewright.operators.dedup import dedup_first
 from lakewright.operators.keys import assign_keys, lookup_key, with_unknown
 from lakewright.operators.windows import resolve_window
@@ -61,4 +59,3 @@ def test_window_predicate_is_inclusive_and_drops_nulls(spark):
     df = spark.createDataFrame(rows, "d timestamp_ntz")
     kept = [r[0] for r in df.where(w.predicate("d")).orderBy("d").collect()]
     assert kept == [dt.datetime(2024, 2, 24), dt.datetime(2024, 3, 1, 23, 59, 59)]
-    assert "d" in F.col("d")._jc.toString()

@@ -3,8 +3,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
-
 from lakewright.sources import files as FS
 from lakewright.sources import landing as L
 from lakewright.sources.tables import read_layer, write_layer
@@ -132,4 +130,3 @@ def test_layer_round_trip_and_missing_layer(spark, scratch):
     assert back.count() == 2 and back.schema == df.schema
     with pytest.raises(FileNotFoundError):
         read_layer(spark, f"{scratch}/bronze/never")
-    assert F is not None
