@@ -267,3 +267,31 @@ SELECT customerid,
        || coalesce(' (Acct ' || nullif(trim(accountnumber), '') || ')', '') AS label
 FROM (SELECT DISTINCT ON (customerid) * FROM shoppers)
 """
+
+CONFORM_TABLES_SQL = r"""
+SELECT 'order_headers' AS table_name, count(*) AS rows_in, count(DISTINCT salesorderid) AS rows_out FROM order_headers
+UNION ALL SELECT 'order_lines', count(*), count(DISTINCT salesorderdetailid) FROM order_lines
+UNION ALL SELECT 'shoppers', count(*), count(DISTINCT customerid) FROM shoppers
+UNION ALL SELECT 'products', count(*), count(DISTINCT productid) FROM products
+UNION ALL SELECT 'product_subcategories', count(*), count(DISTINCT productsubcategoryid) FROM product_subcategories
+UNION ALL SELECT 'product_categories', count(*), count(DISTINCT productcategoryid) FROM product_categories
+UNION ALL SELECT 'territories', count(*), count(DISTINCT territoryid) FROM territories
+UNION ALL SELECT 'stock_levels', count(*), count(DISTINCT (productid, locationid)) FROM stock_levels
+UNION ALL SELECT 'locations', count(*), count(DISTINCT locationid) FROM locations
+"""
+
+LENIENT_PARSE_SQL = r"""
+WITH h AS (SELECT DISTINCT ON (salesorderid) salesorderid,
+                  regexp_replace(orderdate, '^\s+|\s+$', '', 'g') AS t,
+                  regexp_replace(replace(subtotal, ',', ''), '^\s+|\s+$', '', 'g') AS n
+           FROM order_headers)
+SELECT salesorderid,
+       CASE WHEN regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?')
+              THEN CAST(TRY_CAST(replace(t, 'T', ' ') AS TIMESTAMP) AS DATE)
+            WHEN regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(t AS DATE)
+            WHEN regexp_full_match(t, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+              THEN CAST(try_strptime(t, '%m/%d/%Y') AS DATE) END AS order_date,
+       coalesce(CASE WHEN regexp_full_match(n, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                     THEN TRY_CAST(n AS DOUBLE) END, 0.0) AS subtotal_value
+FROM h
+"""

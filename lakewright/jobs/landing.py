@@ -163,3 +163,74 @@ SELECT * FROM cur
 WHERE NOT EXISTS (SELECT 1 FROM rec WHERE rec.path = cur.path
                   AND rec.modified_at = cur.modified_at AND rec.size_bytes = cur.size_bytes)
 """
+
+LANDING_MANIFEST_SQL = r"""
+WITH f AS (
+  SELECT path, size_bytes, regexp_extract(path, '([^/]*)$', 1) AS file_name,
+         regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder
+  FROM landed_files
+), g AS (
+  SELECT *, lower(regexp_extract(file_name, '\.([^./]*)$', 1)) AS file_format FROM f
+  WHERE NOT starts_with(file_name, '_')
+), snaps AS (
+  SELECT *, regexp_extract(file_name, '^(.+)_([0-9]{12})\.([^.]+)$', 1) AS table_name FROM g
+  WHERE regexp_full_match(file_name, '(.+)_([0-9]{12})\.([^.]+)') AND file_format = 'csv'
+), latest AS (
+  SELECT arg_max(path, file_name) AS path FROM snaps GROUP BY folder, table_name
+), cands AS (
+  SELECT s.path, s.size_bytes, s.file_name, s.file_format, s.table_name FROM snaps s
+  JOIN latest USING (path)
+  UNION ALL
+  SELECT path, size_bytes, file_name, file_format, regexp_replace(file_name, '\.[^.]*$', '')
+  FROM g WHERE file_format IN ('json', 'pdf')
+), firsts AS (SELECT file_name, min(path) AS first_path FROM cands GROUP BY file_name)
+SELECT 'run-20240701' AS run_id, TIMESTAMPTZ '2024-07-01 06:00:00+00' AS ingested_at,
+       regexp_extract(c.path, '/(oltp|social_media|document)/', 1) AS source_type,
+       c.table_name, c.file_name, c.file_format, c.path AS source_path,
+       'pool/' || regexp_extract(c.path, '/(oltp|social_media|document)/', 1) || '/' || c.file_name
+         AS destination_path,
+       c.size_bytes AS file_size_bytes,
+       CASE WHEN c.path = f.first_path THEN 'copied' ELSE 'skipped' END AS status
+FROM cands c JOIN firsts f USING (file_name)
+"""
+
+LAND_INBOX_SQL = ("SELECT file_name, source_type, source_path, destination_path, status FROM ("
+                  + LANDING_MANIFEST_SQL + ")")
+
+LAYER_ROUNDTRIP_SQL = r"""
+SELECT 'order_headers' AS table_name, count(*) AS rows FROM order_headers
+UNION ALL SELECT 'order_lines', count(*) FROM order_lines
+UNION ALL SELECT 'shoppers', count(*) FROM shoppers
+UNION ALL SELECT 'invoice_pages', count(*) FROM invoice_pages
+UNION ALL SELECT 'social_posts', count(*) FROM social_posts
+UNION ALL SELECT 'landed_files', count(*) FROM landed_files
+"""
+
+CSV_SNAPSHOT_SINK_SQL = r"""
+SELECT 'order_headers_202407010600.csv' AS file_name, count(*) AS rows FROM order_headers
+UNION ALL SELECT 'order_lines_202407010600.csv', count(*) FROM order_lines
+UNION ALL SELECT 'shoppers_202407010600.csv', count(*) FROM shoppers
+"""
+
+CHANNEL_SPLIT_EXTRACT_SQL = r"""
+WITH h AS (
+  SELECT *, CASE lower(regexp_replace(onlineorderflag, '^\s+|\s+$', '', 'g'))
+                 WHEN 'true' THEN 'online' WHEN 'false' THEN 'offline' END AS channel
+  FROM order_headers
+)
+SELECT 'order_headers' AS table_name, channel, count(*) AS rows FROM h
+WHERE channel IS NOT NULL GROUP BY channel
+UNION ALL
+SELECT 'order_lines', s.channel, count(*) FROM order_lines l
+JOIN (SELECT DISTINCT salesorderid, channel FROM h WHERE channel IS NOT NULL) s USING (salesorderid)
+GROUP BY s.channel
+"""
+
+JSON_DAILY_SINK_SQL = r"""
+SELECT 'tweets_' || substr(created_at, 1, 10) || '.json' AS file_name, count(*) AS rows,
+       min(created_at) AS first_created_at, max(created_at) AS last_created_at
+FROM social_posts
+WHERE regexp_full_match(created_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
+  AND TRY_CAST(created_at AS TIMESTAMPTZ) IS NOT NULL
+GROUP BY 1
+"""

@@ -351,3 +351,37 @@ s3 AS (SELECT text, regexp_replace(c, '[\x{1F300}-\x{1FAFF}\x{2600}-\x{27BF}\x{1
 s4 AS (SELECT text, regexp_replace(replace(c, '#', ''), 'WS+', ' ', 'g') AS c FROM s3)
 SELECT text, regexp_replace(c, '^ | $', '', 'g') AS clean_text FROM s4
 """.replace("[^WS]", "[^" + _WS_CLASS[1:]).replace("WS+", _WS_CLASS + "+")
+
+ALIAS_COALESCE_SQL = (r"""
+WITH l AS (
+  SELECT coalesce(nullif(regexp_replace("user".screen_name, '^WS+|WS+$', '', 'g'), ''),
+                  nullif(regexp_replace("user".name, '^WS+|WS+$', '', 'g'), ''),
+                  nullif(regexp_replace("user".id_str, '^WS+|WS+$', '', 'g'), ''),
+                  'unknown') AS label
+  FROM social_posts
+)
+SELECT label, count(*) AS rows FROM l GROUP BY label
+""").replace("WS+", _WS_CLASS + "+")
+
+INVOICE_PARSE_REPORT_SQL = INVOICE_PAGE_ROWS_SQL + r"""
+SELECT (SELECT count(*) FROM invoice_pages) AS pages, count(*) AS invoices,
+       count(*) FILTER (WHERE contains(text, 'additional line items truncated')) AS truncated_invoices,
+       sum(len(line_rows)) AS lines
+FROM pages
+"""
+
+PRODUCT_LOOKUP_SQL = SALES_LINES_SQL + r"""
+, printed AS (SELECT DISTINCT product_number FROM offline)
+SELECT p.product_number, m.productid AS product_id, m.name AS catalogue_name
+FROM printed p
+LEFT JOIN (SELECT productnumber, arg_min(productid, productid) AS productid,
+                  arg_min(name, productid) AS name
+           FROM products WHERE productid IS NOT NULL AND productnumber IS NOT NULL
+           GROUP BY productnumber) m
+  ON m.productnumber = p.product_number
+"""
+
+WINDOW_FILTER_SQL = SALES_LINES_SQL + r"""
+SELECT sales_line_id, order_date FROM sales
+WHERE order_date >= TIMESTAMP '2024-02-24 00:00:00' AND order_date < TIMESTAMP '2024-03-02 00:00:00'
+"""

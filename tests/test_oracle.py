@@ -52,6 +52,18 @@ CASES = [
     (silver.inventory_silver, gold.INVENTORY_SILVER_SQL),
     (gold.fact_sales, gold.FACT_SALES_SQL),
     (silver.clean_text, silver.CLEAN_TEXT_SQL),
+    (conforming.conform_tables, conforming.CONFORM_TABLES_SQL),
+    (conforming.lenient_parse, conforming.LENIENT_PARSE_SQL),
+    (landing.landing_manifest, landing.LANDING_MANIFEST_SQL),
+    (landing.land_inbox, landing.LAND_INBOX_SQL),
+    (landing.layer_roundtrip, landing.LAYER_ROUNDTRIP_SQL),
+    (landing.csv_snapshot_sink, landing.CSV_SNAPSHOT_SINK_SQL),
+    (landing.channel_split_extract, landing.CHANNEL_SPLIT_EXTRACT_SQL),
+    (landing.json_daily_sink, landing.JSON_DAILY_SINK_SQL),
+    (silver.alias_coalesce, silver.ALIAS_COALESCE_SQL),
+    (silver.invoice_parse_report, silver.INVOICE_PARSE_REPORT_SQL),
+    (silver.product_lookup, silver.PRODUCT_LOOKUP_SQL),
+    (silver.window_filter, silver.WINDOW_FILTER_SQL),
     (gold.fact_sentiment, gold.FACT_SENTIMENT_SQL),
 ]
 
