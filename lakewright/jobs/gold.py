@@ -310,3 +310,35 @@ JOIN aspects a ON a.aspect_name = CASE w.aspect WHEN 'kualitas' THEN 'Quality'
 LEFT JOIN authors au ON au.screen_name = w.screen_name
 LEFT JOIN ctx c ON c.lang = coalesce(w.lang, 'Unknown') AND c.source_app = coalesce(w.source, 'Unknown')
 """)
+
+
+def _audit_sql(orphans: bool) -> str:
+    from lakewright.plans.model import CONTRACT, FOREIGN_KEYS
+    facts = {"fact_sales": FACT_SALES_SQL, "fact_sentiment": FACT_SENTIMENT_SQL,
+             "fact_inventory": FACT_INVENTORY_SQL}
+    fixed = {"dim_channel": "SELECT * FROM (VALUES (1), (2)) v(channel_key)",
+             "dim_aspect": "SELECT * FROM (VALUES (1), (2), (3), (4), (5), (6)) v(aspect_key)",
+             "dim_sentiment": "SELECT * FROM (VALUES (1), (2), (3)) v(sentiment_key)"}
+    dims = {"dim_date": DIM_DATE_SQL, "dim_product": DIM_PRODUCT_SQL,
+            "dim_customer": DIM_CUSTOMER_SQL, "dim_territory": DIM_TERRITORY_SQL,
+            "dim_source": DIM_SOURCE_SQL, "dim_author": DIM_AUTHOR_SQL,
+            "dim_tweet_context": DIM_TWEET_CONTEXT_SQL, "dim_location": DIM_LOCATION_SQL, **fixed}
+    parts = []
+    for fact, col, dim in FOREIGN_KEYS:
+        if orphans:
+            pk = CONTRACT[dim].primary_key
+            parts.append(
+                f"SELECT '{fact}' AS fact_name, '{col}' AS key_column, '{dim}' AS dimension, "
+                f"count(*) AS orphan_rows FROM ({facts[fact]}) f "
+                f"WHERE f.{col} IS NULL OR f.{col} NOT IN (SELECT {pk} FROM ({dims[dim]}) d "
+                f"WHERE {pk} IS NOT NULL)")
+        else:
+            parts.append(
+                f"SELECT '{fact}' AS fact_name, '{col}' AS key_column, "
+                f"count(*) FILTER (WHERE {col} IS NULL OR {col} = -1) AS unknown_rows, "
+                f"count(*) AS rows FROM ({facts[fact]})")
+    return "\nUNION ALL ".join(parts)
+
+
+UNKNOWN_KEY_AUDIT_SQL = _audit_sql(orphans=False)
+FK_ORPHANS_SQL = _audit_sql(orphans=True)

@@ -174,3 +174,75 @@ def inventory_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
         "inv_bk", "date_key", F.col("batch_key").cast("bigint").alias("batch_id"),
         "quantity_on_hand")
 
+
+
+def _over(sql: str, select: str) -> str:
+    return f"WITH f AS ({sql})\n{select}"
+
+
+def _warehouse_sql():
+    from lakewright.jobs import gold as G
+    fs, fsent, finv = G.FACT_SALES_SQL, G.FACT_SENTIMENT_SQL, G.FACT_INVENTORY_SQL
+    dims = {"dim_date": G.DIM_DATE_SQL, "dim_product": G.DIM_PRODUCT_SQL,
+            "dim_customer": G.DIM_CUSTOMER_SQL, "dim_territory": G.DIM_TERRITORY_SQL,
+            "dim_channel": "SELECT * FROM (VALUES (1), (2)) v(channel_key)",
+            "dim_source": G.DIM_SOURCE_SQL,
+            "dim_aspect": "SELECT * FROM (VALUES (1), (2), (3), (4), (5), (6)) v(aspect_key)",
+            "dim_sentiment": "SELECT * FROM (VALUES (1), (2), (3)) v(sentiment_key)",
+            "dim_author": G.DIM_AUTHOR_SQL, "dim_tweet_context": G.DIM_TWEET_CONTEXT_SQL,
+            "dim_location": G.DIM_LOCATION_SQL}
+    facts = {"fact_sales": fs, "fact_sentiment": fsent, "fact_inventory": finv}
+    counts = "\nUNION ALL ".join(f"SELECT '{n}' AS table_name, count(*) AS rows FROM ({q})"
+                                 for n, q in {**dims, **facts}.items())
+    return fs, fsent, finv, dims, facts, counts
+
+
+_FS, _FSENT, _FINV, _DIMS, _FACTS, _COUNTS = _warehouse_sql()
+
+TWO_WINDOW_LOAD_SQL = _over(_FS, r"""
+SELECT sales_line_id, CASE WHEN date_key <= 20221231 THEN 1 ELSE 2 END AS batch_id,
+       date_key, line_total
+FROM f
+""")
+
+UPSERT_FACT_SQL = _over(_FS, r"""
+SELECT sales_line_id,
+       (SELECT count(*) FROM f WHERE date_key <= 20221231)
+         + row_number() OVER (ORDER BY sales_line_id) AS sales_key,
+       2 AS batch_id, date_key, line_total
+FROM f WHERE date_key > 20221231
+""")
+
+LOAD_RETRY_SQL = _over(_FS, "SELECT sales_line_id, 1 AS batch_id, line_total FROM f")
+
+BATCH_OVER_BATCH_SQL = _over(_FS, r"""
+, b AS (
+  SELECT CASE WHEN date_key <= 20221231 THEN 1 ELSE 2 END AS batch_id, count(*) AS rows,
+         CAST(sum(line_total) AS DECIMAL(28,4)) AS revenue
+  FROM f GROUP BY 1
+), labels AS (
+  SELECT 1 AS batch_id, 'full<= 2022-12-31' AS window_label
+  UNION ALL
+  SELECT 2, 'full<= ' || strftime(CAST(strptime(CAST(max(date_key) AS VARCHAR), '%Y%m%d') AS DATE), '%Y-%m-%d')
+  FROM f
+)
+SELECT l.batch_id, l.window_label, coalesce(b.rows, 0) AS rows,
+       coalesce(b.revenue, 0)::DECIMAL(28,4) AS revenue,
+       sum(coalesce(b.rows, 0)) OVER (ORDER BY l.batch_id) AS cumulative_rows,
+       CAST(sum(coalesce(b.revenue, 0)) OVER (ORDER BY l.batch_id) AS DECIMAL(28,4)) AS cumulative_revenue
+FROM labels l LEFT JOIN b USING (batch_id)
+""")
+
+GOLD_BUILD_SQL = _COUNTS
+
+WAREHOUSE_LOAD_SQL = ("SELECT 'dim_batch' AS table_name, 1 AS rows_added UNION ALL "
+                      "SELECT table_name, rows FROM (" + _COUNTS + ")")
+
+BATCH_COUNTS_SQL = (
+    "SELECT 'dim_batch' AS table_name, CAST(NULL AS BIGINT) AS batch_id, 2 AS rows\n"
+    "UNION ALL SELECT table_name, CAST(NULL AS BIGINT), rows FROM (" + _COUNTS + ")\n"
+    "UNION ALL SELECT 'fact_sales', CASE WHEN date_key <= 20221231 THEN 1 ELSE 2 END, count(*) "
+    "FROM (" + _FS + ") GROUP BY 2\n"
+    "UNION ALL SELECT 'fact_sentiment', CASE WHEN date_key <= 20221231 THEN 1 ELSE 2 END, count(*) "
+    "FROM (" + _FSENT + ") GROUP BY 2\n"
+    "UNION ALL SELECT 'fact_inventory', 1, count(*) FROM (" + _FINV + ")")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from lakewright.jobs import conforming, gold, landing, reports, silver
+from lakewright.jobs import conforming, gold, landing, loading, reports, silver
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -64,6 +64,15 @@ CASES = [
     (silver.invoice_parse_report, silver.INVOICE_PARSE_REPORT_SQL),
     (silver.product_lookup, silver.PRODUCT_LOOKUP_SQL),
     (silver.window_filter, silver.WINDOW_FILTER_SQL),
+    (loading.two_window_load, loading.TWO_WINDOW_LOAD_SQL),
+    (loading.upsert_fact, loading.UPSERT_FACT_SQL),
+    (loading.load_retry, loading.LOAD_RETRY_SQL),
+    (loading.batch_over_batch, loading.BATCH_OVER_BATCH_SQL),
+    (gold.gold_build, loading.GOLD_BUILD_SQL),
+    (loading.warehouse_load, loading.WAREHOUSE_LOAD_SQL),
+    (loading.batch_counts, loading.BATCH_COUNTS_SQL),
+    (gold.unknown_key_audit, gold.UNKNOWN_KEY_AUDIT_SQL),
+    (gold.fk_orphans, gold.FK_ORPHANS_SQL),
     (gold.fact_sentiment, gold.FACT_SENTIMENT_SQL),
 ]
 
