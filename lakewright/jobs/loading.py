@@ -246,3 +246,39 @@ BATCH_COUNTS_SQL = (
     "UNION ALL SELECT 'fact_sentiment', CASE WHEN date_key <= 20221231 THEN 1 ELSE 2 END, count(*) "
     "FROM (" + _FSENT + ") GROUP BY 2\n"
     "UNION ALL SELECT 'fact_inventory', 1, count(*) FROM (" + _FINV + ")")
+
+UPSERT_DIM_SQL = r"""
+WITH c AS (
+  SELECT DISTINCT ON (customerid) customerid, personid, storeid, territoryid,
+         CASE WHEN regexp_full_match(trim(modifieddate), '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)?')
+              THEN TRY_CAST(trim(modifieddate) AS TIMESTAMP) END AS ts
+  FROM shoppers WHERE customerid IS NOT NULL
+), b AS (
+  SELECT *, CASE WHEN ts < TIMESTAMP '2023-01-01 00:00:00' THEN 1 ELSE 2 END AS added_in_batch FROM c
+), k AS (
+  SELECT *, row_number() OVER (PARTITION BY added_in_batch ORDER BY customerid)
+            + CASE WHEN added_in_batch = 2
+                   THEN (SELECT count(*) FROM b WHERE added_in_batch = 1) ELSE 0 END AS customer_key
+  FROM b
+)
+SELECT customer_key, customerid AS customer_id,
+       CASE WHEN personid IS NOT NULL THEN 'Individual'
+            WHEN storeid IS NOT NULL THEN 'Store' ELSE 'Unknown' END AS customer_type,
+       territoryid AS territory_id, added_in_batch
+FROM k
+UNION ALL SELECT -1, NULL, 'Unknown', NULL, 1
+"""
+
+
+def _snapshots_sql() -> str:
+    from lakewright.jobs import gold as G
+    first = G.FACT_INVENTORY_SQL
+    return (
+        "WITH f AS (" + first + ")\n"
+        "SELECT inv_bk, date_key, 1 AS batch_id, quantity_on_hand FROM f\n"
+        "UNION ALL\n"
+        "SELECT inv_bk, CAST(strftime(strptime(CAST(date_key AS VARCHAR), '%Y%m%d') "
+        "+ INTERVAL 30 DAY, '%Y%m%d') AS BIGINT), 2, quantity_on_hand FROM f WHERE date_key <> -1")
+
+
+INVENTORY_SNAPSHOTS_SQL = _snapshots_sql()

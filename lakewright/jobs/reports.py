@@ -226,3 +226,37 @@ SELECT f.location_key, d.location_name, CAST(sum(qoh) AS BIGINT) AS quantity_on_
 FROM finv f JOIN dlocation d USING (location_key)
 GROUP BY ALL
 """)
+
+POST_LOAD_REPORT_SQL = REVENUE_X_SENTIMENT_SQL
+
+INVENTORY_TURNOVER_SQL = _gold_sql(r"""
+, c AS (
+  SELECT d.category,
+         CAST(sum(CAST(f.order_qty AS DECIMAL(20,0)) * d.standard_cost) AS DECIMAL(38,4)) AS cogs
+  FROM fsales f JOIN dproduct d USING (product_key)
+  WHERE f.order_qty IS NOT NULL
+  GROUP BY 1
+), h AS (
+  SELECT d.category, avg(qoh) AS avg_on_hand FROM finv f JOIN dproduct d USING (product_key)
+  GROUP BY 1
+)
+SELECT category, cogs, avg_on_hand,
+       CASE WHEN avg_on_hand <> 0 THEN CAST(cogs AS DOUBLE) / avg_on_hand END AS turnover
+FROM c JOIN h USING (category)
+""")
+
+CATEGORY_QUADRANTS_SQL = (
+    "WITH r AS (" + REVENUE_X_SENTIMENT_SQL + r"""),
+n AS (SELECT count(*) AS n FROM r),
+rv AS (SELECT revenue, row_number() OVER (ORDER BY revenue) AS i FROM r),
+sv AS (SELECT avg_sentiment, row_number() OVER (ORDER BY avg_sentiment) AS i FROM r),
+m AS (
+  SELECT (SELECT avg(revenue) FROM rv, n WHERE i IN (floor((n + 1) / 2), ceil((n + 1) / 2))) AS mr,
+         (SELECT avg(avg_sentiment) FROM sv, n WHERE i IN (floor((n + 1) / 2), ceil((n + 1) / 2))) AS ms
+)
+SELECT category, revenue, avg_sentiment,
+       CASE WHEN revenue >= mr AND avg_sentiment >= ms THEN 'champion'
+            WHEN revenue >= mr THEN 'at_risk'
+            WHEN avg_sentiment >= ms THEN 'niche' ELSE 'laggard' END AS quadrant
+FROM r, m
+""")

@@ -385,3 +385,51 @@ WINDOW_FILTER_SQL = SALES_LINES_SQL + r"""
 SELECT sales_line_id, order_date FROM sales
 WHERE order_date >= TIMESTAMP '2024-02-24 00:00:00' AND order_date < TIMESTAMP '2024-03-02 00:00:00'
 """
+
+SALES_SILVER_SQL = SALES_LINES_SQL + "SELECT * FROM sales"
+
+INVOICE_SILVER_SQL = INVOICE_HEADERS_SQL
+
+# One flat row per post record, before deduplication.
+_FLAT_POSTS_SQL = (r"""
+flat AS (
+  SELECT coalesce(id_str, '') AS tweet_id,
+         CASE WHEN regexp_full_match(created_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
+              THEN TRY_CAST(created_at AS TIMESTAMPTZ) END AS created_at,
+         CASE WHEN regexp_full_match(created_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
+                   AND TRY_CAST(created_at AS TIMESTAMPTZ) IS NOT NULL
+              THEN TRY_CAST(substr(created_at, 1, 10) AS DATE) END AS event_date,
+         lang, source, "user".screen_name AS screen_name, "user".name AS user_name,
+         coalesce("user".followers_count, 0) AS followers_count,
+         coalesce("user".verified, false) AS verified,
+         coalesce(favorite_count, 0) AS favorite_count, coalesce(retweet_count, 0) AS retweet_count,
+         coalesce(favorite_count, 0) + coalesce(retweet_count, 0) AS engagement_total,
+         coalesce(lower(regexp_replace(_meta.sentiment, '^WS+|WS+$', '', 'g')), '') AS sentiment,
+         coalesce(lower(regexp_replace(_meta.aspect, '^WS+|WS+$', '', 'g')), '') AS aspect,
+         _meta.product AS product_name, _meta.category AS category,
+         _meta.subcategory AS subcategory, _meta.product_bias AS product_bias,
+         coalesce(_meta.spike, false) AS is_spike, text
+  FROM src
+), cleaned AS (
+  SELECT *, regexp_replace(regexp_replace(replace(regexp_replace(regexp_replace(regexp_replace(
+              coalesce(text, ''), 'https?://[^NOTWS]+', '', 'g'), '@[\p{L}\p{N}_]+', '', 'g'),
+              '[\x{1F300}-\x{1FAFF}\x{2600}-\x{27BF}\x{1F1E6}-\x{1F1FF}\x{2190}-\x{21FF}\x{2300}-\x{23FF}\x{FE00}-\x{FE0F}\x{2B00}-\x{2BFF}]', '', 'g'),
+              '#', ''), 'WS+', ' ', 'g'), '^ | $', '', 'g') AS clean_text
+  FROM flat
+)
+SELECT tweet_id, created_at, event_date, lang, source, screen_name, user_name, followers_count,
+       verified, favorite_count, retweet_count, engagement_total, sentiment,
+       CASE sentiment WHEN 'positive' THEN 1 WHEN 'negative' THEN -1 ELSE 0 END AS sentiment_score,
+       aspect,
+       CASE aspect WHEN 'kualitas' THEN 'Quality' WHEN 'pengiriman' THEN 'Delivery'
+            WHEN 'harga' THEN 'Price' WHEN 'layanan' THEN 'Service'
+            WHEN 'durabilitas' THEN 'Durability' ELSE 'General' END AS aspect_en,
+       product_name, category, subcategory, product_bias, is_spike, text, clean_text
+FROM cleaned
+""").replace("[^NOTWS]", "[^" + _WS_CLASS[1:]).replace("WS+", _WS_CLASS + "+")
+
+FLATTEN_POSTS_SQL = "WITH src AS (SELECT * FROM social_posts),\n" + _FLAT_POSTS_SQL
+
+SOCIAL_SILVER_SQL = ("WITH src AS (SELECT DISTINCT ON (id_str) * FROM social_posts "
+                     "WHERE id_str IS NOT NULL AND trim(id_str) <> '' ORDER BY id_str, source_file),\n"
+                     + _FLAT_POSTS_SQL)

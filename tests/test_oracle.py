@@ -73,6 +73,15 @@ CASES = [
     (loading.batch_counts, loading.BATCH_COUNTS_SQL),
     (gold.unknown_key_audit, gold.UNKNOWN_KEY_AUDIT_SQL),
     (gold.fk_orphans, gold.FK_ORPHANS_SQL),
+    (silver.sales_silver, silver.SALES_SILVER_SQL),
+    (silver.invoice_silver, silver.INVOICE_SILVER_SQL),
+    (silver.flatten_posts, silver.FLATTEN_POSTS_SQL),
+    (silver.social_silver, silver.SOCIAL_SILVER_SQL),
+    (loading.post_load_report, reports.POST_LOAD_REPORT_SQL),
+    (reports.inventory_turnover, reports.INVENTORY_TURNOVER_SQL),
+    (reports.category_quadrants, reports.CATEGORY_QUADRANTS_SQL),
+    (loading.upsert_dim, loading.UPSERT_DIM_SQL),
+    (loading.inventory_snapshots, loading.INVENTORY_SNAPSHOTS_SQL),
     (gold.fact_sentiment, gold.FACT_SENTIMENT_SQL),
 ]
 
