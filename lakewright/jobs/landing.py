@@ -234,3 +234,21 @@ WHERE regexp_full_match(created_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2
   AND TRY_CAST(created_at AS TIMESTAMPTZ) IS NOT NULL
 GROUP BY 1
 """
+
+MANIFEST_LATEST_SQL = (
+    "WITH r1 AS (" + LANDING_MANIFEST_SQL.replace(
+        "FROM landed_files",
+        "FROM (SELECT * FROM landed_files WHERE modified_at < TIMESTAMPTZ '2023-01-01 00:00:00+00')")
+    + "),\nr2 AS (" + LANDING_MANIFEST_SQL + r"""),
+copied AS (SELECT DISTINCT file_name FROM r1 WHERE status = 'copied'),
+merged AS (
+  SELECT 0 AS run, file_name, 'r1' AS run_id, status, source_path FROM r1
+  UNION ALL
+  SELECT 1, r2.file_name, 'r2',
+         CASE WHEN r2.status = 'copied' AND copied.file_name IS NULL THEN 'copied' ELSE 'skipped' END,
+         r2.source_path
+  FROM r2 LEFT JOIN copied USING (file_name)
+)
+SELECT DISTINCT ON (file_name) file_name, run_id, status, source_path
+FROM merged ORDER BY file_name, run DESC, source_path DESC
+""")

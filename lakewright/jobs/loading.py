@@ -282,3 +282,23 @@ def _snapshots_sql() -> str:
 
 
 INVENTORY_SNAPSHOTS_SQL = _snapshots_sql()
+
+
+def _publish_sql() -> str:
+    from lakewright.plans.model import CONTRACT
+    cols = "\nUNION ALL ".join(f"SELECT '{n}' AS table_name, '{','.join(c.columns)}' AS columns"
+                               for n, c in CONTRACT.items())
+    return (f"WITH c AS ({cols}), n AS ({_COUNTS})\n"
+            "SELECT table_name, columns, rows FROM c JOIN n USING (table_name)")
+
+
+MODEL_PUBLISH_SQL = _publish_sql()
+
+LAKEHOUSE_BUILD_SQL = (
+    "SELECT table_name, rows FROM (" + _COUNTS + ") WHERE table_name LIKE 'dim_%'\n"
+    "UNION ALL SELECT 'fact_sales', count(*) FROM (" + _FS + ") "
+    "WHERE date_key BETWEEN 20240601 AND 20240630\n"
+    "UNION ALL SELECT 'fact_sentiment', count(*) FROM (" + _FSENT + ") "
+    "WHERE date_key BETWEEN 20240601 AND 20240630\n"
+    "UNION ALL SELECT 'fact_inventory', count(*) FROM (" + _FINV + ") "
+    "WHERE date_key BETWEEN 20240601 AND 20240630")

@@ -433,3 +433,15 @@ FLATTEN_POSTS_SQL = "WITH src AS (SELECT * FROM social_posts),\n" + _FLAT_POSTS_
 SOCIAL_SILVER_SQL = ("WITH src AS (SELECT DISTINCT ON (id_str) * FROM social_posts "
                      "WHERE id_str IS NOT NULL AND trim(id_str) <> '' ORDER BY id_str, source_file),\n"
                      + _FLAT_POSTS_SQL)
+
+RESOLVE_WINDOW_SQL = SALES_LINES_SQL + r"""
+, b AS (SELECT min(CAST(order_date AS DATE)) AS f, max(CAST(order_date AS DATE)) AS l FROM sales)
+SELECT 1 AS request_id, 'full' AS window, f AS start_date, l AS end_date, l AS as_of_date,
+       'full<= ' || strftime(l, '%Y-%m-%d') AS label FROM b
+UNION ALL SELECT 2, 'full', f, DATE '2022-12-31', DATE '2022-12-31', 'full<= 2022-12-31' FROM b
+UNION ALL SELECT 3, 'today', DATE '2024-03-01', DATE '2024-03-01', DATE '2024-03-01', 'today:2024-03-01'
+UNION ALL SELECT 4, 'last7', DATE '2024-02-24', DATE '2024-03-01', DATE '2024-03-01', 'last7@2024-03-01'
+UNION ALL SELECT 5, 'last30', DATE '2024-02-01', DATE '2024-03-01', DATE '2024-03-01', 'last30@2024-03-01'
+UNION ALL SELECT 6, 'custom', DATE '2023-01-01', l, l,
+                 'custom:2023-01-01..' || strftime(l, '%Y-%m-%d') FROM b
+"""

@@ -82,6 +82,10 @@ CASES = [
     (reports.category_quadrants, reports.CATEGORY_QUADRANTS_SQL),
     (loading.upsert_dim, loading.UPSERT_DIM_SQL),
     (loading.inventory_snapshots, loading.INVENTORY_SNAPSHOTS_SQL),
+    (silver.resolve_window, silver.RESOLVE_WINDOW_SQL),
+    (landing.manifest_latest, landing.MANIFEST_LATEST_SQL),
+    (gold.model_publish, loading.MODEL_PUBLISH_SQL),
+    (gold.lakehouse_build, loading.LAKEHOUSE_BUILD_SQL),
     (gold.fact_sentiment, gold.FACT_SENTIMENT_SQL),
 ]
 
