@@ -302,3 +302,42 @@ LAKEHOUSE_BUILD_SQL = (
     "WHERE date_key BETWEEN 20240601 AND 20240630\n"
     "UNION ALL SELECT 'fact_inventory', count(*) FROM (" + _FINV + ") "
     "WHERE date_key BETWEEN 20240601 AND 20240630")
+
+
+def _violations_sql() -> str:
+    from lakewright.plans.model import (CONTRACT, DIMENSION_ORDER, FACT_ORDER,
+                                        NUMERIC_PRECISION, TEXT_LENGTHS, key_columns)
+    fixed = {"dim_channel": "SELECT * FROM (VALUES (1, 'Online'), (2, 'Offline')) v(channel_key, channel_name)",
+             "dim_aspect": "SELECT * FROM (VALUES (1, 'Quality'), (2, 'Delivery'), (3, 'Price'), "
+                           "(4, 'Service'), (5, 'Durability'), (6, 'General')) v(aspect_key, aspect_name)",
+             "dim_sentiment": "SELECT * FROM (VALUES (1, 'positive', 1), (2, 'neutral', 0), "
+                              "(3, 'negative', -1)) v(sentiment_key, sentiment_label, sentiment_score)"}
+    tables = {**{n: q for n, q in _DIMS.items() if n not in fixed}, **fixed}
+    for name in FACT_ORDER:
+        c = CONTRACT[name]
+        order = ", ".join(c.natural_key)
+        tables[name] = (f"SELECT *, row_number() OVER (ORDER BY {order}) AS {c.primary_key} "
+                        f"FROM ({_FACTS[name]})")
+    parts = []
+    for name in DIMENSION_ORDER + FACT_ORDER:
+        c = CONTRACT[name]
+        keys = key_columns(name)
+        null_key = " OR ".join(f"{k} IS NULL" for k in keys)
+        longs = [col for col in c.columns if col in TEXT_LENGTHS]
+        too_long = " OR ".join(f"coalesce(length({col}) > {TEXT_LENGTHS[col]}, false)"
+                               for col in longs) or "false"
+        nums = [col for col in c.columns if col in NUMERIC_PRECISION]
+        out = " OR ".join(
+            f"coalesce(abs({col}) >= 1e{NUMERIC_PRECISION[col][0] - NUMERIC_PRECISION[col][1]}, false)"
+            for col in nums) or "false"
+        q = tables[name]
+        parts.append(
+            f"SELECT '{name}' AS table_name, unnest(['null_key', 'duplicate_key', 'too_long', "
+            f"'out_of_precision']) AS \"check\", unnest([count(*) FILTER (WHERE {null_key}), "
+            f"count({c.primary_key}) - count(DISTINCT {c.primary_key}), "
+            f"count(*) FILTER (WHERE {too_long}), count(*) FILTER (WHERE {out})]) AS violations "
+            f"FROM ({q})")
+    return "\nUNION ALL ".join(parts)
+
+
+CONTRACT_VIOLATIONS_SQL = _violations_sql()

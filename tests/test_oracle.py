@@ -86,6 +86,7 @@ CASES = [
     (landing.manifest_latest, landing.MANIFEST_LATEST_SQL),
     (gold.model_publish, loading.MODEL_PUBLISH_SQL),
     (gold.lakehouse_build, loading.LAKEHOUSE_BUILD_SQL),
+    (gold.contract_violations, loading.CONTRACT_VIOLATIONS_SQL),
     (gold.fact_sentiment, gold.FACT_SENTIMENT_SQL),
 ]
 
