@@ -260,3 +260,19 @@ SELECT category, revenue, avg_sentiment,
             WHEN avg_sentiment >= ms THEN 'niche' ELSE 'laggard' END AS quadrant
 FROM r, m
 """)
+
+
+def revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue, lines and orders per channel over the full window."""
+    lh = lakehouse(spark, source_dir, "report")
+    return R.revenue_by_month(lh.fact("fact_sales"), lh.dimension("dim_date"),
+                              lh.dimension("dim_channel"))
+
+
+REVENUE_BY_MONTH_SQL = _gold_sql(r"""
+SELECT CAST(year(order_date) AS BIGINT) AS year, CAST(month(order_date) AS BIGINT) AS month,
+       channel AS channel_name, CAST(sum(line_total) AS DECIMAL(28,4)) AS revenue,
+       count(*) AS lines, count(DISTINCT salesorderid) AS orders
+FROM fsales
+GROUP BY ALL
+""")

@@ -147,3 +147,22 @@ def inventory_turnover(fact_sales: DataFrame, fact_inventory: DataFrame,
     return j.select("category", "cogs", "avg_on_hand",
                     F.when(F.col("avg_on_hand") != 0,
                            F.col("cogs").cast("double") / F.col("avg_on_hand")).alias("turnover"))
+
+
+def revenue_by_month(fact_sales: DataFrame, dim_date: DataFrame, dim_channel: DataFrame) -> DataFrame:
+    """Revenue, lines and orders per calendar month and channel.
+
+    The fact is reduced to (date_key, channel_key) first; orders are counted
+    per month after that, from distinct (month, channel, order) triples.
+    """
+    days = dim_date.select("date_key", "year", "month")
+    lines = fact_sales.groupBy("date_key", "channel_key").agg(
+        F.sum("line_total").alias("_rev"), F.count(F.lit(1)).alias("_n"))
+    per = lines.join(days, "date_key").groupBy("year", "month", "channel_key").agg(
+        F.sum("_rev").cast("decimal(28,4)").alias("revenue"), F.sum("_n").alias("lines"))
+    orders = fact_sales.select("date_key", "channel_key", "sales_order_id").distinct() \
+        .join(days, "date_key").groupBy("year", "month", "channel_key") \
+        .agg(F.count_distinct("sales_order_id").alias("orders"))
+    return per.join(orders, ["year", "month", "channel_key"]) \
+        .join(F.broadcast(dim_channel), "channel_key") \
+        .select("year", "month", "channel_name", "revenue", "lines", "orders")

@@ -31,6 +31,7 @@ CASES = [
     (reports.revenue_by_channel, reports.REVENUE_BY_CHANNEL_SQL),
     (reports.revenue_by_product, reports.REVENUE_BY_PRODUCT_SQL),
     (reports.revenue_by_territory, reports.REVENUE_BY_TERRITORY_SQL),
+    (reports.revenue_by_month, reports.REVENUE_BY_MONTH_SQL),
     (reports.product_margin, reports.PRODUCT_MARGIN_SQL),
     (reports.revenue_x_sentiment, reports.REVENUE_X_SENTIMENT_SQL),
     (reports.aspect_pain_points, reports.ASPECT_PAIN_POINTS_SQL),
