@@ -7,6 +7,7 @@ the folder the cluster already names for reliable checkpoints.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,7 +40,7 @@ def build_session(app_name: str = "lakewright", master: str | None = None,
     if checkpoint_dir:
         builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     spark = builder.getOrCreate()
-    if checkpoint_dir and not checkpoint_root(spark, required=False):
+    if checkpoint_dir and not spark.conf.get(CHECKPOINT_CONF, None):
         use_checkpoint_dir(spark, checkpoint_dir)
     return spark
 
@@ -50,21 +51,23 @@ def use_checkpoint_dir(spark: SparkSession, path: str) -> None:
     spark.sparkContext.setCheckpointDir(path)
 
 
-def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
-    """The shared folder named by ``spark.checkpoint.dir``."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    A local session without one gets a new temporary folder. On a cluster, executors
+    could not see each other's files there, so an unset folder is an error.
+    """
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-        if root:
-            # getCheckpointDir appends a per-application folder; keep it.
-            root = str(root)
-    if not root and required:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example hdfs:///tmp/checkpoints) before running a job")
-    if root and not spark.sparkContext.getCheckpointDir():
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage "
+                "(for example hdfs:///tmp/checkpoints) before running a job")
+        root = tempfile.mkdtemp(prefix="run-")
+        use_checkpoint_dir(spark, root)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/") if root else None
+    return str(root).rstrip("/")
 
 
 def new_workspace(spark: SparkSession, label: str = "run") -> str:

@@ -4,8 +4,6 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from lakewright.session import checkpoint_root, use_checkpoint_dir
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,8 +15,6 @@ def spark():
                .config("spark.ui.showConsoleProgress", "false")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not checkpoint_root(session, required=False):
-        use_checkpoint_dir(session, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
 
 
