@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import itertools
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -30,6 +31,9 @@ SMALLEST = 8
 #: Distinct words whose ids a worker remembers.
 CACHE_WORDS = 400_000
 
+#: A stop after a letter or digit, where a token ends in any case.
+_STOP = re.compile(r"[.,](?<=[^\W_].)")
+
 _SCHEMA = """doc_id long, start long, length long, ids_crc32 long, doc_tokens long,
              task int, pieces int, bin long, rank int, offset long, full boolean"""
 
@@ -70,7 +74,7 @@ class WordTokenizer:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [t.replace("\n", " ").replace(".", " .").replace(",", " ,").split(" ") for t in texts]
+        split = [_STOP.sub(r" \g<0>", t).replace("\n", " ").split(" ") for t in texts]
         words = set(itertools.chain.from_iterable(split))
         new = words.difference(self._known)
         if new:
