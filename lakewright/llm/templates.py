@@ -138,13 +138,15 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     ``pages`` has host and html. Copies of a page count once. Returns host, article and
     texts (token keys).
     """
-    tokens = (pages.select("host", "html")
-              .mapInArrow(_tokens, "host string, page long, token long, depth int, n long, chars long")
-              .groupBy("host", "page", "token").agg(F.max("depth").alias("depth"), F.max("n").alias("n"),
-                                                    F.max("chars").alias("chars"))
-              .groupBy("host", "token")
-              .agg(F.max("depth").alias("depth"), F.max("n").alias("most"), F.count("*").alias("pages"),
-                   F.sum("chars").alias("chars"), F.bit_xor(F.xxhash64("page", "n")).alias("vector")))
+    tokens = write_layer(
+        pages.select("host", "html")
+        .mapInArrow(_tokens, "host string, page long, token long, depth int, n long, chars long")
+        .groupBy("host", "page", "token").agg(F.max("depth").alias("depth"), F.max("n").alias("n"),
+                                              F.max("chars").alias("chars"))
+        .groupBy("host", "token")
+        .agg(F.max("depth").alias("depth"), F.max("n").alias("most"), F.count("*").alias("pages"),
+             F.sum("chars").alias("chars"), F.bit_xor(F.xxhash64("page", "n")).alias("vector")),
+        f"{new_workspace(pages.sparkSession, 'templates')}/tokens")
     whole = tokens.where("depth = 0").select("host", F.col("pages").alias("all_pages"), F.col("chars").alias("all_chars"))
     element = F.struct("depth", "chars", "token")
     holds = (F.col("depth") >= 0) & (F.col("chars") >= ARTICLE_SHARE * F.col("all_chars"))
