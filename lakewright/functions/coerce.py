@@ -113,11 +113,16 @@ def date_key(c) -> Column:
 def line_total(qty, price, discount) -> Column:
     """``qty x price x (1 - discount)``, exact, rounded half-up to 4 places.
 
-    Quantity and discount are narrowed first so the product keeps all its
-    digits (decimal(36,8)) before the single rounding step.
+    The amount is multiplied by the whole and by the fractional part of
+    ``1 - discount`` apart, so that neither product runs out of digits. A total
+    beyond decimal(18,4) is NULL.
     """
-    q = as_col(qty).try_cast("decimal(10,0)")
+    q = as_col(qty).try_cast("decimal(20,0)")
     p = as_col(price).cast("decimal(18,4)")
-    d = F.coalesce(as_col(discount), F.lit(0)).try_cast("decimal(5,4)")
-    exact = q * p * (F.lit(1).cast("decimal(1,0)") - d)
-    return F.round(exact, 4).try_cast("decimal(18,4)")
+    share = F.lit(1) - F.coalesce(as_col(discount), F.lit(0)).cast("decimal(18,4)")
+    whole = F.floor(share).cast("decimal(15,0)")
+    part = (share - whole).cast("decimal(5,4)")
+    amount = (q * p).try_cast("decimal(22,4)")
+    exact = (amount * whole).cast("decimal(38,4)") + (amount * part).cast("decimal(30,8)")
+    return F.when((q * p).isNotNull() & (share == 0), F.lit(0)).otherwise(F.round(exact, 4)) \
+        .try_cast("decimal(18,4)")

@@ -8,12 +8,12 @@ from lakewright.jobs.common import lakehouse
 from lakewright.plans import reports as R
 
 
-def _gold(spark, source_dir):
-    return lakehouse(spark, source_dir, "report").gold()
+def _gold(spark, source_dir, *names):
+    return lakehouse(spark, source_dir, "report").tables(list(names))
 
 
 def revenue_x_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
-    g = _gold(spark, source_dir)
+    g = _gold(spark, source_dir, "fact_sales", "fact_sentiment", "dim_product")
     return R.revenue_x_sentiment(g["fact_sales"], g["fact_sentiment"], g["dim_product"])
 
 
@@ -33,7 +33,7 @@ def revenue_by_territory(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def category_quadrants(spark: SparkSession, source_dir: str) -> DataFrame:
-    g = _gold(spark, source_dir)
+    g = _gold(spark, source_dir, "fact_sales", "fact_sentiment", "dim_product")
     rxs = R.revenue_x_sentiment(g["fact_sales"], g["fact_sentiment"], g["dim_product"])
     return R.category_quadrants(rxs)
 
@@ -54,7 +54,7 @@ def stock_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def inventory_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
-    g = _gold(spark, source_dir)
+    g = _gold(spark, source_dir, "fact_sales", "fact_inventory", "dim_product")
     return R.inventory_turnover(g["fact_sales"], g["fact_inventory"], g["dim_product"])
 
 

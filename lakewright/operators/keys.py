@@ -7,56 +7,47 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakewright.session import new_workspace
+from lakewright.sources.tables import write_layer
+
 UNKNOWN_KEY = -1
 
 
-SINGLE_TASK_ROWS = 2_000_000
+# Rows of one task as monotonically_increasing_id() numbers them.
+TASK_BITS = 33
 
 
 def assign_keys(df: DataFrame, order: Sequence[str], key_col: str,
-                start: int | Column = 1, buckets: int | None = None,
-                single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                start: int | Column = 1, buckets: int | None = None) -> DataFrame:
     """Add ``key_col`` = rank of each row by ``order``, dense from ``start``.
 
     A global ``row_number()`` runs in one task. Here the rows are range
-    partitioned on the order columns and the partition id is kept as a bucket.
-    The bucketed rows are checkpointed to the shared checkpoint folder, so the
-    bucket sizes and the numbering read the same buckets (two range exchanges
-    would sample different bounds). A bucket's offset is the count of rows in
-    the buckets before it, a table of one row per bucket that is broadcast;
-    each bucket is then numbered by its own task. The result equals the
-    global rank, so it does not depend on how the input is split. ``order``
-    must identify rows uniquely.
-
-    An input counted at no more than ``single_task_rows`` rows (a dimension)
-    is numbered by one sorted window instead, which costs no checkpoint.
+    partitioned on the order columns, sorted and numbered within each task, and
+    written to shared storage, so counting and numbering see the same split. A
+    task's offset is the count of rows in the tasks before it, a table of one
+    row per task. The result equals the global rank, so it does not depend on
+    how the input is split. ``order`` must identify rows uniquely.
+
+    ``buckets`` is the number of tasks, by default that of a shuffle. One suits
+    lists that do not grow with the data; it sorts them in a single task.
     """
     spark = df.sparkSession
-    order = list(order)
     base = start if isinstance(start, Column) else F.lit(start)
     sort = [F.col(c).asc_nulls_first() for c in order]
-    if buckets is None and single_task_rows and df.count() <= single_task_rows:
-        # Counted and small (a dimension): one sorted task is cheapest.
-        rank = F.row_number().over(Window.orderBy(*sort))
-        return df.withColumn(key_col, (base + rank - 1).cast("bigint"))
+    if buckets == 1:
+        return df.withColumn(key_col, (base + F.row_number().over(Window.orderBy(*sort)) - 1).cast("bigint"))
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order]) \
-        .withColumn("_bucket", F.spark_partition_id()).checkpoint(eager=True)
-    sizes = ranged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per bucket (at most ``n`` rows), so a single-partition window.
-    offsets = sizes.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
-    numbered = (
-        ranged.join(F.broadcast(offsets), "_bucket")
-        .withColumn(key_col, (base + F.coalesce(F.col("_offset"), F.lit(0))
-                              + F.row_number().over(
-                                  Window.partitionBy("_bucket").orderBy(
-                                      *[F.col(c).asc_nulls_first() for c in order])) - 1)
-                    .cast("bigint"))
-    )
-    return numbered.drop("_bucket", "_offset")
+    numbered = write_layer(
+        df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
+        .withColumn("_row", F.monotonically_increasing_id()), f"{new_workspace(spark, 'keys')}/rows") \
+        .withColumn("_bucket", F.shiftright("_row", TASK_BITS))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = numbered.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    place = F.col("_row").bitwiseAND((1 << TASK_BITS) - 1)
+    return numbered.join(F.broadcast(offsets), "_bucket") \
+        .withColumn(key_col, (base + F.col("_offset") + place).cast("bigint")) \
+        .drop("_bucket", "_offset", "_row")
 
 
 def with_unknown(df: DataFrame, row: dict) -> DataFrame:

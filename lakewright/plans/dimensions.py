@@ -73,7 +73,7 @@ def dim_territory(territories: DataFrame) -> DataFrame:
         F.col("territoryid").alias("territory_id"), F.col("name").alias("territory_name"),
         F.col("countryregioncode").alias("country_region_code"),
         F.col("group").alias("territory_group"))
-    dim = assign_keys(t, ["territory_id"], "territory_key").select(
+    dim = assign_keys(t, ["territory_id"], "territory_key", buckets=1).select(
         "territory_key", "territory_id", "territory_name", "country_region_code",
         "territory_group")
     return with_unknown(dim, {"territory_key": UNKNOWN_KEY, "territory_name": "Unknown",
@@ -84,7 +84,7 @@ def dim_location(locations: DataFrame) -> DataFrame:
     loc = locations.where(F.col("locationid").isNotNull()).dropDuplicates(["locationid"]).select(
         F.col("locationid").alias("location_id"), F.col("name").alias("location_name"),
         F.col("costrate").cast("decimal(10,4)").alias("cost_rate"))
-    dim = assign_keys(loc, ["location_id"], "location_key").select(
+    dim = assign_keys(loc, ["location_id"], "location_key", buckets=1).select(
         "location_key", "location_id", "location_name", "cost_rate")
     return with_unknown(dim, {"location_key": UNKNOWN_KEY, "location_name": "Unknown",
                               "cost_rate": 0})
@@ -94,7 +94,7 @@ def dim_source(sales: DataFrame) -> DataFrame:
     """Distinct source types of the sales rows, in binary order."""
     s = sales.select("source_type").where(
         F.col("source_type").isNotNull() & (F.col("source_type") != "Unknown")).distinct()
-    dim = assign_keys(s, ["source_type"], "source_key").select("source_key", "source_type")
+    dim = assign_keys(s, ["source_type"], "source_key", buckets=1).select("source_key", "source_type")
     return with_unknown(dim, {"source_key": UNKNOWN_KEY, "source_type": "Unknown"})
 
 

@@ -48,13 +48,34 @@ def territory_via_customer(sales: DataFrame, dim_customer: DataFrame,
         .drop("_cid", "_tk")
 
 
+# Tasks among which sales without a customer are spread.
+NO_CUSTOMER_PARTS = 64
+
+
+def customer_keys(sales: DataFrame, dim_customer: DataFrame, dim_territory: DataFrame) -> DataFrame:
+    """Sales rows with the keys of their customer and of its territory, -1 on a miss.
+
+    Both keys come from one join, so Spark can split a customer with very many
+    sales. Sales without a customer match nothing and are spread by their line.
+    """
+    known = dim_customer.where(F.col("customer_id").isNotNull()).select("customer_id", "customer_key") \
+        .join(customer_territory(dim_customer, dim_territory), "customer_id") \
+        .select(F.col("customer_id").alias("_cid"), F.col("customer_key").alias("_ck"),
+                F.col("territory_key").alias("_tk"), F.lit(0).alias("_part"))
+    part = F.when(F.col("customer_id").isNull(),
+                  F.pmod(F.hash("sales_line_id"), F.lit(NO_CUSTOMER_PARTS)) + 1).otherwise(0)
+    joined = sales.withColumn("_own", part).join(
+        known, (F.coalesce("customer_id", F.lit(-1)) == F.col("_cid")) & (F.col("_own") == F.col("_part")), "left")
+    return joined.withColumn("customer_key", F.coalesce("_ck", F.lit(UNKNOWN_KEY)).cast("bigint")) \
+        .withColumn("territory_key", F.coalesce("_tk", F.lit(UNKNOWN_KEY)).cast("bigint")) \
+        .drop("_cid", "_ck", "_tk", "_part", "_own")
+
+
 def fact_sales(sales: DataFrame, window: BatchWindow, dims: dict) -> DataFrame:
     """One row per sales line inside the window."""
     s = sales.where(window.predicate("order_date"))
     s = s.withColumn("date_key", date_key(F.to_date("order_date")))
-    s = lookup_key(s, dims["dim_customer"], [("customer_id", "customer_id")], "customer_key",
-                   "customer_key")
-    s = territory_via_customer(s, dims["dim_customer"], dims["dim_territory"])
+    s = customer_keys(s, dims["dim_customer"], dims["dim_territory"])
     s = lookup_key(s, dims["dim_product"], [("product_id", "product_id")], "product_key",
                    "product_key")
     s = lookup_key(s, dims["dim_source"], [("source_type", "source_type")], "source_key",

@@ -54,16 +54,16 @@ def kept_pages(pages: DataFrame) -> DataFrame:
     """One page per invoice number: its first in ``(path, source_page)`` order.
 
     Pages without an invoice number (cover and empty pages) are dropped. The
-    choice is a hash aggregate on the invoice number with ``min`` over
-    ``(path, source_page, text)``, so it is combined map-side.
+    choice is ``min`` over ``(path, source_page, text)`` per invoice number,
+    combined map-side.
     """
     numbered = pages.select(
-        F.regexp_extract("text", INVOICE_NO, 1).alias("_no"), "path", "source_page", "text"
-    ).where(F.col("_no") != "")
+        F.regexp_extract("text", INVOICE_NO, 1).try_cast("bigint").alias("_no"), "path", "source_page", "text"
+    ).where(F.col("_no").isNotNull())
     first = numbered.groupBy("_no").agg(
         F.min(F.struct("path", "source_page", "text")).alias("_p"))
     return first.select(
-        F.col("_no").cast("bigint").alias("salesorderid"),
+        F.col("_no").alias("salesorderid"),
         F.col("_p.path").alias("path"),
         F.col("_p.source_page").cast("bigint").alias("source_page"),
         F.col("_p.text").alias("text"))
@@ -87,7 +87,7 @@ def parse_pages(kept: DataFrame) -> DataFrame:
         _money(t, r"Total[ \t]+Due").alias("total_due"),
         "source_page",
         t.contains(TRUNCATION_MARK).alias("truncated_flag"),
-        _first(t, r"Customer #([0-9]+)[ \t]*\(Acct").cast("bigint").alias("customer_id"),
+        _first(t, r"Customer #([0-9]+)[ \t]*\(Acct").try_cast("bigint").alias("customer_id"),
         strip_ws(_first(t, r"Customer #[0-9]+[ \t]*\(Acct[ \t]*([^)\n]*)\)")).alias("customer_account"),
         _line_rows(t).alias("line_rows"),
     )
@@ -121,7 +121,7 @@ def explode_lines(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame
 
     def money(c: Column) -> Column:
         """'$1,234.50' as a decimal."""
-        return F.regexp_replace(F.substring(c, 2, 1 << 20), ",", "").try_cast("decimal(18,4)")
+        return F.regexp_replace(c, r"^\$|,", "").try_cast("decimal(18,4)")
 
     return exploded.select(
         "salesorderid", *keep,

@@ -21,6 +21,7 @@ from lakewright.plans import facts as FX
 from lakewright.plans.conform import TABLE_SPECS, conform_table, type_table
 from lakewright.plans.invoices import (invoice_headers, invoice_lines, kept_pages,
                                        parse_pages)
+from lakewright.plans.model import FOREIGN_KEYS
 from lakewright.plans.inventory import location_silver, stock_silver
 from lakewright.plans.sales import offline_sales, online_sales, unified_sales
 from lakewright.plans.social import social_silver
@@ -183,6 +184,20 @@ class Lakehouse:
             .replace("@", "_").replace(".", "_")
         return self._materialise(f"gold_{tag}/{name}", builders[name])
 
+    def tables(self, names: list[str], window: BatchWindow | None = None) -> dict[str, DataFrame]:
+        """Only the named gold tables and the dimensions that their facts refer to."""
+        window = window or self.window("full")
+        facts = [n for n in names if n in FACTS]
+        needed = {dim for fact, _, dim in FOREIGN_KEYS if fact in facts} | (set(names) - set(facts))
+        # What several dimensions read is written before they are built at once.
+        if needed & {"dim_date", "dim_author", "dim_tweet_context"}:
+            self.posts()
+        if "dim_date" in needed:
+            self.stock()
+        built = run_all({n: (lambda n=n: self.dimension(n)) for n in DIMENSIONS if n in needed})
+        built.update(run_all({n: (lambda n=n: self.fact(n, window)) for n in facts}))
+        return {n: built[n] for n in names}
+
     def gold(self, window: BatchWindow | None = None) -> dict[str, DataFrame]:
         """All 11 dimensions and 3 facts for ``window``."""
         tables = dict(self.dimensions())

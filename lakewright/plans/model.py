@@ -204,11 +204,11 @@ def violation_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def validate(tables: dict[str, DataFrame]) -> None:
-    """Fail on any NULL key, repeated primary key or orphan foreign key."""
-    v = violation_counts(tables).where(
-        F.col("check").isin("null_key", "duplicate_key") & (F.col("violations") > 0)).collect()
+    """Fail on any NULL key, repeated primary key, over-long text, number out of
+    precision or orphan foreign key."""
+    v = violation_counts(tables).where(F.col("violations") > 0).collect()
     if v:
-        raise ContractError("key violations: " + ", ".join(
+        raise ContractError("contract violations: " + ", ".join(
             f"{r['table_name']}.{r['check']}={r['violations']}" for r in v))
     o = orphan_counts(tables).where(F.col("orphan_rows") > 0).collect()
     if o:

@@ -107,9 +107,9 @@ def aspect_pain_points(fact_sentiment: DataFrame, dim_aspect: DataFrame) -> Data
 
 def product_margin(fact_sales: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Revenue, cost at standard cost, margin and margin share per product."""
-    per = fact_sales.where(F.col("order_qty").isNotNull() & F.col("line_total").isNotNull()) \
-        .groupBy("product_key").agg(F.sum("line_total").alias("revenue"),
-                                    F.sum("order_qty").alias("_qty"))
+    counts = F.col("order_qty").isNotNull() & F.col("line_total").isNotNull()
+    per = fact_sales.groupBy("product_key").agg(F.sum(F.when(counts, F.col("line_total"))).alias("revenue"),
+                                                F.sum(F.when(counts, F.col("order_qty"))).alias("_qty"))
     j = per.join(dim_product.select("product_key", "product_name", "standard_cost"),
                  "product_key", "left")
     cost = (F.col("_qty").cast("decimal(20,0)") * F.col("standard_cost")).cast("decimal(38,4)")
@@ -133,8 +133,7 @@ def stock_by_location(fact_inventory: DataFrame, dim_location: DataFrame) -> Dat
 def inventory_turnover(fact_sales: DataFrame, fact_inventory: DataFrame,
                        dim_product: DataFrame) -> DataFrame:
     """Cost of goods sold over mean quantity on hand, per category."""
-    sold = fact_sales.where(F.col("order_qty").isNotNull()) \
-        .groupBy("product_key").agg(F.sum("order_qty").alias("_qty"))
+    sold = fact_sales.groupBy("product_key").agg(F.sum("order_qty").alias("_qty"))
     sold = sold.join(dim_product.select("product_key", "category", "standard_cost"), "product_key")
     cogs = sold.groupBy("category").agg(
         F.sum(F.col("_qty").cast("decimal(20,0)") * F.col("standard_cost"))

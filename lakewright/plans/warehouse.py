@@ -1,10 +1,10 @@
 """Insert-only warehouse on Parquet with all-or-nothing batches.
 
-Every table lives under ``<root>/<table>/generation=G/batch_key=N``. A load
-writes the new rows of every table into its batch's partition and writes the
-``dim_batch`` row last; readers see only batches that have a ``dim_batch``
-row, so a load that stops midway leaves no visible trace, and retrying it
-overwrites the unfinished partitions. A full refresh starts a new generation
+Every table lives under ``<root>/<table>/generation=G/batch_key=N/attempt=A``. A
+load writes the new rows of every table under its own attempt and writes the
+``dim_batch`` row, which names the attempt, last. Readers see only attempts that
+have a ``dim_batch`` row, so a load that stops midway leaves no visible trace,
+whichever tables the next load of that batch holds. A full refresh starts a new generation
 at batch 1. One writer at a time is assumed.
 
 Dimensions match members on their natural key: stored members never change,
@@ -16,24 +16,26 @@ per key, rejecting NULL or blank keys.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from lakewright.operators.concurrent import run_all
 from lakewright.operators.keys import UNKNOWN_KEY, assign_keys
 from lakewright.plans.model import CONTRACT, DIMENSION_ORDER, FACT_ORDER, FOREIGN_KEYS
+from lakewright.sources.tables import read_if_written
 
 BATCH_SCHEMA = ("batch_id bigint, as_of_date date, window_label string, loaded_at timestamp, "
-                "stream_batch_id bigint")
+                "stream_batch_id bigint, attempt string")
 
 
 @dataclass
 class LoadResult:
     batch_id: int
     rows_added: dict
+    rows_rejected: dict = field(default_factory=dict)
 
 
 class Warehouse:
@@ -45,10 +47,7 @@ class Warehouse:
 
     # reading ----------------------------------------------------------------
     def _raw(self, table: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/{table}")
-        except AnalysisException:
-            return None
+        return read_if_written(self.spark, f"{self.root}/{table}")
 
     def batches(self, generation: int | None = None) -> DataFrame:
         """Committed batches of the current (or given) generation, in order."""
@@ -73,26 +72,29 @@ class Warehouse:
              generation: int | None = None) -> DataFrame | None:
         """Rows of committed batches only; None when the table was never written.
 
-        Both filters are on partition columns, so only committed partitions
-        are listed and scanned.
+        All filters are on partition columns, so only committed partitions are
+        listed and scanned.
         """
         raw = self._raw(table)
         if raw is None:
             return None
-        ids = self.committed() if batches is None else batches
         gen = self.generation() if generation is None else generation
-        return raw.where((F.col("generation") == gen) & F.col("batch_key").isin(ids))
+        attempts = [r["attempt"] for r in self.batches(gen).select("batch_id", "attempt").collect()
+                    if batches is None or r["batch_id"] in batches]
+        return raw.where((F.col("generation") == gen) & F.col("attempt").isin(attempts)).drop("attempt")
 
     # writing ----------------------------------------------------------------
-    def _path(self, table: str, generation: int, batch_id: int) -> str:
-        return f"{self.root}/{table}/generation={generation}/batch_key={batch_id}"
+    def _path(self, table: str, generation: int, batch_id: int, attempt: str | None = None) -> str:
+        folder = f"{self.root}/{table}/generation={generation}/batch_key={batch_id}"
+        return f"{folder}/attempt={attempt}" if attempt else folder
 
-    def _write(self, table: str, df: DataFrame, generation: int, batch_id: int) -> int:
-        """Overwrite one batch partition of a table; returns the rows written,
+    def _write(self, table: str, df: DataFrame, generation: int, batch_id: int,
+               attempt: str | None = None) -> int:
+        """Write one batch partition of a table; returns the rows written,
         observed during the write."""
         obs = Observation(f"rows_{table}_{generation}_{batch_id}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite") \
-            .parquet(self._path(table, generation, batch_id))
+            .parquet(self._path(table, generation, batch_id, attempt))
         return int(obs.get["rows"])
 
     def load(self, model: dict[str, DataFrame], as_of: dt.date, window_label: str,
@@ -112,14 +114,16 @@ class Warehouse:
         gen = current + (1 if full_refresh and has_batches else 0)
         stored_batches = [] if full_refresh else self.committed()
         batch_id = (max(stored_batches) + 1) if stored_batches else 1
-        added = {}
+        # Starts with a letter, so that no reader takes it for a number.
+        attempt = f"a{uuid.uuid4().hex}"
+        added, rejected = {}, {}
         stored_dims = {}
 
         def load_dimension(name):
             stored = None if full_refresh or not stored_batches else \
                 self.read(name, stored_batches, gen)
-            rows = self._write(name, new_members(model[name], stored, name), gen, batch_id)
-            written = self.spark.read.parquet(self._path(name, gen, batch_id))
+            rows = self._write(name, new_members(model[name], stored, name), gen, batch_id, attempt)
+            written = self.spark.read.parquet(self._path(name, gen, batch_id, attempt))
             merged = written if stored is None else \
                 stored.drop("generation", "batch_key").unionByName(written)
             return rows, merged
@@ -135,22 +139,23 @@ class Warehouse:
             stored = None if full_refresh or not stored_batches else \
                 self.read(name, stored_batches, gen)
             natural = (fact_keys or {}).get(name, CONTRACT[name].natural_key)
-            return self._write(name, new_fact_rows(fact, stored, name, tuple(natural)), gen, batch_id)
+            rejected[name] = rejected_fact_rows(fact, tuple(natural))
+            return self._write(name, new_fact_rows(fact, stored, name, tuple(natural)), gen, batch_id, attempt)
 
         facts = [n for n in FACT_ORDER if n in model]
         if stop_after is not None:
             for name in facts:
                 added[name] = load_fact(name)
                 if stop_after == name:
-                    return LoadResult(batch_id, added)
+                    return LoadResult(batch_id, added, rejected)
         else:
             added.update(run_all({n: (lambda n=n: load_fact(n)) for n in facts}))
         row = self.spark.createDataFrame(
             [(batch_id, as_of, window_label, loaded_at or dt.datetime.now(dt.timezone.utc),
-              stream_batch_id)], BATCH_SCHEMA)
+              stream_batch_id, attempt)], BATCH_SCHEMA)
         self._write("dim_batch", row, gen, batch_id)
         added = {"dim_batch": 1, **added}
-        return LoadResult(batch_id, added)
+        return LoadResult(batch_id, added, rejected)
 
 
 def _null_safe_anti(staged: DataFrame, stored: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -230,11 +235,10 @@ def new_fact_rows(fact: DataFrame, stored: DataFrame | None, name: str,
     return keyed.select(*cols)
 
 
-def rejected_fact_rows(fact: DataFrame, name: str) -> int:
+def rejected_fact_rows(fact: DataFrame, natural: tuple[str, ...]) -> int:
     """Count of staged rows whose natural key is NULL or blank."""
-    c = CONTRACT[name]
     bad = None
-    for k in c.natural_key:
+    for k in natural:
         b = F.col(k).isNull() | (F.trim(F.col(k).cast("string")) == "")
         bad = b if bad is None else bad | b
     return fact.where(bad).count()

@@ -34,3 +34,13 @@ def read_layer(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.parquet(path)
     except AnalysisException as exc:
         raise FileNotFoundError(f"layer table not found at {path}") from exc
+
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """Read a table, or None if its folder does not exist. Any other error is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 from lakewright.sources.files import POST_SCHEMA
 
+# By default a file a week older than the newest one is skipped. Copied files
+# keep their old times, so a late file may have any age.
+NO_AGE_LIMIT = "36500d"
+
 BRONZE_POST_SCHEMA = POST_SCHEMA + ", source_file string"
 
 
@@ -21,7 +25,8 @@ def drain_inbox(spark: SparkSession, inbox: str, bronze: str, checkpoint: str,
                 schema: str = BRONZE_POST_SCHEMA, max_files_per_trigger: int | None = None) -> int:
     """Append every new newline-delimited JSON record under ``inbox`` to the
     Parquet table ``bronze``; returns the number of micro-batches run."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true") \
+        .option("maxFileAge", NO_AGE_LIMIT)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.json(inbox)

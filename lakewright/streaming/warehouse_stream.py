@@ -30,6 +30,8 @@ from lakewright.plans.invoices import INVOICE_NO, kept_pages, parse_pages
 from lakewright.plans.model import finalize
 from lakewright.plans.sales import offline_sales, online_sales, unified_sales
 from lakewright.plans.warehouse import Warehouse
+from lakewright.sources.tables import read_if_written
+from lakewright.streaming.inbox import NO_AGE_LIMIT
 
 STREAMED = ("order_headers", "order_lines", "invoice_pages")
 SALES_DIMENSIONS = ("dim_date", "dim_product", "dim_customer", "dim_territory", "dim_channel",
@@ -48,10 +50,7 @@ class SalesStreamLoader:
         self.read_static = read_static
 
     def _arrived(self, table: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.arrived_root}/{table}")
-        except Exception:
-            return None
+        return read_if_written(self.spark, f"{self.arrived_root}/{table}")
 
     def committed_stream_batches(self) -> set[int]:
         b = self.warehouse.batches()
@@ -128,7 +127,7 @@ def envelope_stream(spark: SparkSession, inputs_root: str, schemas: dict) -> Dat
     """The three input folders as one stream of (table, row as JSON)."""
     streams = []
     for table in STREAMED:
-        s = spark.readStream.schema(schemas[table]).parquet(f"{inputs_root}/{table}")
+        s = spark.readStream.schema(schemas[table]).option("maxFileAge", NO_AGE_LIMIT).parquet(f"{inputs_root}/{table}")
         streams.append(s.select(F.lit(table).alias("table"),
                                 F.to_json(F.struct(*s.columns)).alias("row")))
     return streams[0].unionByName(streams[1]).unionByName(streams[2])

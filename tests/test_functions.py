@@ -37,6 +37,14 @@ def test_parse_flag_ignores_case_and_spaces(spark):
     assert got == [True, True, True, False, False, False, False, True]
 
 
+def test_line_total_keeps_large_discounts_and_quantities(spark):
+    df = spark.sql("""SELECT * FROM VALUES
+        (2L, 10.0000BD, 10.0000BD), (30000000000L, 0.0001BD, 0.5000BD), (1L, 99999999999999.9999BD, 1.0000BD),
+        (3L, 1.0000BD, -0.3333BD), (null, 1.0000BD, 0.0000BD), (1L, 99999999999999.0000BD, -9.0000BD) AS t(q, p, d)""")
+    got = [None if r[0] is None else str(r[0]) for r in df.select(C.line_total("q", "p", "d")).collect()]
+    assert got == ["-180.0000", "1500000.0000", "0.0000", "3.9999", None, None]
+
+
 def test_line_total_rounds_half_up(spark):
     df = spark.createDataFrame([(3, Decimal("10.00"), None), (1, Decimal("0.0025"), Decimal("0.5")),
                                 (None, Decimal("1.00"), None)],

@@ -13,8 +13,7 @@ def test_assign_keys_equals_global_rank_under_any_split(spark):
     want = {k: r + 1 for r, k in enumerate(sorted(ids))}
     for parts in (1, 3, 7):
         for buckets in (None, 1, 5):
-            got = assign_keys(df.repartition(parts), ["k"], "key", buckets=buckets,
-                              single_task_rows=0 if buckets else 2_000_000)
+            got = assign_keys(df.repartition(parts), ["k"], "key", buckets=buckets)
             assert {r["k"]: r["key"] for r in got.collect()} == want
 
 

@@ -65,7 +65,16 @@ def test_duplicate_and_blank_fact_keys(spark, scratch):
         m["fact_sales"].limit(1).withColumn("sales_line_id", F.lit(" ")))
     m = dict(m, fact_sales=dup)
     res = wh.load(m, DAY, "b1", loaded_at=AT)
-    assert res.rows_added["fact_sales"] == 2
+    assert res.rows_added["fact_sales"] == 2 and res.rows_rejected["fact_sales"] == 1
+
+
+def test_rows_of_an_interrupted_load_stay_hidden_from_a_smaller_one(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    m = model(spark)
+    wh.load(m, DAY, "b1", loaded_at=AT, stop_after="fact_inventory")
+    wh.load({k: v for k, v in m.items() if k not in ("fact_sentiment", "fact_inventory")}, DAY, "b1", loaded_at=AT)
+    assert wh.read("fact_sales").count() == 2
+    assert wh.read("fact_sentiment").count() == 0 and wh.read("fact_inventory").count() == 0
 
 
 def test_snapshot_key_lets_later_stock_dates_accumulate(spark, scratch):
