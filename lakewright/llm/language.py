@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.llm.text import batched
@@ -15,7 +15,7 @@ from lakewright.llm.text import batched
 BUCKETS = 1 << 15
 #: Lengths of the character sequences counted.
 GRAMS = (2, 3)
-#: Training documents per language, at most.
+#: Expected training documents per language, where there are more.
 SAMPLE_PER_LANGUAGE = 2_000
 UNKNOWN = "und"
 
@@ -60,20 +60,18 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_language(documents: DataFrame) -> LanguageModel | None:
     """Learn from doc_id, text and lang; rows with a null among them are left out.
 
-    At most ``SAMPLE_PER_LANGUAGE`` documents of each language are read. Without any
-    training text the result is None, and every prediction is ``und``.
+    About ``SAMPLE_PER_LANGUAGE`` documents of each language are read, chosen by a hash of
+    their id. Without any training text the result is None, and every prediction is ``und``.
     """
     known = documents.where("doc_id is not null and lang is not null and text is not null")
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (known.select("doc_id", "lang").withColumn("at", F.row_number().over(first))
-              .where(F.col("at") <= SAMPLE_PER_LANGUAGE).select("doc_id").distinct())
-    counted = (known.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
-               .select("lang", "text").mapInArrow(_count, "lang string, bucket int, n long")
-               .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
     shares = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
-    languages = tuple(sorted(set(counted["lang"])))
-    if not languages:
+    if not shares:
         return None
+    part = F.create_map(*[F.lit(x) for lang, n in shares.items() for x in (lang, SAMPLE_PER_LANGUAGE / n)])
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < part[F.col("lang")] * (1 << 30)
+    counted = (known.where(chosen).select("lang", "text").mapInArrow(_count, "lang string, bucket int, n long")
+               .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
+    languages = tuple(sorted(set(counted["lang"])))
     grams = np.full((BUCKETS, len(languages)), 0.1)
     np.add.at(grams, (counted["bucket"], counted["lang"].map(languages.index)), counted["n"])
     prior = np.array([shares[x] for x in languages], float)
