@@ -14,6 +14,7 @@ from lakewright.operators.dedup import dedup_first as dedup_first_op
 from lakewright.operators.keys import assign_keys as assign_keys_op
 from lakewright.plans import sales as S
 from lakewright.plans.conform import TABLE_SPECS
+from lakewright.plans.documents import address_lines as address_blocks
 
 
 def conform_tables(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -124,6 +125,23 @@ def customer_label(spark: SparkSession, source_dir: str) -> DataFrame:
     return customer_labels(c).select("customerid", "label")
 
 
+def address_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Billing and shipping address of every order as printable lines.
+
+    An order whose address is not in the address table has null there.
+    """
+    orders = source(spark, source_dir, "order_headers").select(
+        "salesorderid", "billtoaddressid", "shiptoaddressid").dropDuplicates(["salesorderid"])
+    blocks = address_blocks(source(spark, source_dir, "addresses").dropDuplicates(["addressid"]),
+                            source(spark, source_dir, "state_provinces"))
+
+    def block(column: str, name: str) -> DataFrame:
+        return blocks.select(F.col("addressid").alias(column), F.col("lines").alias(name))
+    return orders.join(block("billtoaddressid", "bill_to"), "billtoaddressid", "left") \
+        .join(block("shiptoaddressid", "ship_to"), "shiptoaddressid", "left") \
+        .select("salesorderid", "bill_to", "ship_to")
+
+
 def invoice_assemble(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nested invoices of the offline orders from the order exports."""
     from lakewright.plans.documents import invoice_assemble as assemble

@@ -165,3 +165,46 @@ def revenue_by_month(fact_sales: DataFrame, dim_date: DataFrame, dim_channel: Da
     return per.join(orders, ["year", "month", "channel_key"]) \
         .join(F.broadcast(dim_channel), "channel_key") \
         .select("year", "month", "channel_name", "revenue", "lines", "orders")
+
+
+def product_scorecard(fact_sales: DataFrame, fact_sentiment: DataFrame, fact_inventory: DataFrame,
+                      dim_product: DataFrame) -> DataFrame:
+    """Sales, sentiment and stock of every product that any fact refers to.
+
+    Each fact is reduced to one row per product before the three are put
+    together, so no fact multiplies another.
+    """
+    empty = {"units": "bigint", "revenue": "decimal(38,4)", "tweets": "bigint", "_score": "double",
+             "_scored": "bigint", "on_hand": "bigint"}
+
+    def totals(fact: DataFrame, **sums) -> DataFrame:
+        per = fact.groupBy("product_key").agg(*[v.alias(k) for k, v in sums.items()])
+        return per.select("product_key", *[(F.col(c) if c in sums else F.lit(None)).cast(t).alias(c)
+                                           for c, t in empty.items()])
+    parts = totals(fact_sales, units=F.sum("order_qty"), revenue=F.sum("line_total")) \
+        .unionByName(totals(fact_sentiment, tweets=F.count("*"), _score=F.sum("sentiment_score"),
+                            _scored=F.count("sentiment_score"))) \
+        .unionByName(totals(fact_inventory, on_hand=F.sum("quantity_on_hand")))
+    per = parts.groupBy("product_key").agg(*[F.sum(c).cast(t).alias(c) for c, t in empty.items()])
+    return per.join(dim_product.select("product_key", "product_name", "category"), "product_key", "left") \
+        .select("product_key", "product_name", "category", "units", "revenue",
+                F.coalesce("tweets", F.lit(0)).cast("bigint").alias("tweets"),
+                F.when(F.col("_scored") > 0, F.col("_score") / F.col("_scored")).alias("avg_sentiment"),
+                "on_hand")
+
+
+def sales_reconciliation(exported: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Exported order lines against loaded sales lines, per order.
+
+    ``exported`` has salesorderid and line_total, ``loaded`` also truncated_flag.
+    Orders present on one side only are kept.
+    """
+    def totals(lines: DataFrame, side: str, *more) -> DataFrame:
+        return lines.groupBy("salesorderid").agg(
+            F.count("*").alias(f"{side}_lines"), F.sum("line_total").cast("decimal(38,4)").alias(f"{side}_total"), *more)
+    both = totals(exported, "exported").join(
+        totals(loaded, "loaded", F.max("truncated_flag").alias("truncated")), "salesorderid", "full")
+    was, now = (F.coalesce(c, F.lit(0)).cast("bigint") for c in ("exported_lines", "loaded_lines"))
+    status = F.when(now == was, "complete").when(now == 0, "missing").when(now < was, "partial").otherwise("surplus")
+    return both.select("salesorderid", was.alias("exported_lines"), now.alias("loaded_lines"), "exported_total",
+                       "loaded_total", F.coalesce("truncated", F.lit(False)).alias("truncated"), status.alias("status"))

@@ -2,10 +2,12 @@
 
 import pytest
 
-from lakewright.jobs import conforming, gold, landing, loading, reports, silver
+from lakewright.jobs import comparisons, conforming, gold, landing, loading, reports, silver
 from tests.compare import assert_same, duck
 
 CASES = [
+    (comparisons.product_scorecard, comparisons.PRODUCT_SCORECARD_SQL),
+    (comparisons.sales_reconciliation, comparisons.SALES_RECONCILIATION_SQL),
     (conforming.parse_flag, conforming.PARSE_FLAG_SQL),
     (conforming.coerce_numeric, conforming.COERCE_NUMERIC_SQL),
     (conforming.coerce_timestamp, conforming.COERCE_TIMESTAMP_SQL),
