@@ -95,11 +95,11 @@ class SalesStreamLoader:
                 .join(affected.withColumnRenamed("salesorderid", "_no"), "_no", "left_semi") \
                 .drop("_no")
             parts.append(offline_sales(parse_pages(kept_pages(p)), products))
-        if not parts:
-            return
-        sales = parts[0] if len(parts) == 1 else unified_sales(parts[0], parts[1])
-        first, last = sales_bounds(sales)
+        sales = parts[0] if len(parts) == 1 else unified_sales(parts[0], parts[1]) if parts else None
+        first, last = sales_bounds(sales) if parts else (None, None)
         if last is None:
+            # Nothing to load, but the micro-batch is recorded as done.
+            self.warehouse.load({}, None, "no dated sales", stream_batch_id=batch_id)
             return
         window = BatchWindow("full", None, last, last, f"full<= {last:%Y-%m-%d}")
         dims = self.sales_dimensions(sales, products)

@@ -104,3 +104,11 @@ def test_full_refresh_restarts_at_batch_one(spark, scratch):
     assert res.batch_id == 1 and res.rows_added["fact_sales"] == 2
     assert [r["batch_id"] for r in wh.batches().collect()] == [1]
     assert wh.read("fact_sales").count() == 2
+
+
+def test_a_batch_without_rows_is_recorded_before_the_first_rows(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    assert wh.load({}, None, "no dated sales", loaded_at=AT, stream_batch_id=0).batch_id == 1
+    assert wh.load(model(spark), DAY, "b2", loaded_at=AT, stream_batch_id=1).rows_added["fact_sales"] == 2
+    assert [r["stream_batch_id"] for r in wh.batches().collect()] == [0, 1]
+    assert {r["batch_key"] for r in wh.read("fact_sales").collect()} == {2}
