@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.jobs.common import lakehouse, rows_table
+from lakewright.operators.concurrent import run_all
 from lakewright.plans import facts as FX
 from lakewright.plans import model as M
+from lakewright.plans.conform import SALES_EXPORTS, TABLE_SPECS
 
 
 def _dimension(name: str):
@@ -71,7 +73,7 @@ def gold_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all 14 gold tables for the full window; report their row counts."""
     lh = lakehouse(spark, source_dir, "gold")
     gold = lh.gold()
-    M.unknown_key_counts(gold).collect()
+    lh.report("unknown_keys", M.unknown_key_counts(gold))
     return rows_table(spark, [(name, df.count()) for name, df in gold.items()],
                       "table_name string, rows bigint")
 
@@ -87,13 +89,13 @@ def fk_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
 def contract_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     lh = lakehouse(spark, source_dir, "gold")
     published = M.publish(lh.gold(), f"{lh.workspace}/model", check=False)
-    return M.violation_counts(published)
+    return M.with_oversized(M.violation_counts(published), lh.oversized())
 
 
 def model_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the validated model; one row per table with its columns."""
     lh = lakehouse(spark, source_dir, "gold")
-    published = M.publish(lh.gold(), f"{lh.workspace}/model")
+    published = M.publish(lh.gold(), f"{lh.workspace}/model", oversized=lh.oversized())
     write_contract(spark, f"{lh.workspace}/model/_contract")
     return rows_table(spark, [(name, ",".join(df.columns), df.count())
                               for name, df in published.items()],
@@ -110,21 +112,21 @@ def write_contract(spark: SparkSession, path: str) -> None:
 def lakehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole build for the last 30 days up to 2024-06-30, stage by stage.
 
-    Stages run in order and the first failure stops the build: invoice
+    Stages run in order and the first failure stops the build: bronze, invoice
     parsing, sales silver, social silver, inventory silver, gold dimensions,
     facts for the window, and the validated model.
     """
-    from lakewright.plans.invoices import parse_report
     lh = lakehouse(spark, source_dir, "build")
-    parse_report(lh.raw("invoice_pages"), lh.invoice_headers())
-    lh.invoice_lines()
+    lh.bronze([*TABLE_SPECS, "invoice_pages", "social_posts"])
+    lh.refresh_invoices()
+    run_all({n: (lambda n=n: lh.conformed(n, write=True)) for n in SALES_EXPORTS})
     lh.sales()
     lh.posts()
     lh.stock()
     lh.locations()
     window = lh.window("last30", as_of=dt.date(2024, 6, 30))
     gold = lh.gold(window)
-    published = M.publish(gold, f"{lh.workspace}/model")
+    published = M.publish(gold, f"{lh.workspace}/model", oversized=lh.oversized())
     return rows_table(spark, [(name, df.count()) for name, df in published.items()],
                       "table_name string, rows bigint")
 

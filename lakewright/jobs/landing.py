@@ -27,15 +27,17 @@ def landing_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.landing_manifest(source(spark, source_dir, "landed_files"), RUN_ID, INGESTED_AT)
 
 
-def land_inbox(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Plan the landing run and write its manifest table.
+def land_inbox(spark: SparkSession, source_dir: str, inbox: str | None = None) -> DataFrame:
+    """Copy the files to land into the pool, then write the manifest table.
 
-    The listing's files live in the inbox the listing was taken from; copying
-    them (``landing.copy_files``) needs that inbox mounted, so this job
-    records the plan and the manifest only.
+    ``inbox`` is the folder that the listed paths are relative to. Without it the
+    files are out of reach, and only the manifest is written.
     """
     manifest = L.landing_manifest(source(spark, source_dir, "landed_files"), RUN_ID, INGESTED_AT)
-    stored = write_layer(manifest, f"{new_workspace(spark, 'landing')}/pool/_manifest")
+    lake = new_workspace(spark, "landing")
+    if inbox:
+        L.copy_files(manifest.where("status = 'copied'"), inbox, lake)
+    stored = write_layer(manifest, f"{lake}/pool/_manifest")
     return stored.select("file_name", "source_type", "source_path", "destination_path", "status")
 
 
@@ -51,8 +53,15 @@ def manifest_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     return stored.select("file_name", "run_id", "status", "source_path")
 
 
-def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    return L.bronze_route(source(spark, source_dir, "landed_files"))
+def bronze_ingest(spark: SparkSession, source_dir: str, pool: str | None = None) -> DataFrame:
+    """Route the listed files to bronze, and copy them there from the folder ``pool``.
+
+    Without ``pool``, which the listed paths are relative to, only the routes are returned.
+    """
+    routes = L.bronze_route(source(spark, source_dir, "landed_files"))
+    if pool:
+        L.write_bronze(routes, pool, f"{new_workspace(spark, 'landing')}/bronze")
+    return routes
 
 
 def stale_inputs(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the published full-window model into an empty warehouse."""
     lh = lakehouse(spark, source_dir, "load")
     window = lh.window("full")
-    published = M.publish(lh.gold(window), f"{lh.workspace}/model")
+    published = M.publish(lh.gold(window), f"{lh.workspace}/model", oversized=lh.oversized())
     wh = Warehouse(spark, f"{lh.workspace}/warehouse")
     result = wh.load(published, window.as_of, window.label, loaded_at=LOAD_TIME)
     return rows_table(spark, list(result.rows_added.items()), "table_name string, rows_added bigint")
@@ -104,8 +104,8 @@ def post_load_report(spark: SparkSession, source_dir: str) -> DataFrame:
     window = lh.window("full")
     wh = Warehouse(spark, f"{lh.workspace}/warehouse")
     load_window(lh, wh, window)
-    wh.batches().collect()
-    batch_count_table(wh).collect()
+    lh.report("batches", wh.batches())
+    lh.report("batch_counts", batch_count_table(wh))
     return R.revenue_x_sentiment(wh.read("fact_sales"), wh.read("fact_sentiment"),
                                  wh.read("dim_product"))
 

@@ -13,6 +13,8 @@ from lakewright.operators.windows import date_bounds as date_bounds_op
 from lakewright.plans import invoices as I
 from lakewright.plans import sales as S
 from lakewright.plans import social as P
+from lakewright.plans.conform import SALES_EXPORTS
+from lakewright.plans.lakehouse import Lakehouse
 from lakewright.plans.sales import SALES_COLUMNS
 from lakewright.plans.social import POST_COLUMNS
 
@@ -25,13 +27,15 @@ def invoice_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return lakehouse(spark, source_dir, "invoices").invoice_lines()
 
 
-def invoice_silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write both invoice tables, check the parse, return the header table."""
-    lh = lakehouse(spark, source_dir, "invoices")
-    headers = lh.invoice_headers()
-    lh.invoice_lines()
-    I.parse_report(lh.raw("invoice_pages"), headers)
-    return headers
+def invoice_silver(spark: SparkSession, source_dir: str, workspace: str | None = None) -> DataFrame:
+    """Write both invoice tables and the parse report, return the header table.
+
+    In a ``workspace`` that an earlier run filled, both tables stay as they are while
+    the files of the pages are the same. By default the workspace is new.
+    """
+    lh = Lakehouse(spark, source_dir, workspace) if workspace else lakehouse(spark, source_dir, "invoices")
+    lh.refresh_invoices()
+    return lh.invoice_headers()
 
 
 def invoice_parse_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -50,11 +54,9 @@ def offline_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the typed exports and the unified sales table; return the sales."""
     lh = lakehouse(spark, source_dir, "sales")
-    names = ["order_headers", "order_lines", "shoppers", "products",
-             "product_subcategories", "product_categories", "territories"]
-    run_all({n: (lambda n=n: lh.conformed(n, write=True)) for n in names})
+    run_all({n: (lambda n=n: lh.conformed(n, write=True)) for n in SALES_EXPORTS})
     sales = lh.sales()
-    S.sales_profile(sales, lh.conformed("products")).first()
+    lh.report("sales_profile", S.sales_profile(sales, lh.conformed("products")))
     return sales
 
 
@@ -108,10 +110,17 @@ def flatten_posts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def social_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write one row per post, with reports of rejected posts and of sentiment.
+
+    Without any post the job fails, since then the export is missing.
+    """
     lh = lakehouse(spark, source_dir, "social")
+    raw = lh.raw("social_posts")
+    if raw.isEmpty():
+        raise P.NoPostsError(f"no posts in {source_dir}")
     posts = lh.posts()
-    P.rejected_posts(lh.raw("social_posts")).count()
-    P.sentiment_distribution(posts).collect()
+    lh.report("rejected_posts", P.rejected_posts(raw).agg(F.count("*").alias("rows")))
+    lh.report("sentiment_distribution", P.sentiment_distribution(posts))
     return posts.select(*POST_COLUMNS)
 
 

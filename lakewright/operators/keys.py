@@ -31,15 +31,23 @@ def assign_keys(df: DataFrame, order: Sequence[str], key_col: str,
     ``buckets`` is the number of tasks, by default that of a shuffle. One suits
     lists that do not grow with the data; it sorts them in a single task.
     """
-    spark = df.sparkSession
-    base = start if isinstance(start, Column) else F.lit(start)
     sort = [F.col(c).asc_nulls_first() for c in order]
     if buckets == 1:
+        base = start if isinstance(start, Column) else F.lit(start)
         return df.withColumn(key_col, (base + F.row_number().over(Window.orderBy(*sort)) - 1).cast("bigint"))
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    numbered = write_layer(
-        df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
-        .withColumn("_row", F.monotonically_increasing_id()), f"{new_workspace(spark, 'keys')}/rows") \
+    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return number_rows(df.repartitionByRange(n, *sort).sortWithinPartitions(*sort), key_col, start)
+
+
+def number_rows(df: DataFrame, key_col: str, start: int | Column = 1) -> DataFrame:
+    """Add ``key_col``, numbering the rows from ``start`` in the order they lie in.
+
+    Nothing is shuffled or sorted: each task numbers its own rows and writes them to
+    shared storage, and the counts of the tasks before it are added when they are read.
+    """
+    base = start if isinstance(start, Column) else F.lit(start)
+    numbered = write_layer(df.withColumn("_row", F.monotonically_increasing_id()),
+                           f"{new_workspace(df.sparkSession, 'keys')}/rows") \
         .withColumn("_bucket", F.shiftright("_row", TASK_BITS))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = numbered.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n")).select(

@@ -67,6 +67,10 @@ TABLE_SPECS: dict[str, TableSpec] = {
         "modifieddate": "ts"}),
 }
 
+#: The exports behind the sales tables.
+SALES_EXPORTS = ("order_headers", "order_lines", "shoppers", "products", "product_subcategories",
+                 "product_categories", "territories")
+
 
 def typed_column(df: DataFrame, name: str, kind: str) -> Column:
     """The typing expression for one column of ``df``."""
@@ -96,3 +100,10 @@ def type_table(df: DataFrame, spec: TableSpec) -> DataFrame:
 def conform_table(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Type a table and keep one row per key (rows sharing a key are copies)."""
     return distinct_by_key(type_table(df, spec), spec.key)
+
+
+def oversized_numbers(digits: dict[str, int]) -> Column:
+    """Count of rows in which a column's number has more whole digits than ``digits`` allows."""
+    too_large = [F.coalesce(F.abs(F.trim(F.col(c).cast("string")).try_cast("double")) >= 10.0 ** n, F.lit(False))
+                 for c, n in digits.items()]
+    return F.count_if(F.exists(F.array(*too_large), lambda x: x))

@@ -18,14 +18,15 @@ from lakewright.operators.concurrent import run_all
 from lakewright.operators.windows import BatchWindow, resolve_window, sales_bounds
 from lakewright.plans import dimensions as D
 from lakewright.plans import facts as FX
-from lakewright.plans.conform import TABLE_SPECS, conform_table, type_table
+from lakewright.plans.conform import TABLE_SPECS, conform_table, oversized_numbers, type_table
 from lakewright.plans.invoices import (invoice_headers, invoice_lines, kept_pages,
-                                       parse_pages)
+                                       parse_pages, parse_report)
 from lakewright.plans.model import FOREIGN_KEYS
 from lakewright.plans.inventory import location_silver, stock_silver
 from lakewright.plans.sales import offline_sales, online_sales, unified_sales
 from lakewright.plans.social import social_silver
-from lakewright.sources.tables import read_source, write_layer
+from lakewright.sources.landing import list_files, stale_inputs
+from lakewright.sources.tables import read_if_written, read_layer, read_source, write_layer
 
 DIMENSIONS = ["dim_date", "dim_product", "dim_customer", "dim_territory", "dim_channel",
               "dim_source", "dim_aspect", "dim_sentiment", "dim_author", "dim_tweet_context",
@@ -55,8 +56,39 @@ class Lakehouse:
 
     # raw and silver -------------------------------------------------------
     def raw(self, name: str) -> DataFrame:
+        """A raw table: its bronze copy if this build has one, else the source."""
+        if f"bronze/{name}" in self._tables:
+            return self._tables[f"bronze/{name}"]
         return read_source(self.spark, self.source_dir, name)
 
+    def bronze(self, names: list[str]) -> None:
+        """Copy raw tables into the build's bronze layer, which later stages then read."""
+        run_all({n: (lambda n=n: self._materialise(f"bronze/{n}", lambda: self.raw(n))) for n in names})
+
+    def report(self, name: str, rows: DataFrame) -> DataFrame:
+        """Keep a small report table beside the layers, under ``reports/``."""
+        return write_layer(rows, f"{self.workspace}/reports/{name}")
+
+    def refresh_invoices(self) -> bool:
+        """Parse the invoice pages, unless an earlier build of this workspace read the same files.
+
+        Returns whether the pages were parsed. The files read are recorded last, so a
+        build that stopped midway is done again.
+        """
+        record = f"{self.workspace}/silver/invoice_inputs"
+        current = list_files(self.spark, f"{self.source_dir}/invoice_pages.parquet")
+        recorded = read_if_written(self.spark, record)
+        if recorded is not None and stale_inputs(current, recorded).isEmpty() \
+                and stale_inputs(recorded, current).isEmpty():
+            for name in ("silver/invoice_headers", "silver/invoice_lines"):
+                self._tables[name] = read_layer(self.spark, f"{self.workspace}/{name}")
+            return False
+        headers = self.invoice_headers()
+        self.invoice_lines()
+        self.report("invoice_parse", parse_report(self.raw("invoice_pages"), headers))
+        write_layer(current, record)
+        return True
+
     def _materialise(self, key: str, build) -> DataFrame:
         if key not in self._tables:
             self._tables[key] = write_layer(build(), f"{self.workspace}/{key}")
@@ -198,6 +230,16 @@ class Lakehouse:
         built.update(run_all({n: (lambda n=n: self.fact(n, window)) for n in facts}))
         return {n: built[n] for n in names}
 
+    def oversized(self) -> DataFrame:
+        """Per model table, exported numbers too large for their type, which typing made NULL."""
+        parts = [self.raw(source).agg(oversized_numbers(columns).alias("violations"))
+                 .select(F.lit(table).alias("table_name"), "violations")
+                 for table, source, columns in (
+                     ("dim_product", "products", {"standardcost": 14, "listprice": 14}),
+                     ("dim_location", "locations", {"costrate": 6}),
+                     ("fact_sales", "order_lines", {"unitprice": 14, "unitpricediscount": 14}))]
+        return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
     def gold(self, window: BatchWindow | None = None) -> dict[str, DataFrame]:
         """All 11 dimensions and 3 facts for ``window``."""
         tables = dict(self.dimensions())

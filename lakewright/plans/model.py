@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.operators.keys import assign_keys
+from lakewright.operators.keys import number_rows
 from lakewright.sources.tables import write_layer
 
 
@@ -116,11 +116,11 @@ def key_columns(name: str) -> list[str]:
 
 
 def finalize(name: str, df: DataFrame) -> DataFrame:
-    """Add a fact's primary key (1..n in natural-key order), order columns by
-    the contract and type every ``*_key`` column as bigint."""
+    """Add a fact's primary key (1..n), order columns by the contract and type
+    every ``*_key`` column as bigint."""
     c = CONTRACT[name]
     if c.primary_key not in df.columns:
-        df = assign_keys(df, list(c.natural_key), c.primary_key)
+        df = number_rows(df, c.primary_key)
     keys = set(key_columns(name))
     return df.select(*[F.col(col).cast("bigint").alias(col) if col in keys else F.col(col)
                        for col in c.columns])
@@ -203,10 +203,19 @@ def violation_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def validate(tables: dict[str, DataFrame]) -> None:
+def with_oversized(violations: DataFrame, oversized: DataFrame) -> DataFrame:
+    """Add counts of numbers lost in typing (table_name, violations) to ``out_of_precision``."""
+    lost = oversized.select("table_name", F.lit("out_of_precision").alias("check"), "violations")
+    return violations.unionByName(lost).groupBy("table_name", "check").agg(F.sum("violations").alias("violations"))
+
+
+def validate(tables: dict[str, DataFrame], oversized: DataFrame | None = None) -> None:
     """Fail on any NULL key, repeated primary key, over-long text, number out of
     precision or orphan foreign key."""
-    v = violation_counts(tables).where(F.col("violations") > 0).collect()
+    counts = violation_counts(tables)
+    if oversized is not None:
+        counts = with_oversized(counts, oversized)
+    v = counts.where(F.col("violations") > 0).collect()
     if v:
         raise ContractError("contract violations: " + ", ".join(
             f"{r['table_name']}.{r['check']}={r['violations']}" for r in v))
@@ -216,13 +225,15 @@ def validate(tables: dict[str, DataFrame]) -> None:
             f"{r['fact_name']}.{r['key_column']}={r['orphan_rows']}" for r in o))
 
 
-def publish(gold: dict[str, DataFrame], target: str, check: bool = True) -> dict[str, DataFrame]:
-    """Finalize, validate and write the model: dimensions first, then facts."""
+def publish(gold: dict[str, DataFrame], target: str, check: bool = True,
+            oversized: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Finalize, validate and write the model: dimensions first, then facts.
+
+    ``oversized`` counts numbers per table that were too large for their type.
+    """
     final = {name: finalize(name, gold[name]) for name in DIMENSION_ORDER + FACT_ORDER}
-    # Fact keys are a rank in natural-key order, so validating and writing
-    # compute the same keys.
     if check:
-        validate(final)
+        validate(final, oversized)
     from lakewright.operators.concurrent import run_all
 
     published = run_all({name: (lambda n=name: write_layer(final[n], f"{target}/{n}"))

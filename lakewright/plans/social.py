@@ -81,6 +81,10 @@ def social_silver(posts: DataFrame) -> DataFrame:
     return flatten_posts(first_fetch(posts), keep_source_file=True)
 
 
+class NoPostsError(RuntimeError):
+    """Raised when the export holds no post at all."""
+
+
 def rejected_posts(posts: DataFrame) -> DataFrame:
     """Posts with a NULL or blank id, which silver rejects and counts."""
     return posts.where(F.col("id_str").isNull() | (F.trim("id_str") == ""))

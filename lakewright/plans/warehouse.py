@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.operators.concurrent import run_all
-from lakewright.operators.keys import UNKNOWN_KEY, assign_keys
+from lakewright.operators.keys import UNKNOWN_KEY, assign_keys, number_rows
 from lakewright.plans.model import CONTRACT, DIMENSION_ORDER, FACT_ORDER, FOREIGN_KEYS
 from lakewright.sources.tables import read_if_written
 
@@ -231,8 +231,7 @@ def new_fact_rows(fact: DataFrame, stored: DataFrame | None, name: str,
     if stored is not None:
         staged = staged.join(stored.select(*natural), list(natural), "left_anti")
         top = stored.agg(F.coalesce(F.max(pk), F.lit(0)).alias("m")).first()["m"]
-    keyed = assign_keys(staged, list(natural), pk, start=int(top) + 1)
-    return keyed.select(*cols)
+    return number_rows(staged, pk, start=int(top) + 1).select(*cols)
 
 
 def rejected_fact_rows(fact: DataFrame, natural: tuple[str, ...]) -> int:

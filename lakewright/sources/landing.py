@@ -9,21 +9,27 @@ of millions of files is planned in parallel.
 from __future__ import annotations
 
 import datetime as dt
-import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewright.sources.files import open_store, qualified
+
 SNAPSHOT = r"^(.+)_([0-9]{12})\.([^.]+)$"
 SOURCE_TYPES = ("oltp", "social_media", "document")
 
 
 def list_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """List files under ``root`` recursively without reading their bytes."""
+    """List files under ``root`` recursively without reading their bytes.
+
+    A file that Spark wrote as a folder of parts, such as ``t_202401010000.csv``,
+    is one row with the size of all its parts.
+    """
+    whole = F.regexp_replace("path", r"(\.[^/.]+)/part-[^/]*$", "$1")
     return (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
             .option("pathGlobFilter", pattern).load(root)
-            .select(F.col("path"), F.col("length").alias("size_bytes"),
-                    F.col("modificationTime").alias("modified_at")))
+            .groupBy(whole.alias("path")).agg(F.sum("length").alias("size_bytes"),
+                                              F.max("modificationTime").alias("modified_at")))
 
 
 def file_name(path: Column) -> Column:
@@ -147,16 +153,31 @@ def copy_files(plan: DataFrame, source_root: str, target_root: str) -> int:
     """Copy the planned files (``source_path`` -> ``destination_path``,
     relative to the two roots) on the executors; returns the count copied.
 
-    Files are read as ``binaryFile`` rows and each task writes its own files,
-    so the bytes never pass through the driver.
+    Only planned files are opened, and their bytes pass in chunks from store to
+    store. A file written as a folder of parts is copied with its parts.
     """
-    from lakewright.sources.files import write_files
-
     spark = plan.sparkSession
-    todo = plan.select("source_path", "destination_path")
-    src = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-           .load(source_root).select(F.col("path").alias("_abs"), "content"))
-    root = re.escape(source_root.rstrip("/").removeprefix("file:"))
-    src = src.withColumn("source_path", F.regexp_replace("_abs", r"^(file:)?" + root + "/", ""))
-    joined = src.join(todo, "source_path")
-    return write_files(joined, target_root, "destination_path", "content")
+    source, target = (qualified(spark, root.rstrip("/")) for root in (source_root, target_root))
+
+    def copy(batches):
+        import pandas as pd
+        from pyarrow import fs as pafs
+
+        (read, read_root), (write, write_root) = open_store(source), open_store(target)
+        for rows in batches:
+            for source_path, destination in zip(rows["source_path"], rows["destination_path"]):
+                here, there = f"{read_root}/{source_path}", f"{write_root}/{destination}"
+                in_parts = read.get_file_info(here).type == pafs.FileType.Directory
+                write.create_dir(there if in_parts else there.rsplit("/", 1)[0], recursive=True)
+                pafs.copy_files(here, there, source_filesystem=read, destination_filesystem=write)
+            yield pd.DataFrame({"copied": [len(rows)]})
+
+    # Dealt by path, so that a plan of one small task does not copy alone.
+    todo = plan.select("source_path", "destination_path").repartition(F.col("source_path"))
+    return int(todo.mapInPandas(copy, "copied long").agg(F.coalesce(F.sum("copied"), F.lit(0))).first()[0])
+
+
+def write_bronze(routes: DataFrame, pool: str, bronze: str) -> int:
+    """Copy routed pool files to ``<bronze>/<format>/<bronze_name>``; returns their count."""
+    return copy_files(routes.select("source_path", F.concat_ws("/", "format", "bronze_name").alias("destination_path")),
+                      pool, bronze)

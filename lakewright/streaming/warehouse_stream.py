@@ -4,23 +4,25 @@ Order headers, order lines and invoice pages arrive as Parquet files in
 three folders. One stream over the three (as a union of envelopes) drives
 ``foreachBatch``. Each micro-batch:
 
-1. appends its rows to the arrived tables,
+1. appends its rows to the arrived tables, which are partitioned by a hash of the order id,
 2. collects the order ids it touches (a line may arrive before its header,
    a page may repeat an invoice),
-3. rebuilds the sales lines of those orders only, from all rows arrived so
-   far, and
+3. rebuilds the sales lines of those orders only, from the rows that arrived so
+   far in the partitions of these orders, and
 4. loads them as one warehouse batch recording the micro-batch id, so that
    only sales lines whose key is new are inserted.
 
 A replayed micro-batch whose id is already committed is skipped, so the
 at-least-once delivery of ``foreachBatch`` loads every row once. No
-watermark is used: a late row is loaded whenever it arrives.
+watermark is used: a late row is loaded whenever it arrives. Loaded lines never
+change: of an invoice printed twice, the copy that arrived first stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from lakewright.operators.windows import BatchWindow, sales_bounds
 from lakewright.plans import dimensions as D
@@ -30,7 +32,6 @@ from lakewright.plans.invoices import INVOICE_NO, kept_pages, parse_pages
 from lakewright.plans.model import finalize
 from lakewright.plans.sales import offline_sales, online_sales, unified_sales
 from lakewright.plans.warehouse import Warehouse
-from lakewright.sources.tables import read_if_written
 from lakewright.streaming.inbox import NO_AGE_LIMIT
 
 STREAMED = ("order_headers", "order_lines", "invoice_pages")
@@ -42,15 +43,23 @@ class SalesStreamLoader:
     """The per-micro-batch load, usable directly or through ``foreachBatch``."""
 
     def __init__(self, spark: SparkSession, arrived_root: str, warehouse: Warehouse,
-                 read_static, input_schemas: dict):
+                 read_static, input_schemas: dict, buckets: int = 32):
         self.spark = spark
+        self.buckets = buckets
         self.input_schemas = input_schemas
         self.arrived_root = arrived_root.rstrip("/")
         self.warehouse = warehouse
         self.read_static = read_static
 
-    def _arrived(self, table: str) -> DataFrame | None:
-        return read_if_written(self.spark, f"{self.arrived_root}/{table}")
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("_order"), F.lit(self.buckets)).cast("int")
+
+    def _arrived(self, table: str, affected: DataFrame, buckets: list[int]) -> DataFrame:
+        """Arrived rows of the affected orders, read from their buckets only."""
+        schema = self.input_schemas[table]
+        stored = StructType([*schema.fields, StructField("_order", LongType()), StructField("_bucket", IntegerType())])
+        return self.spark.read.schema(stored).parquet(f"{self.arrived_root}/{table}") \
+            .where(F.col("_bucket").isin(buckets)).join(affected, "_order", "left_semi").select(*schema.names)
 
     def committed_stream_batches(self) -> set[int]:
         b = self.warehouse.batches()
@@ -65,38 +74,25 @@ class SalesStreamLoader:
             rows = envelopes.where(F.col("table") == table)
             schema = self.input_schemas[table]
             parsed = rows.select(F.from_json("row", schema).alias("r")).select("r.*")
+            order = F.regexp_extract("text", INVOICE_NO, 1) if table == "invoice_pages" else F.col("salesorderid")
+            parsed = parsed.withColumn("_order", order.try_cast("bigint")).where("_order is not null") \
+                .withColumn("_bucket", self._bucket())
             # Replays rewrite the same batch folder, so arrivals never double.
-            parsed.write.mode("overwrite").parquet(
-                f"{self.arrived_root}/{table}/stream_batch={batch_id}")
-            if table == "invoice_pages":
-                ids = parsed.select(F.regexp_extract("text", INVOICE_NO, 1).try_cast("bigint")
-                                    .alias("salesorderid"))
-            else:
-                ids = parsed.select("salesorderid")
-            touched.append(ids)
-        affected = touched[0].unionByName(touched[1]).unionByName(touched[2]) \
-            .where(F.col("salesorderid").isNotNull()).distinct()
+            folder = f"{self.arrived_root}/{table}/stream_batch={batch_id}"
+            parsed.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(folder)
+            touched.append(self.spark.read.schema("_order bigint").parquet(folder).select("_order"))
+        affected = touched[0].unionByName(touched[1]).unionByName(touched[2]).distinct()
         self.load_orders(affected, batch_id)
 
     def load_orders(self, affected: DataFrame, batch_id: int) -> None:
-        headers = self._arrived("order_headers")
-        lines = self._arrived("order_lines")
-        pages = self._arrived("invoice_pages")
+        buckets = [r[0] for r in affected.select(self._bucket()).distinct().collect()]
+        headers, lines, pages = (self._arrived(t, affected, buckets) for t in STREAMED)
         products = conform_table(self.read_static("products"), TABLE_SPECS["products"])
-        parts = []
-        if headers is not None and lines is not None:
-            h = type_table(headers.join(affected, "salesorderid", "left_semi"),
-                           TABLE_SPECS["order_headers"])
-            ln = type_table(lines.join(affected, "salesorderid", "left_semi"),
-                            TABLE_SPECS["order_lines"])
-            parts.append(online_sales(h, ln, products))
-        if pages is not None:
-            p = pages.withColumn("_no", F.regexp_extract("text", INVOICE_NO, 1).try_cast("bigint")) \
-                .join(affected.withColumnRenamed("salesorderid", "_no"), "_no", "left_semi") \
-                .drop("_no")
-            parts.append(offline_sales(parse_pages(kept_pages(p)), products))
-        sales = parts[0] if len(parts) == 1 else unified_sales(parts[0], parts[1]) if parts else None
-        first, last = sales_bounds(sales) if parts else (None, None)
+        sales = unified_sales(
+            online_sales(type_table(headers, TABLE_SPECS["order_headers"]),
+                         type_table(lines, TABLE_SPECS["order_lines"]), products),
+            offline_sales(parse_pages(kept_pages(pages)), products))
+        _, last = sales_bounds(sales)
         if last is None:
             # Nothing to load, but the micro-batch is recorded as done.
             self.warehouse.load({}, None, "no dated sales", stream_batch_id=batch_id)

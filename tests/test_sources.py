@@ -1,8 +1,13 @@
 """Readers, sinks and landing decisions on small files the tests write."""
 
 import datetime as dt
+import json
 import os
 
+import pytest
+
+from pyspark.sql import functions as F
+
 from lakewright.sources import files as FS
 from lakewright.sources import landing as L
 from lakewright.sources.tables import read_layer, write_layer
@@ -81,6 +86,24 @@ def test_copy_files(spark, scratch):
     assert os.path.exists(f"{scratch}/inbox/s/oltp/a_202401010000.csv")
 
 
+def test_snapshots_written_by_spark_are_landed_and_routed(spark, scratch):
+    df = spark.range(20).repartition(3)
+    for stamp in ("202301010000", "202407010600"):
+        FS.csv_snapshot_sink(df, f"{scratch}/in/s/oltp", "t", stamp)
+    listing = L.list_files(spark, f"{scratch}/in")
+    latest = L.latest_snapshot(listing).collect()
+    assert [(r["table_name"], r["file_name"]) for r in latest] == [("t", "t_202407010600.csv")]
+
+    relative = listing.withColumn("path", F.regexp_replace("path", f"^file:(//)?{scratch}/in/", ""))
+    manifest = L.landing_manifest(relative, "r1", dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc))
+    assert L.copy_files(manifest.where("status = 'copied'"), f"{scratch}/in", scratch) == 1
+    pool = L.list_files(spark, f"{scratch}/pool").withColumn(
+        "path", F.regexp_replace("path", f"^file:(//)?{scratch}/pool/", ""))
+    assert L.write_bronze(L.bronze_route(pool), f"{scratch}/pool", f"{scratch}/bronze") == 1
+    back = FS.csv_scan(spark, f"{scratch}/bronze/csv/t.csv")
+    assert sorted(int(r["id"]) for r in back.collect()) == list(range(20))
+
+
 def test_csv_snapshot_round_trip_keeps_older(spark, scratch):
     df = spark.createDataFrame([(1, "a,b", None), (2, 'say "hi"', "")], "id bigint, t string, u string")
     FS.csv_snapshot_sink(df, scratch, "t", "202301010000")
@@ -99,12 +122,17 @@ def test_json_daily_sink(spark, scratch):
                                "id_str string, created_at string, text string, source_file string")
     out = {r["file_name"]: r["rows"] for r in FS.json_daily_sink(df, f"{scratch}/out").collect()}
     assert out == {"tweets_2024-01-01.json": 3, "tweets_2024-01-02.json": 1}
-    part = [f for f in os.listdir(f"{scratch}/out/file_name=tweets_2024-01-01.json")
-            if f.endswith(".json")]
-    assert len(part) == 1
-    with open(f"{scratch}/out/file_name=tweets_2024-01-01.json/{part[0]}") as fh:
-        ids = [__import__("json").loads(x).get("id_str") for x in fh.read().splitlines()]
+    assert sorted(f for f in os.listdir(f"{scratch}/out") if not f.startswith(".")) == sorted(out)
+    with open(f"{scratch}/out/tweets_2024-01-01.json") as fh:
+        ids = [json.loads(x).get("id_str") for x in fh.read().splitlines()]
     assert ids == ["1", "2", None]
+    back = FS.json_scan(spark, f"{scratch}/out/tweets_*.json", lines=True)
+    assert sorted((r["text"], r["source_file"]) for r in back.collect()) == [
+        ("a", "tweets_2024-01-01.json"), ("b", "tweets_2024-01-01.json"),
+        ("c", "tweets_2024-01-01.json"), ("d", "tweets_2024-01-02.json")]
+    with pytest.raises(FileExistsError):
+        FS.json_daily_sink(df, f"{scratch}/out")
+    assert FS.json_daily_sink(df.where("id_str = '4'"), f"{scratch}/none").count() == 0
 
 
 def test_document_page_scan(spark, scratch):
@@ -124,7 +152,6 @@ def test_document_page_scan_with_extractor(spark, scratch):
 
 
 def test_layer_round_trip_and_missing_layer(spark, scratch):
-    import pytest
     df = spark.createDataFrame([(1, "a"), (1, "a")], "k bigint, v string")
     back = write_layer(df, f"{scratch}/bronze/t")
     assert back.count() == 2 and back.schema == df.schema
