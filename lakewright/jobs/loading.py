@@ -205,11 +205,9 @@ SELECT sales_line_id, CASE WHEN date_key <= 20221231 THEN 1 ELSE 2 END AS batch_
 FROM f
 """)
 
+# All columns but sales_key, which is any number above those of the first batch.
 UPSERT_FACT_SQL = _over(_FS, r"""
-SELECT sales_line_id,
-       (SELECT count(*) FROM f WHERE date_key <= 20221231)
-         + row_number() OVER (ORDER BY sales_line_id) AS sales_key,
-       2 AS batch_id, date_key, line_total
+SELECT sales_line_id, 2 AS batch_id, date_key, line_total
 FROM f WHERE date_key > 20221231
 """)
 

@@ -112,7 +112,9 @@ def _gold_sql(select: str) -> str:
   SELECT DISTINCT ON (id_str) *
   FROM social_posts
   WHERE id_str IS NOT NULL AND trim(id_str) <> ''
-  ORDER BY id_str, source_file
+  ORDER BY id_str, source_file NULLS FIRST, created_at NULLS FIRST, text NULLS FIRST, lang NULLS FIRST,
+           source NULLS FIRST, retweet_count NULLS FIRST, favorite_count NULLS FIRST, "user" NULLS FIRST,
+           _meta NULLS FIRST
 ), posts AS (
   SELECT id_str, source_file, lang, source, "user".screen_name AS screen_name,
          coalesce("user".verified, false) AS verified,

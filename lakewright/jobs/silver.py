@@ -155,7 +155,9 @@ WITH first_fetch AS (
   SELECT DISTINCT ON (id_str) id_str, _meta
   FROM social_posts
   WHERE id_str IS NOT NULL AND trim(id_str) <> ''
-  ORDER BY id_str, source_file
+  ORDER BY id_str, source_file NULLS FIRST, created_at NULLS FIRST, text NULLS FIRST, lang NULLS FIRST,
+           source NULLS FIRST, retweet_count NULLS FIRST, favorite_count NULLS FIRST, "user" NULLS FIRST,
+           _meta NULLS FIRST
 )
 SELECT coalesce(lower(trim(_meta.sentiment)), '') AS sentiment, count(*) AS tweets
 FROM first_fetch
@@ -439,8 +441,15 @@ FROM cleaned
 
 FLATTEN_POSTS_SQL = "WITH src AS (SELECT * FROM social_posts),\n" + _FLAT_POSTS_SQL
 
-SOCIAL_SILVER_SQL = ("WITH src AS (SELECT DISTINCT ON (id_str) * FROM social_posts "
-                     "WHERE id_str IS NOT NULL AND trim(id_str) <> '' ORDER BY id_str, source_file),\n"
+SOCIAL_SILVER_SQL = (r"""
+WITH src AS (
+  SELECT DISTINCT ON (id_str) * FROM social_posts
+  WHERE id_str IS NOT NULL AND trim(id_str) <> ''
+  ORDER BY id_str, source_file NULLS FIRST, created_at NULLS FIRST, text NULLS FIRST, lang NULLS FIRST,
+           source NULLS FIRST, retweet_count NULLS FIRST, favorite_count NULLS FIRST, "user" NULLS FIRST,
+           _meta NULLS FIRST
+),
+"""
                      + _FLAT_POSTS_SQL)
 
 RESOLVE_WINDOW_SQL = SALES_LINES_SQL + r"""

@@ -5,8 +5,10 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from lakewright.jobs import silver
 from lakewright.plans import invoices as I
 from lakewright.plans.documents import invoice_assemble, invoice_text
+from lakewright.plans.lakehouse import Lakehouse
 
 # Made-up invoice pages for the test.
 PAGE = """Acme INVOICE
@@ -107,3 +109,16 @@ def test_render_then_parse_round_trip(spark):
         assert g["unit_price"] == (w["unit_price"] or Decimal(0)).quantize(Decimal("0.01"))
         assert g["disc_pct"] == (w["discount"] * 100).quantize(Decimal("1")) / 100
         assert g["line_total"] == (w["line_total"] or Decimal(0)).quantize(Decimal("0.01"))
+
+
+def test_unchanged_invoices_are_not_parsed_again(spark, scratch):
+    pages = spark.createDataFrame([("a.pdf", 1, PAGE)], "path string, source_page bigint, text string")
+    pages.write.parquet(f"{scratch}/in/invoice_pages.parquet")
+
+    def refreshed():
+        return Lakehouse(spark, f"{scratch}/in", f"{scratch}/lake").refresh_invoices()
+    assert refreshed() and not refreshed()
+    assert silver.invoice_silver(spark, f"{scratch}/in", f"{scratch}/lake").count() == 1
+    pages.withColumn("text", F.lit(STORE_PAGE)).write.mode("append").parquet(f"{scratch}/in/invoice_pages.parquet")
+    assert refreshed()
+    assert silver.invoice_silver(spark, f"{scratch}/in", f"{scratch}/lake").count() == 2

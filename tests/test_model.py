@@ -1,6 +1,7 @@
 """Dimensions, facts, lookups and model validation on hand-written rows."""
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
@@ -10,6 +11,7 @@ from lakewright.operators.windows import resolve_window
 from lakewright.plans import dimensions as D
 from lakewright.plans import facts as FX
 from lakewright.plans import model as M
+from lakewright.plans.conform import oversized_numbers
 from lakewright.plans import reports as R
 
 
@@ -149,6 +151,14 @@ def test_audits_and_validation(spark, scratch):
     bad["fact_sales"] = d["fact_sales"].withColumn("product_key", F.lit(77).cast("bigint"))
     with pytest.raises(M.ContractError):
         M.publish(bad, f"{scratch}/bad")
+    # A price that had too many digits for its type counts although its column is NULL.
+    prices = spark.createDataFrame([("1" + "0" * 14, "1"), ("5", "2"), (None, "x")], "listprice string, standardcost string")
+    lost = prices.agg(oversized_numbers({"listprice": 14, "standardcost": 14}).alias("violations")) \
+        .withColumn("table_name", F.lit("dim_product"))
+    assert lost.first()["violations"] == 1
+    with pytest.raises(M.ContractError, match="dim_product.out_of_precision=1"):
+        M.publish(d, f"{scratch}/large", oversized=lost)
+    assert not os.path.exists(f"{scratch}/large")
     long_name = dict(d)
     long_name["dim_source"] = d["dim_source"].withColumn(
         "source_type", F.when(F.col("source_key") == 1, F.lit("x" * 30)).otherwise(F.col("source_type")))

@@ -1,4 +1,6 @@
-"""Jobs compared with their reference SQL over the sf0.01 tables."""
+"""Jobs compared with their reference SQL, over the sf0.01 tables and over odd rows."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -68,7 +70,6 @@ CASES = [
     (silver.product_lookup, silver.PRODUCT_LOOKUP_SQL),
     (silver.window_filter, silver.WINDOW_FILTER_SQL),
     (loading.two_window_load, loading.TWO_WINDOW_LOAD_SQL),
-    (loading.upsert_fact, loading.UPSERT_FACT_SQL),
     (loading.load_retry, loading.LOAD_RETRY_SQL),
     (loading.batch_over_batch, loading.BATCH_OVER_BATCH_SQL),
     (gold.gold_build, loading.GOLD_BUILD_SQL),
@@ -94,15 +95,32 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_sql(spark, sf001, job, sql):
-    assert_same(job(spark, sf001), duck(sf001), sql)
+@pytest.fixture(scope="module")
+def comparisons_run(request, spark, sf001, odd):
+    """The selected comparisons, four at a time, since most of a small job's time is waiting."""
+    folders = {"sf0.01": sf001, "odd": odd}
+
+    def compare(job, sql, tables):
+        assert_same(job(spark, folders[tables]), duck(folders[tables]), sql)
 
+    with ThreadPoolExecutor(4) as pool:
+        selected = [item.callspec.params for item in request.session.items
+                    if item.path == request.path and hasattr(item, "callspec")]
+        yield {(p["job"], p["tables"]): pool.submit(compare, p["job"], p["sql"], p["tables"]) for p in selected}
+        pool.shutdown(cancel_futures=True)
 
-ODD_CASES = CASES[:11] + [c for c in CASES if c[0].__name__ in (
-    "invoice_headers", "invoice_lines", "online_sales", "offline_sales", "sales_profile")]
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_sql(comparisons_run, job, sql, tables):
+    comparisons_run[job, tables].result()
 
 
-@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
-def test_job_matches_sql_on_odd_rows(spark, odd, job, sql):
-    assert_same(job(spark, odd), duck(odd), sql)
+def test_upserted_facts_are_numbered_above_the_first_batch(spark, sf001):
+    added = loading.upsert_fact(spark, sf001)
+    tables = duck(sf001)
+    assert_same(added.drop("sales_key"), tables, loading.UPSERT_FACT_SQL)
+    stored = loading.UPSERT_FACT_SQL.replace("date_key > 20221231", "date_key <= 20221231")
+    before = tables.sql(f"SELECT count(*) FROM ({stored})").fetchall()[0][0]
+    keys = [r.sales_key for r in added.select("sales_key").collect()]
+    assert len(set(keys)) == len(keys) and min(keys) > before
