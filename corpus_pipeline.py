@@ -59,7 +59,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a training sequence."""
+    """Cut the documents into token ids and place every piece in a training sequence."""
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
@@ -73,7 +73,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table and return the packed pieces."""
+    """Apply all stages to the documents table and return the packed pieces with their ids."""
     folder = new_workspace(spark, "corpus")
     docs = read_source(spark, sf_dir, "documents")
     for at, (_, stage) in enumerate(STAGES):

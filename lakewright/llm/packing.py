@@ -12,7 +12,6 @@ import functools
 import itertools
 import os
 import re
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,7 +33,7 @@ CACHE_WORDS = 400_000
 #: A stop after a letter or digit, where a token ends in any case.
 _STOP = re.compile(r"[.,](?<=[^\W_].)")
 
-_SCHEMA = """doc_id long, start long, length long, ids_crc32 long, doc_tokens long,
+_SCHEMA = """doc_id long, start long, length long, ids binary, doc_tokens long,
              task int, pieces int, bin long, rank int, offset long, full boolean"""
 
 
@@ -107,28 +106,28 @@ def _pack(path: str, end_id: int):
 
         def table(rows: list[tuple], full: bool) -> pa.RecordBatch:
             columns = list(zip(*rows)) or [()] * 9
-            kinds = [pa.int64()] * 5 + [pa.int32(), pa.int64(), pa.int32(), pa.int64()]
+            kinds = [pa.int64()] * 3 + [pa.binary(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64()]
             arrays = [pa.array(c, k) for c, k in zip(columns, kinds)]
             arrays.insert(5, pa.array([task] * len(rows), pa.int32()))
             return pa.record_batch([*arrays, pa.array([full] * len(rows), pa.bool_())], names)
 
         for batch in batches:
             ids = iter(batch.column("doc_id").to_pylist())
-            rows: list[tuple] = []
             for texts in batched([t or "" for t in batch.column("text").to_pylist()]):
+                rows: list[tuple] = []
                 for data in _tokenizer(path).encode(texts):
                     data, doc_id, start = data + end, next(ids), 0
                     total = len(data) // 4
                     for length, pieces in cut(total):
-                        crc = zlib.crc32(data[4 * start:4 * (start + length)])
+                        piece = data[4 * start:4 * (start + length)]
                         filled = open_bins.setdefault(pieces, [])
                         offset = filled[-1][2] + filled[-1][8] if filled else 0
                         number = filled[0][6] if filled else next(bins)
-                        filled.append((doc_id, start, length, crc, total, pieces, number, len(filled), offset))
+                        filled.append((doc_id, start, length, piece, total, pieces, number, len(filled), offset))
                         start += length
                         if len(filled) == pieces:
                             rows += open_bins.pop(pieces)
-            yield table(rows, True)
+                yield table(rows, True)
         yield table([row for filled in open_bins.values() for row in filled], False)
     return pack
 
@@ -139,8 +138,9 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int = 1) -
     ``tokenizer_path`` names a tokenizers ``.json`` file, that every executor can open,
     of a word-based vocabulary with ``</w>`` at word ends. ``end_id`` closes each
     document; a null text counts as empty and has that id alone. Returns one row per
-    piece: doc_id, start (ids of the document before it), length, ids_crc32 (of the ids
-    as little-endian unsigned 32-bit integers), doc_tokens, sequence_id and offset.
+    piece: doc_id, start (ids of the document before it), length, ids (as little-endian
+    unsigned 32-bit integers), doc_tokens, sequence_id and offset. The ids of a sequence's
+    pieces, joined by offset, are the training sequence.
 
     Each task fills its own sequences. What it has left over, fewer than k pieces of
     class k, is numbered across tasks and fills common ones. The last pieces of a class
@@ -148,7 +148,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int = 1) -
     """
     pieces = write_layer(documents.select("doc_id", "text").mapInArrow(_pack(tokenizer_path, end_id), _SCHEMA),
                          f"{new_workspace(documents.sparkSession, 'packing')}/pieces")
-    result = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    result = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
     own = pieces.where("full").withColumn("sequence_id", F.expr("(task + 1L) * (1L << 32) + bin"))
 
     left = pieces.where("not full")

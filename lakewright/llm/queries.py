@@ -84,8 +84,9 @@ def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Place of every piece of every tokenised document in the training sequences."""
-    return pack_documents(read_source(spark, source_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+    """Place of every piece of every tokenised document in the training sequences, and a digest of its ids."""
+    return (pack_documents(read_source(spark, source_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+            .select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"))
 
 
 def similar_vectors(spark: SparkSession, source_dir: str) -> DataFrame:

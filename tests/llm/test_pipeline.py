@@ -40,5 +40,7 @@ def test_decisions_of_every_stage_take_effect(spark, source):
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
 def test_whole_run(spark, source):
-    packed = {r.doc_id for r in corpus_pipeline.run(spark, source).select("doc_id").distinct().collect()}
+    pieces = corpus_pipeline.run(spark, source).collect()
+    packed = {r.doc_id for r in pieces}
     assert 302 in packed and not packed & {300, 301}
+    assert all(len(r.ids) == 4 * r.length for r in pieces)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lakewright.llm import packing, token_counts
+from lakewright.llm import packing, queries, token_counts
 
 FOLDER = os.environ.get("TOKENIZER_DIR")
 pytestmark = pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR names no folder of tokenizer files")
@@ -45,7 +45,7 @@ def test_pieces_give_back_every_token(documents, words):
         ids, at = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4"), 0
         for piece in sorted(by_document[i], key=lambda p: p.start):
             assert (piece.start, piece.doc_tokens) == (at, len(ids))
-            assert piece.ids_crc32 == zlib.crc32(ids[at:at + piece.length].tobytes())
+            assert piece.ids == ids[at:at + piece.length].tobytes()
             at += piece.length
         assert at == len(ids)
     for pieces in by_sequence.values():
@@ -56,5 +56,12 @@ def test_pieces_give_back_every_token(documents, words):
         assert at <= packing.CAPACITY
 
 
+def test_digests_are_those_of_the_ids(spark, documents, words, scratch):
+    documents(list(enumerate(texts(words)))).write.parquet(f"{scratch}/documents.parquet")
+    ids = packing.pack_documents(spark.read.parquet(f"{scratch}/documents.parquet"), os.path.join(FOLDER, "word_bpe_49k.json"))
+    digests = {(r.doc_id, r.start): r.ids_crc32 for r in queries.packed_documents(spark, scratch).collect()}
+    assert digests == {(r.doc_id, r.start): zlib.crc32(r.ids) for r in ids.collect()}
+
+
 def test_no_documents(documents):
     assert packing.pack_documents(documents([]), os.path.join(FOLDER, "word_bpe_49k.json")).count() == 0
