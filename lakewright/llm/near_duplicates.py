@@ -26,11 +26,11 @@ from lakewright.session import new_workspace
 from lakewright.sources.tables import write_layer
 
 SHINGLE = 5
-#: Least similarity of a link, in hundredths of the union.
-SIMILARITY = 85
+#: Least similarity of a link, as a share of the union.
+SIMILARITY = 0.8
 BINS = 128
-#: Bins in a band; a pair at 0.85 misses all 25 bands once in two million times.
-BAND = 5
+#: Most pairs at the least similarity that may miss all bands, as a share.
+MISSED = 1e-6
 #: Members of a bucket that are compared at once.
 BLOCK = 256
 
@@ -72,28 +72,35 @@ def _signatures(sets: list[np.ndarray]) -> np.ndarray:
     return result
 
 
-def _bands(sets: list[np.ndarray]) -> np.ndarray:
+def band_length(similarity: float) -> int:
+    """The most bins in a band with which pairs of this similarity rarely miss all bands."""
+    return next((size for size in range(8, 1, -1) if (1 - similarity ** size) ** (BINS // size) <= MISSED), 1)
+
+
+def _bands(sets: list[np.ndarray], size: int) -> np.ndarray:
     signatures = _signatures(sets)
     keys = []
-    for band, at in enumerate(range(0, BINS - BAND + 1, BAND)):
-        keys.append(mix((signatures[:, at:at + BAND] * POSITIONS[:BAND]).sum(1, dtype=np.uint64)
-                        + POSITIONS[band + BAND]))
+    for band, at in enumerate(range(0, BINS - size + 1, size)):
+        keys.append(mix((signatures[:, at:at + size] * POSITIONS[:size]).sum(1, dtype=np.uint64)
+                        + np.uint64(band + 1) * POSITIONS[size]))
     return np.stack(keys, 1).view(np.int64)
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = shingle_sets(batch.column("text"))
-        full = [i for i, s in enumerate(sets) if len(s)]
-        bands: list = [None] * len(sets)
-        if full:
-            for i, keys in zip(full, _bands([sets[i] for i in full])):
-                bands[i] = keys
-        yield pa.record_batch({
-            "doc_id": batch.column("doc_id"),
-            "n": pa.array([len(s) for s in sets], pa.int64()),
-            "digest": pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-            "bands": pa.array(bands, pa.list_(pa.int64()))})
+def _sign(size: int):
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = shingle_sets(batch.column("text"))
+            full = [i for i, s in enumerate(sets) if len(s)]
+            bands: list = [None] * len(sets)
+            if full:
+                for i, keys in zip(full, _bands([sets[i] for i in full], size)):
+                    bands[i] = keys
+            yield pa.record_batch({
+                "doc_id": batch.column("doc_id"),
+                "n": pa.array([len(s) for s in sets], pa.int64()),
+                "digest": pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
+                "bands": pa.array(bands, pa.list_(pa.int64()))})
+    return sign
 
 
 def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,12 +110,12 @@ def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "grams": pa.array([s.view(np.int64) for s in shingle_sets(batch.column("text"))], pa.list_(pa.int64()))})
 
 
-def _linked(shared, one, other):
-    """Whether sets of these sizes that share so many elements are linked."""
-    return 100 * shared >= SIMILARITY * (one + other - shared)
+def _linked(shared, one, other, least: int):
+    """Whether sets of these sizes share enough elements; ``least`` is in millionths of the union."""
+    return 1_000_000 * shared >= least * (one + other - shared)
 
 
-def _compare(rows: pd.DataFrame) -> pd.DataFrame:
+def _compare(rows: pd.DataFrame, least: int) -> pd.DataFrame:
     """Links between the outsiders of a block and members of other components."""
     outsiders = rows[rows["outsider"]]
     sizes = outsiders["grams"].map(len).to_numpy()
@@ -122,12 +129,12 @@ def _compare(rows: pd.DataFrame) -> pd.DataFrame:
         count = last - first
         at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
         shared = np.bincount(owners[at], minlength=len(ids))
-        for i in np.flatnonzero(_linked(shared, sizes, len(row.grams)) & (groups != row.component)):
+        for i in np.flatnonzero(_linked(shared, sizes, len(row.grams), least) & (groups != row.component)):
             links.append((int(ids[i]), row.id))
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
-def _settle(members: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
+def _settle(members: DataFrame, components: DataFrame, sets: DataFrame, least: int) -> DataFrame:
     """Links that the stars missed: between members of a bucket in different components.
 
     Only buckets count in which members other than the centre are still apart. There,
@@ -157,21 +164,23 @@ def _settle(members: DataFrame, components: DataFrame, sets: DataFrame) -> DataF
     others = open_rows.select("key", "id", "component", F.lit(False).alias("outsider"),
                               every.alias("row"), own.alias("col"))
     return (seekers.unionByName(others).join(sets, "id").groupBy("key", "row", "col")
-            .applyInPandas(lambda rows: _compare(rows) if rows["outsider"].any() else
+            .applyInPandas(lambda rows: _compare(rows, least) if rows["outsider"].any() else
                            pd.DataFrame({"a": [], "b": []}, dtype="int64"), "a long, b long").distinct())
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
+def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Group documents whose shingle sets are linked, directly or through others.
 
+    Two sets are linked if they share at least ``similarity`` of their union.
     Needs doc_id and text; other columns are ignored. Returns for each document doc_id,
     n_shingles and component_id, the smallest doc_id of its group. A text that is null
     or has no words has no shingles and is a group of its own.
     """
     spark = documents.sparkSession
     folder = new_workspace(spark, "near-duplicates")
+    least = round(similarity * 1_000_000)
     signed = write_layer(documents.select("doc_id", "text").mapInArrow(
-        _sign, "doc_id long, n long, digest binary, bands array<long>"), f"{folder}/signed")
+        _sign(band_length(similarity)), "doc_id long, n long, digest binary, bands array<long>"), f"{folder}/signed")
 
     # Equal sets are one node: the copy with the smallest id stands for all.
     equal = write_layer(signed.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("id")), f"{folder}/equal")
@@ -184,14 +193,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     sets = write_layer(documents.select("doc_id", "text")
                        .join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
                        .mapInArrow(_grams, "id long, grams array<long>"), f"{folder}/sets")
-    shared = F.size(F.array_intersect("grams", "centre_grams"))
+    shared = F.size(F.array_intersect("grams", "centre_grams")).cast("long")
     links = write_layer(
         members.where("id <> centre").select("id", "centre").distinct().join(sets, "id")
         .join(sets.select(F.col("id").alias("centre"), F.col("grams").alias("centre_grams")), "centre")
-        .where(_linked(shared, F.size("grams"), F.size("centre_grams")))
+        .where(_linked(shared, F.size("grams"), F.size("centre_grams"), least))
         .select(F.col("centre").alias("a"), F.col("id").alias("b")), f"{folder}/links")
     components = connected_components(links)
-    more = write_layer(_settle(members, components, sets), f"{folder}/more")
+    more = write_layer(_settle(members, components, sets, least), f"{folder}/more")
     if not more.isEmpty():
         components = connected_components(links.union(more))
 

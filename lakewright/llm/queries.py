@@ -22,6 +22,8 @@ from lakewright.sources.tables import read_source, write_layer
 
 #: Score from which a document counts as good.
 GOOD = 0.3
+#: Least similarity of the documents in a group.
+ALIKE = 0.85
 #: Tokens that fit in a model's context.
 CONTEXT_TOKENS = 4096
 
@@ -53,7 +55,7 @@ def page_articles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group of near-duplicates of every document; the one with the smallest id is kept."""
-    return (near_duplicates(read_source(spark, source_dir, "documents"))
+    return (near_duplicates(read_source(spark, source_dir, "documents"), ALIKE)
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
