@@ -1,11 +1,11 @@
 """Main text of web pages by template deduction.
 
-Pages of one host are made from a template. Its tokens (elements by their path, and
-texts at a path) occur equally often on every page, so tokens are grouped by their
-occurrence vectors. Classes of tokens that occur once on most pages are the template;
-by their paths they nest. What lies between them are the slots that differ by page. The
-innermost element of the template that holds nearly all running text is the article, and
-its slots are extracted.
+Pages of one host are made from a few templates. Elements, named by their path, are
+grouped by the pages on which they occur. A class of several elements that always occur
+together is the frame of one layout; elements on nearly all pages are common to all. The
+innermost element of a page's own frame that holds nearly all running text is the article.
+Elements inside it whose texts never change from article to article belong to the
+template too, and what is left is extracted.
 """
 
 from __future__ import annotations
@@ -23,11 +23,13 @@ from pyspark.sql import functions as F
 from lakewright.session import new_workspace
 from lakewright.sources.tables import write_layer
 
-#: Least share of a host's pages on which a token of the template occurs.
+#: Least share of a host's pages on which an element common to all layouts occurs.
 SUPPORT = 0.9
-#: Distinct pages of a host from which on a text they share is taken for a part of the template.
+#: Least share of a host's pages that have a layout of their own, and least elements that only they have.
+LAYOUT_SUPPORT, LAYOUT_ELEMENTS = 0.05, 3
+#: Different articles beside which an element's texts stay the same if they are part of the template.
 TEXT_PAGES = 8
-#: Least share of the host's text inside the article's element.
+#: Least share of the text inside the article's element.
 ARTICLE_SHARE = 0.8
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.DOTALL)
@@ -111,69 +113,78 @@ def _element_keys(path: tuple[str, ...]) -> tuple[int, ...]:
     return tuple(_key(*path[:depth]) for depth in range(len(path) + 1))
 
 
-def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's tokens: elements (with the text inside them) and texts, with their counts."""
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's elements: how often they occur, the length of the text inside and the key of their own texts."""
     for batch in batches:
         rows: list[tuple] = []
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
             found: dict[int, list[int]] = {_key(): [0, 1, 0]}
+            own: dict[int, list[str]] = {}
             for path, aside, text in _blocks(page or ""):
+                keys = _element_keys(path)
                 if text is None:
-                    found.setdefault(_element_keys(path)[-1], [len(path), 0, 0])[1] += 1
+                    found.setdefault(keys[-1], [len(path), 0, 0])[1] += 1
                 elif not aside:
-                    found.setdefault(_key(*path, f"={text}"), [-1, 0, 0])[1] += 1
-                    for element in set(_element_keys(path)):
+                    own.setdefault(keys[-1], []).append(text)
+                    for element in set(keys):
                         found[element][2] += len(text)
-            page_key = _key(page or "")
-            rows += [(host, page_key, key, *counts) for key, counts in found.items()]
-        names = ["host", "page", "token", "depth", "n", "chars"]
-        kinds = [pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64()]
-        columns = zip(*rows) if rows else [()] * 6
+            article = _key(page or "")
+            whole = found[_key()][2]
+            rows += [(host, article, key, *counts, whole, _key(*own[key]) if key in own else None)
+                     for key, counts in found.items()]
+        names = ["host", "page", "element", "depth", "n", "chars", "whole", "texts"]
+        kinds = [pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
+        columns = zip(*rows) if rows else [()] * 8
         yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """The template of each host: its article's element and the texts that all pages share.
+    """The templates of each host: elements that hold an article, and elements whose texts never change.
 
-    ``pages`` has host and html. Copies of a page count once. Returns host, article and
-    texts (token keys).
+    ``pages`` has host and html. Copies of a page count once. Returns host, articles and fixed (element keys).
     """
-    tokens = write_layer(
+    elements = write_layer(
         pages.select("host", "html")
-        .mapInArrow(_tokens, "host string, page long, token long, depth int, n long, chars long")
-        .groupBy("host", "page", "token").agg(F.max("depth").alias("depth"), F.max("n").alias("n"),
-                                              F.max("chars").alias("chars"))
-        .groupBy("host", "token")
+        .mapInArrow(_elements, "host string, page long, element long, depth int, n long, chars long, whole long, texts long")
+        .groupBy("host", "page", "element")
+        .agg(*[F.max(c).alias(c) for c in ("depth", "n", "chars", "whole")],
+             F.min("texts").alias("low"), F.max("texts").alias("high"))
+        .groupBy("host", "element")
         .agg(F.max("depth").alias("depth"), F.max("n").alias("most"), F.count("*").alias("pages"),
-             F.sum("chars").alias("chars"), F.bit_xor(F.xxhash64("page", "n")).alias("vector")),
-        f"{new_workspace(pages.sparkSession, 'templates')}/tokens")
-    whole = tokens.where("depth = 0").select("host", F.col("pages").alias("all_pages"), F.col("chars").alias("all_chars"))
-    element = F.struct("depth", "chars", "token")
-    holds = (F.col("depth") >= 0) & (F.col("chars") >= ARTICLE_SHARE * F.col("all_chars"))
-    shared = (F.col("depth") < 0) & (F.col("all_pages") >= TEXT_PAGES)
-    classes = (tokens.join(whole, "host")
-               .where((F.col("most") == 1) & (F.col("pages") >= SUPPORT * F.col("all_pages")))
-               .groupBy("host", "vector")
-               .agg(F.max(F.when(holds, element)).alias("inner"), F.collect_list(F.when(shared, F.col("token"))).alias("texts")))
-    return classes.groupBy("host").agg(F.max("inner").getField("token").alias("article"),
-                                       F.flatten(F.collect_list("texts")).alias("texts"))
-
-
-def _article(page: str, article: int | None, shared: set[int]) -> str:
-    inside, outside = [], []
-    for path, aside, text in _blocks(page):
-        if text is None or aside or shared and _key(*path, f"={text}") in shared:
-            continue
-        (inside if article in _element_keys(path) else outside).append(text)
-    return "\n\n".join(inside or outside)
-
-
-def _text(page: Column, article: Column, texts: Column) -> Column:
+             F.sum("chars").alias("chars"), F.sum("whole").alias("whole"), F.min("low").alias("low"),
+             F.max("high").alias("high"), F.bit_xor(F.xxhash64("page", "n")).alias("vector")),
+        f"{new_workspace(pages.sparkSession, 'templates')}/elements")
+    hosts = elements.where("depth = 0").select("host", F.col("pages").alias("all_pages"))
+    single = F.col("most") == 1
+    holds = single & (F.col("chars") >= ARTICLE_SHARE * F.col("whole"))
+    fixed = (F.col("low") == F.col("high")) & (F.col("pages") >= TEXT_PAGES)
+    classes = (elements.groupBy("host", "vector")
+               .agg(F.max("pages").alias("pages"), F.count_if(single).alias("size"),
+                    F.collect_list(F.when(holds, F.col("element"))).alias("articles"),
+                    F.collect_list(F.when(fixed, F.col("element"))).alias("fixed"))
+               .join(hosts, "host"))
+    frame = ((F.col("pages") >= SUPPORT * F.col("all_pages"))
+             | (F.col("pages") >= LAYOUT_SUPPORT * F.col("all_pages")) & (F.col("size") >= LAYOUT_ELEMENTS))
+    return classes.groupBy("host").agg(F.flatten(F.collect_list(F.when(frame, F.col("articles")))).alias("articles"),
+                                       F.flatten(F.collect_list("fixed")).alias("fixed"))
+
+
+def _article(page: str, articles: set[int], fixed: set[int]) -> str:
+    blocks = [(_element_keys(path), text) for path, aside, text in _blocks(page) if text is None or not aside]
+    # The innermost element of the page's own template.
+    depth, article = max(((len(keys), keys[-1]) for keys, text in blocks if text is None and keys[-1] in articles),
+                         default=(0, None))
+    inside = [(keys, text) for keys, text in blocks if text is not None and article in keys]
+    inside = inside or [(keys, text) for keys, text in blocks if text is not None]
+    return "\n\n".join(text for keys, text in inside if keys[-1] not in fixed)
+
+
+def _text(page: Column, articles: Column, fixed: Column) -> Column:
     @F.arrow_udf("string")
-    def extract(pages: pa.Array, articles: pa.Array, texts: pa.Array) -> pa.Array:
-        return pa.array([_article(p, a, set(t or ())) if p else ""
-                         for p, a, t in zip(pages.to_pylist(), articles.to_pylist(), texts.to_pylist())], pa.string())
-    return extract(page, article, texts)
+    def extract(pages: pa.Array, articles: pa.Array, fixed: pa.Array) -> pa.Array:
+        return pa.array([_article(p, set(a or ()), set(f or ())) if p else ""
+                         for p, a, f in zip(pages.to_pylist(), articles.to_pylist(), fixed.to_pylist())], pa.string())
+    return extract(page, articles, fixed)
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
@@ -181,10 +192,10 @@ def extract_articles(pages: DataFrame) -> DataFrame:
 
     Blocks are joined by an empty line; white space inside a block becomes one space. A
     null or empty page has an empty text. Pages without a url share one template. A page
-    that lacks its host's article element gives all its text that is not set aside.
+    without an article element of its host gives all its text that is not set aside.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]+)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
     templates = write_layer(deduce_templates(pages), f"{new_workspace(pages.sparkSession, 'templates')}/hosts")
     return (pages.join(templates, "host", "left")
-            .select("page_id", "url", "html", _text(F.col("html"), F.col("article"), F.col("texts")).alias("article_text")))
+            .select("page_id", "url", "html", _text(F.col("html"), F.col("articles"), F.col("fixed")).alias("article_text")))

@@ -28,6 +28,20 @@ def test_articles_without_what_surrounds_them(spark):
     assert extract_articles(pages(spark, [])).count() == 0
 
 
+def articles(spark, htmls):
+    rows = [(i, f"https://a.example/{i}", page) for i, page in enumerate(htmls)]
+    found = {r.page_id: r.article_text for r in extract_articles(pages(spark, rows)).collect()}
+    return [found[i] for i in range(len(rows))]
+
+
+def test_each_page_is_matched_to_the_template_of_its_own_layout(spark, words):
+    texts = [" ".join(words(40)) for _ in range(40)]
+    news = ('<div class="top"><ul><li>Start<li>Offers</ul></div><div class="story"><div class="body"><p>{}</p>'
+            '<div class="hint"><p>All times are local</p></div></div></div>')
+    shop = '<section><div class="strip">Free delivery</div><div class="goods"><div class="about"><p>{}</p></div></div></section>'
+    assert articles(spark, [(news, shop)[i % 2].format(t) for i, t in enumerate(texts)]) == texts
+
+
 def test_captures_come_back_whole(spark, scratch):
     long = "WARC/1.1\r\n\r\nContent-Length: 5\r\n\r\né" * 9
     rows = [(3, "https://a.example/ b", long), (1, None, long), (2, "https://a.example/2", long), (4, "u", "tiny"),
