@@ -46,28 +46,59 @@ _CONTAINERS = {"html", "body", "main", "article", "section", "div", "header", "f
 _BLOCKS = _CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "caption",
                          "pre", "hr", "address", "figcaption", "summary", "legend", "option"}
 #: Elements that never hold an article's text.
-_ASIDE = {"nav", "footer", "aside", "form", "head", "template", "select", "button", "svg", "dialog"}
-#: Words in an id, class or role that mark such an element.
+_ASIDE = {"nav", "footer", "aside", "head", "template", "select", "button", "svg", "dialog"}
+#: Words in an id, class or role that mark such an element, unless it is wrapped around the article.
 _ASIDE_NAMES = {"ad", "ads", "advert", "advertisement", "sponsor", "sponsored", "promo", "banner", "nav", "navbar",
                 "navigation", "menu", "breadcrumb", "breadcrumbs", "sidebar", "footer", "cookie", "cookies", "consent",
                 "notice", "alert", "popup", "modal", "comment", "comments", "respond", "disqus", "share", "sharing",
                 "social", "related", "newsletter", "subscribe", "signup", "login", "search", "masthead"}
 
 
-def _blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, str | None]]:
+def _set_aside(parents: list[int], tags: list[str], never: list[bool], named: list[bool], chars: list[int]) -> list[bool]:
+    """Whether each element of a page is set aside; parents come before their children.
+
+    ``never`` marks elements that hold no article, ``named`` those that hold none unless
+    they are wrapped around it: around the main element or the longest article, or on a
+    page without these around nearly all text.
+    """
+    hidden, total = never.copy(), chars.copy()
+    for i in range(1, len(parents)):
+        hidden[i] |= hidden[parents[i]]
+    if True not in named:
+        return hidden
+    for i in range(len(parents) - 1, 0, -1):
+        if not never[i]:
+            total[parents[i]] += total[i]
+    seen = [i for i in range(len(parents)) if total[i] and not hidden[i]]
+    core = [i for i in seen if tags[i] == "main"]
+    core += sorted((i for i in seen if tags[i] == "article" and not named[i]), key=total.__getitem__)[-1:]
+    around = set() if core else {i for i in seen if total[i] >= ARTICLE_SHARE * total[0]}
+    for i in core:
+        while i and i not in around:
+            around.add(i)
+            i = parents[i]
+    for i in range(1, len(parents)):
+        hidden[i] |= hidden[parents[i]] or named[i] and i not in around and tags[i] not in ("html", "body", "main", "article")
+    return hidden
+
+
+def _blocks(page: str) -> list[tuple[tuple[str, ...], bool, str | None]]:
     """Path, whether it is set aside, and text of each block in order.
 
     An element that opens is told with None for its text. Only containers make up a path.
     """
     path: list[str] = []
-    aside: list[bool] = [False]
+    inside = [0]
+    parents, tags, never, named, chars = [0], [""], [False], [False], [0]
+    found_blocks: list[tuple[tuple[str, ...], int, str | None]] = []
     parts: list[str] = []
 
     def flush():
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            yield tuple(path), aside[-1], text
+            chars[inside[-1]] += len(text)
+            found_blocks.append((tuple(path), inside[-1], text))
 
     at = 0
     while found := _TOKEN.search(page, at):
@@ -84,23 +115,29 @@ def _blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, str | None]]:
             parts.append(" ")
         if tag not in _BLOCKS:
             continue
-        yield from flush()
+        flush()
         if tag not in _CONTAINERS:
             continue
         if closing:
             for depth in range(len(path) - 1, -1, -1):
                 if path[depth].partition(".")[0] == tag:
-                    del path[depth:], aside[depth + 1:]
+                    del path[depth:], inside[depth + 1:]
                     break
         elif not found[3].endswith("/"):
             names = sorted({w for m in _NAMES.finditer(found[3]) for w in _PARTS.findall((m[1] or m[2] or m[3] or "").lower())})
             outer = "article" in {p.partition(".")[0] for p in path}
             path.append(".".join([tag, *names]))
-            aside.append(aside[-1] or tag in _ASIDE or tag == "header" and not outer
-                         or tag not in ("html", "body", "main", "article") and not _ASIDE_NAMES.isdisjoint(names))
-            yield tuple(path), aside[-1], None
+            parents.append(inside[-1])
+            inside.append(len(tags))
+            tags.append(tag)
+            never.append(tag in _ASIDE or tag == "header" and not outer)
+            named.append(tag == "form" or not _ASIDE_NAMES.isdisjoint(names))
+            chars.append(0)
+            found_blocks.append((tuple(path), inside[-1], None))
     parts.append(page[at:])
-    yield from flush()
+    flush()
+    aside = _set_aside(parents, tags, never, named, chars)
+    return [(path, aside[element], text) for path, element, text in found_blocks]
 
 
 def _key(*parts: str) -> int:

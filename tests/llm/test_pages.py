@@ -42,6 +42,15 @@ def test_each_page_is_matched_to_the_template_of_its_own_layout(spark, words):
     assert articles(spark, [(news, shop)[i % 2].format(t) for i, t in enumerate(texts)]) == texts
 
 
+def test_wrappers_around_the_article_are_no_asides(spark, words):
+    text, short = " ".join(words(80)), "<div class='comments'><article class='comment'><p>Nice</p></article></div>"
+    wrapped = [f'<div class="content-sidebar-wrap"><article><p>{text}</p></article><div class="sidebar">Side</div></div>{short}',
+               f'<form action="/"><nav>Menu</nav><main><p>{text}</p></main>{short}</form>',
+               f'<div class="has-comments"><p>{text}</p>{short}</div>']
+    for page in wrapped:
+        assert articles(spark, [page]) == [text]
+
+
 def test_captures_come_back_whole(spark, scratch):
     long = "WARC/1.1\r\n\r\nContent-Length: 5\r\n\r\né" * 9
     rows = [(3, "https://a.example/ b", long), (1, None, long), (2, "https://a.example/2", long), (4, "u", "tiny"),
