@@ -165,7 +165,7 @@ def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     own.setdefault(keys[-1], []).append(text)
                     for element in set(keys):
                         found[element][2] += len(text)
-            article = _key(page or "")
+            article = _key(*max(own.values(), key=lambda texts: sum(map(len, texts)), default=()))
             whole = found[_key()][2]
             rows += [(host, article, key, *counts, whole, _key(*own[key]) if key in own else None)
                      for key, counts in found.items()]
@@ -178,7 +178,8 @@ def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def deduce_templates(pages: DataFrame) -> DataFrame:
     """The templates of each host: elements that hold an article, and elements whose texts never change.
 
-    ``pages`` has host and html. Copies of a page count once. Returns host, articles and fixed (element keys).
+    ``pages`` has host and html. Pages whose longest element has the same texts are copies
+    of one article and count once. Returns host, articles and fixed (element keys).
     """
     elements = write_layer(
         pages.select("host", "html")
@@ -213,7 +214,10 @@ def _article(page: str, articles: set[int], fixed: set[int]) -> str:
                          default=(0, None))
     inside = [(keys, text) for keys, text in blocks if text is not None and article in keys]
     inside = inside or [(keys, text) for keys, text in blocks if text is not None]
-    return "\n\n".join(text for keys, text in inside if keys[-1] not in fixed)
+    changing = [text for keys, text in inside if keys[-1] not in fixed]
+    whole = [text for _, text in inside]
+    # An article is more than what surrounds it; if little is left, the fixed texts are the article.
+    return "\n\n".join(changing if 2 * sum(map(len, changing)) >= sum(map(len, whole)) else whole)
 
 
 def _text(page: Column, articles: Column, fixed: Column) -> Column:

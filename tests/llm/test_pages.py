@@ -51,6 +51,15 @@ def test_wrappers_around_the_article_are_no_asides(spark, words):
         assert articles(spark, [page]) == [text]
 
 
+def test_copies_of_one_article_keep_their_paragraphs(spark, words):
+    text, quote = " ".join(words(60)), " ".join(words(20))
+    copies = [f'<div class="line">Offer {" ".join(words(4))}</div><div class="body"><p>{text}</p><blockquote>{quote}</blockquote></div>'
+              for _ in range(30)]
+    others = [" ".join(words(60)) for _ in range(2)]
+    got = articles(spark, copies + [f'<div class="line">Offer</div><div class="body"><p>{t}</p></div>' for t in others])
+    assert got == [f"{text}\n\n{quote}"] * 30 + others
+
+
 def test_captures_come_back_whole(spark, scratch):
     long = "WARC/1.1\r\n\r\nContent-Length: 5\r\n\r\né" * 9
     rows = [(3, "https://a.example/ b", long), (1, None, long), (2, "https://a.example/2", long), (4, "u", "tiny"),
