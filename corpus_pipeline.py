@@ -39,10 +39,21 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, and one of repeated rows.
 
-    Documents without an id are only compared as repeated rows.
+    Documents without an id are only compared as repeated rows. Different texts that share
+    an id are documents of their own.
     """
-    copies = near_duplicates(docs).where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    text = F.xxhash64("text")
+    shared = write_layer(docs.groupBy("doc_id").agg(F.min(text).alias("low"), F.max(text).alias("high"))
+                         .where("low < high").select("doc_id", F.lit(True).alias("shared")),
+                         f"{new_workspace(spark, 'distinct')}/shared")
+    key, flag = _spare_name(docs, "key"), _spare_name(docs, "shared")
+    # Keys of shared ids lie above all usual ids, so that a group keeps its smallest usual id.
+    own = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2).bitwiseOR(F.lit(1 << 62))
+    keyed = (docs.join(shared.withColumnRenamed("shared", flag), "doc_id", "left")
+             .withColumn(key, F.when(F.col(flag), own).otherwise(F.col("doc_id"))))
+    copies = (near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text"))
+              .where("component_id < doc_id").select(F.col("doc_id").alias(key)).distinct())
+    return keyed.join(copies, key, "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def keep_unleaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

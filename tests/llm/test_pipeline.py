@@ -38,6 +38,12 @@ def test_decisions_of_every_stage_take_effect(spark, source):
     assert hidden[302].text.endswith("Jo: [EMAIL]") and hidden[302].n_chars == len(hidden[302].text)
 
 
+def test_a_text_is_not_lost_with_a_copy_that_has_its_id(spark, words):
+    copied, single = " ".join(words(60)), " ".join(words(60))
+    docs = spark.createDataFrame([(1, copied), (5, copied), (5, single), (5, single)], "doc_id long, text string")
+    assert sorted(map(tuple, corpus_pipeline.keep_distinct(spark, docs, "").collect())) == [(1, copied), (5, single)]
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
 def test_whole_run(spark, source):
     pieces = corpus_pipeline.run(spark, source).collect()
