@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.llm.decontamination import find_leaks
+from lakewright.llm.fill_in_middle import fill_in_middle, restored
 from lakewright.llm.language import fit_language, language_of
+from lakewright.llm.manifest import build_manifest, folded, proof_digest, row_digest
 from lakewright.llm.near_duplicates import near_duplicates
 from lakewright.llm.neighbours import nearest_neighbours
 from lakewright.llm.packing import pack_documents
 from lakewright.llm.personal_data import KINDS, fit_secrets, personal_data
 from lakewright.llm.quality import fit_quality, quality_score
+from lakewright.llm.repeated_passages import remove_repeats
 from lakewright.llm.templates import extract_articles
 from lakewright.llm.token_counts import count_tokens
 from lakewright.llm.warc import assemble_captures, read_records, write_captures
@@ -132,3 +136,34 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     model = fit_language(documents.where(~held_out))
     return (documents.select("doc_id", held_out.alias("held_out"), language_of(F.col("text"), model).alias("found"))
             .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
+
+
+def document_rearrangements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, with digests of the output and of the text restored from it."""
+    found = fill_in_middle(read_source(spark, source_dir, "documents"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                        F.sha2(restored(F.col("output"), F.col("form")).cast("binary"), 256).alias("restored_sha256"))
+
+
+def document_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of every document that repeat a passage of an earlier one, and a digest of the rest."""
+    words = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"])
+    return (remove_repeats(read_source(spark, source_dir, "documents"))
+            .select("doc_id", "n_words", words.alias("n_removed"),
+                    F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256")))
+
+
+def document_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merkle proof of every document, checked against a copy in which one text in five lost its capitals."""
+    def digest(text):
+        return row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    text = F.col("text")
+    capitals = string.ascii_uppercase
+    shown = F.when(_fold(5) == 0, F.translate(text, capitals, capitals.lower())).otherwise(text)
+    rows = read_source(spark, source_dir, "documents").select(
+        "doc_id", "source", digest(text).alias("leaf"), digest(shown).alias("shown"))
+    return (build_manifest(rows, "source", "doc_id")
+            .select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("siblings")).alias("proof_sha256"),
+                    folded(F.col("shown"), F.col("siblings")).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))

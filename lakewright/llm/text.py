@@ -43,9 +43,10 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 @functools.cache
-def _byte_codes() -> np.ndarray:
+def _byte_codes(fold_case: bool) -> np.ndarray:
     codes = _LETTERS.copy()
-    codes[65:91] = codes[97:123]
+    if fold_case:
+        codes[65:91] = codes[97:123]
     return codes
 
 
@@ -58,8 +59,8 @@ def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array, separator: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every word of every text, with A-Z lower-cased.
+def word_hashes(texts: pa.Array, separator: np.ndarray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hash every word of every text, by default with A-Z lower-cased.
 
     Returns the hashes of all words in order, and the index of each text's first
     word (with one more entry for the end). A null text has no words.
@@ -89,7 +90,7 @@ def word_hashes(texts: pa.Array, separator: np.ndarray) -> tuple[np.ndarray, np.
         first, last = np.flatnonzero(first), np.flatnonzero(last) + 1
         up, down = _powers(1 << max(21, int(len(block)).bit_length()))
         total = np.zeros(len(block) + 1, np.uint64)
-        np.cumsum(_byte_codes()[block] * up[:len(block)], out=total[1:])
+        np.cumsum(_byte_codes(fold_case)[block] * up[:len(block)], out=total[1:])
         found.append(mix((total[last] - total[first]) * down[first]))
         starts_at.append(first + begin)
         begin = end
@@ -107,6 +108,20 @@ def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return mix(total)
 
 
+def rolling_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """Rabin-Karp hash of each run of ``length`` consecutive words; entry i begins at word i.
+
+    The cost does not depend on ``length``: a run is the difference of two prefix sums.
+    """
+    count = len(words) - length + 1
+    if count <= 0:
+        return np.zeros(0, np.uint64)
+    up, down = _powers(1 << max(21, len(words).bit_length()))
+    total = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * up[:len(words)], out=total[1:])
+    return mix((total[length:] - total[:count]) * down[:count])
+
+
 def batched(texts: list, size: int = 1 << 20):
     """Split a list of strings into runs of about ``size`` characters."""
     run, chars = [], 0
