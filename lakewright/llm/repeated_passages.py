@@ -18,18 +18,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.llm.near_duplicates import SEPARATORS
-from lakewright.llm.text import rolling_hashes, word_hashes
+from lakewright.llm.text import buffers, rolling_hashes, word_hashes
 from lakewright.session import new_workspace
 from lakewright.sources.tables import write_layer
 
 WINDOW = 50
 #: Characters of text whose windows one task compares, and settles among themselves first.
-GROUP_CHARS, BATCH_CHARS = 24_000_000, 12_000_000
+GROUP_CHARS, BATCH_CHARS = 12_000_000, 8_000_000
 
 _SENT = "bucket int, docs binary, versions binary, counts binary, places binary, hashes binary"
 _HITS = "doc_id long, version long, places binary"
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Differences of neighbours, first all their first bytes, then all second ones: small ones compress well."""
+    steps = np.diff(values, prepend=values.dtype.type(0))
+    return steps.view(np.uint8).reshape(len(steps), -1).T.tobytes()
+
+
+def _unpacked(parts: list[bytes], kind) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.concatenate([np.zeros(0, kind)] + [
+        np.cumsum(np.ascontiguousarray(np.frombuffer(part, np.uint8).reshape(size, -1).T).view(kind).ravel(), dtype=kind)
+        for part in parts])
+
+
 def _repeats(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """Whether each window also occurs in a document with a smaller id."""
     order = np.argsort(hashes)
@@ -42,18 +55,20 @@ def _repeats(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return found
 
 
-def _windows(ids: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, row and first word of every window of the texts, in order."""
+def _windows(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Hash, row and first word of every window of the texts, ``BATCH_CHARS`` windows at most at once."""
     words, bounds = word_hashes(texts, SEPARATORS, fold_case=False)
-    counts = np.maximum(np.diff(bounds) - WINDOW + 1, 0)
-    rows = np.repeat(np.arange(len(ids), dtype=np.int32), counts)
-    places = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
-    return rolling_hashes(words, WINDOW)[bounds[rows] + places], rows, places.astype(np.uint32)
+    hashes = rolling_hashes(words, WINDOW)
+    upto = np.cumsum(np.maximum(np.diff(bounds) - WINDOW + 1, 0))
+    for begin in range(0, int(upto[-1]) if len(upto) else 0, BATCH_CHARS):
+        window = np.arange(begin, min(begin + BATCH_CHARS, upto[-1]))
+        rows = np.searchsorted(upto, window, "right")
+        places = window - np.append(0, upto)[rows]
+        yield hashes[bounds[rows] + places], rows.astype(np.int32), places.astype(np.uint32)
 
 
 def _send(groups: int):
-    def rows_of(ids, versions, texts) -> Iterator[tuple]:
-        hashes, rows, places = _windows(ids, texts)
+    def rows_of(ids, versions, hashes, rows, places) -> Iterator[tuple]:
         repeated = _repeats(hashes, ids[rows])
         # The high half of a hash names its group; what is settled may go anywhere.
         group = ((hashes >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int32)
@@ -66,38 +81,32 @@ def _send(groups: int):
             for part in np.split(chosen, cuts) if len(chosen) else ():
                 begin = np.flatnonzero(np.append(True, np.diff(rows[part]) != 0))
                 owners = rows[part][begin]
-                yield (int(group[part[0]]), ids[owners].tobytes(), versions[owners].tobytes(),
-                       np.diff(np.append(begin, len(part))).astype(np.uint32).tobytes(), places[part].tobytes(),
-                       None if settled else hashes[part].tobytes())
+                counts = np.diff(np.append(begin, len(part))).astype(np.uint32)
+                yield (int(group[part[0]]), _packed(ids[owners]), versions[owners].tobytes(), _packed(counts),
+                       _packed(places[part]), None if settled else hashes[part].tobytes())
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def sent(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-            table = pa.Table.from_batches(held).combine_chunks()
-            found = rows_of(*[table.column(c).to_numpy() for c in ("doc_id", "version")], table.column("text").combine_chunks())
-            columns = list(zip(*found)) or [()] * 6
-            return pa.record_batch([pa.array(c, pa.binary() if i else pa.int32()) for i, c in enumerate(columns)],
-                                   [f.split()[0] for f in _SENT.split(",")])
-        held, size = [], 0
         for batch in batches:
-            held.append(batch)
-            size += batch.column("text").nbytes
-            if size >= BATCH_CHARS:
-                yield sent(held)
-                held, size = [], 0
-        if held:
-            yield sent(held)
+            bounds = buffers(batch.column("text"))[1]
+            cuts = np.searchsorted(bounds, np.arange(0, bounds[-1], BATCH_CHARS)).tolist()
+            for begin, end in itertools.pairwise(sorted({*cuts, len(batch)})):
+                part = batch.slice(begin, end - begin)
+                ids, versions = part.column("doc_id").to_numpy(), part.column("version").to_numpy()
+                found = itertools.chain.from_iterable(rows_of(ids, versions, *w) for w in _windows(part.column("text")))
+                columns = list(zip(*found)) or [()] * 6
+                yield pa.record_batch([pa.array(c, pa.binary() if i else pa.int32()) for i, c in enumerate(columns)],
+                                      [f.split()[0] for f in _SENT.split(",")])
     return send
 
 
 def _compare(table: pa.Table) -> pa.Table:
     """The repeated windows of a group: one row for each document and row of the input."""
-    def joined(name: str, kind) -> np.ndarray:
-        return np.frombuffer(b"".join(x for x in table.column(name).to_pylist() if x is not None), kind)
-    docs, versions, counts = joined("docs", np.int64), joined("versions", np.int64), joined("counts", np.uint32)
-    places, hashes = joined("places", np.uint32), joined("hashes", np.uint64)
-    owners = np.repeat(np.arange(len(docs)), counts)
-    settled = np.repeat([x is None for x in table.column("hashes").to_pylist()],
-                        [len(x) // 4 for x in table.column("places").to_pylist()])
+    docs, versions, counts, places, hashes = [table.column(c).to_pylist() for c in table.column_names[1:]]
+    settled = np.repeat([x is None for x in hashes], [len(x) // 4 for x in places])
+    docs, counts, places = _unpacked(docs, np.int64), _unpacked(counts, np.uint32), _unpacked(places, np.uint32)
+    versions = np.frombuffer(b"".join(versions), np.int64)
+    hashes = np.frombuffer(b"".join(x for x in hashes if x is not None), np.uint64)
+    owners = np.repeat(np.arange(len(docs), dtype=np.int32), counts)
     hit = settled.copy()
     hit[~settled] = _repeats(hashes, docs[owners[~settled]])
     sizes = np.bincount(owners[hit], minlength=len(docs))
