@@ -27,7 +27,7 @@ WINDOW = 50
 GROUP_CHARS, BATCH_CHARS = 12_000_000, 8_000_000
 
 _SENT = "bucket int, docs binary, versions binary, counts binary, places binary, hashes binary"
-_HITS = "doc_id long, version long, places binary"
+_HITS = "doc_id long, version long, place int"
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -100,7 +100,7 @@ def _send(groups: int):
 
 
 def _compare(table: pa.Table) -> pa.Table:
-    """The repeated windows of a group: one row for each document and row of the input."""
+    """The repeated windows of a group, each as one row."""
     docs, versions, counts, places, hashes = [table.column(c).to_pylist() for c in table.column_names[1:]]
     settled = np.repeat([x is None for x in hashes], [len(x) // 4 for x in places])
     docs, counts, places = _unpacked(docs, np.int64), _unpacked(counts, np.uint32), _unpacked(places, np.uint32)
@@ -109,35 +109,33 @@ def _compare(table: pa.Table) -> pa.Table:
     owners = np.repeat(np.arange(len(docs), dtype=np.int32), counts)
     hit = settled.copy()
     hit[~settled] = _repeats(hashes, docs[owners[~settled]])
-    sizes = np.bincount(owners[hit], minlength=len(docs))
-    kept = np.flatnonzero(sizes)
-    offsets = np.append(0, np.cumsum(sizes[kept] * 4)).astype(np.int32)
-    found = pa.Array.from_buffers(pa.binary(), len(kept), [None, pa.py_buffer(offsets), pa.py_buffer(places[hit])])
-    return pa.table({"doc_id": docs[kept], "version": versions[kept], "places": found})
+    found = owners[hit]
+    return pa.table({"doc_id": docs[found], "version": versions[found], "place": places[hit].view(np.int32)})
 
 
 def repeated_windows(documents: DataFrame) -> DataFrame:
     """Where windows begin that also occur in a document with a smaller id.
 
     Needs doc_id, text and version, which tells rows with the same id apart. Returns one
-    row for each document with such windows: doc_id, version and places, binary runs of
-    unsigned 32-bit word numbers in no order.
+    row for each document with such windows: doc_id, version and places, the numbers of
+    their first words in no order.
     """
     chars = documents.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0
     sent = (documents.where("doc_id is not null and text is not null").select("doc_id", "version", "text")
             .mapInArrow(_send(1 + chars // GROUP_CHARS), _SENT))
     hits = write_layer(sent.groupBy("bucket").applyInArrow(_compare, _HITS),
                        f"{new_workspace(documents.sparkSession, 'passages')}/hits")
-    return hits.groupBy("doc_id", "version").agg(F.collect_list("places").alias("places"))
+    return hits.groupBy("doc_id", "version").agg(F.collect_list("place").alias("places"))
 
 
 def _removed(text: Column, places: Column) -> Column:
     @F.arrow_udf("struct<n_words long, removed array<struct<first long, last long>>, kept_text string>")
     def remove(texts: pa.Array, places: pa.Array) -> pa.Array:
         counts, removed, kept = [], [], []
-        for text, runs in zip(texts.to_pylist(), places.to_pylist()):
+        bounds, places = places.offsets.to_numpy(), places.values.to_numpy()
+        for text, begin, end in zip(texts.to_pylist(), bounds, bounds[1:]):
             words = (text or "").encode().split()
-            begins = np.sort(np.frombuffer(b"".join(runs or ()), np.uint32)).astype(np.int64)
+            begins = np.sort(places[begin:end])
             apart = np.diff(begins) > WINDOW
             first = begins[np.append(True, apart)[:len(begins)]].tolist()
             last = (begins[np.append(apart, True)[:len(begins)]] + WINDOW).tolist()
