@@ -27,8 +27,10 @@ from lakewright.sources.tables import write_layer
 CAPACITY = 2048
 #: Tokens in the smallest class.
 SMALLEST = 8
-#: Distinct words whose ids a worker remembers.
-CACHE_WORDS = 400_000
+#: Bytes of memory, about, that a worker spends on the ids of known words.
+CACHE_BYTES = 160 << 20
+#: Memory of a known word beyond its letters and ids.
+ENTRY_BYTES = 200
 
 #: A stop after a letter or digit, where a token ends in any case.
 _STOP = re.compile(r"[.,](?<=[^\W_].)")
@@ -40,8 +42,9 @@ _SCHEMA = """doc_id long, start long, length long, ids binary, doc_tokens long,
 class WordTokenizer:
     """Ids of whole texts, for a tokenizer whose tokens never cross white space.
 
-    Each distinct word is encoded once and remembered. ``encode`` gives the ids as
-    little-endian unsigned 32-bit integers.
+    Distinct words are encoded once and remembered, in two generations: when the newer one
+    has used half of ``CACHE_BYTES``, the older one is dropped, with all words that no text
+    has used since. ``encode`` gives the ids as little-endian unsigned 32-bit integers.
     """
 
     def __init__(self, path: str):
@@ -49,12 +52,14 @@ class WordTokenizer:
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+        self._bytes = 0
         ends = [t.endswith("</w>") for t, _ in sorted(self._tokenizer.get_vocab().items(), key=lambda x: x[1])]
         self._ends = np.array(ends)
 
-    def _learn(self, words: set[str]) -> None:
-        if len(self._known) > CACHE_WORDS:
-            self._known.clear()
+    def _learn(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of words, each encoded by itself."""
+        learned = {}
         plain = [w for w in words if w.isalpha()]
         rest = words.difference(plain)
         if plain:  # one letter run is one word to the tokenizer, and ends in an end-of-word token
@@ -62,22 +67,30 @@ class WordTokenizer:
             cuts = (np.flatnonzero(self._ends[ids]) + 1) * 4
             if len(cuts) == len(plain):
                 data = ids.tobytes()
-                self._known.update(zip(plain, (data[a:b] for a, b in zip([0, *cuts], cuts))))
+                learned.update(zip(plain, (data[a:b] for a, b in zip([0, *cuts], cuts))))
             else:
                 rest = words
         if rest:
             rest = list(rest)
-            self._known.update(zip(rest, (np.array(i, "<u4").tobytes() for i in self._encode(rest))))
+            learned.update(zip(rest, (np.array(i, "<u4").tobytes() for i in self._encode(rest))))
+        return learned
+
+    def _remember(self, words: set[str]) -> None:
+        """Make sure that all these words are known."""
+        if self._bytes > CACHE_BYTES // 2:
+            self._older, self._known, self._bytes = self._known, {}, 0
+        new = words.difference(self._known)
+        used = {w: self._older[w] for w in new.intersection(self._older)}
+        for found in (used, self._learn(new.difference(used)) if len(used) < len(new) else {}):
+            self._known.update(found)
+            self._bytes += sum(map(len, found)) + sum(map(len, found.values())) + ENTRY_BYTES * len(found)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [_STOP.sub(r" \g<0>", t).replace("\n", " ").split(" ") for t in texts]
-        words = set(itertools.chain.from_iterable(split))
-        new = words.difference(self._known)
-        if new:
-            self._learn(new if len(self._known) <= CACHE_WORDS else words)
+        self._remember(set(itertools.chain.from_iterable(split)))
         return [b"".join(map(self._known.__getitem__, words)) for words in split]
 
 

@@ -65,3 +65,16 @@ def test_digests_are_those_of_the_ids(spark, documents, words, scratch):
 
 def test_no_documents(documents):
     assert packing.pack_documents(documents([]), os.path.join(FOLDER, "word_bpe_49k.json")).count() == 0
+
+
+def test_words_are_dropped_from_the_cache_only_when_not_used(words, monkeypatch):
+    monkeypatch.setattr(packing, "CACHE_BYTES", 60_000)
+    tokenizer = packing.WordTokenizer(os.path.join(FOLDER, "word_bpe_49k.json"))
+    learned, learn = [], tokenizer._learn
+    monkeypatch.setattr(tokenizer, "_learn", lambda new: learned.append(new) or learn(new))
+    for i in range(60):
+        text = f"always {' '.join(w + 'x' * (i % 7) for w in words(30))}."
+        ids = tokenizer._tokenizer.encode(text, add_special_tokens=False).ids
+        assert tokenizer.encode([text]) == [np.array(ids, "<u4").tobytes()]
+    assert sum("always" in new for new in learned) == 1
+    assert len(tokenizer._known) + len(tokenizer._older) < 600
