@@ -43,6 +43,11 @@ def whole_number(c) -> Column:
     return F.when(t.rlike(_WHOLE), digits.try_cast("bigint")).otherwise(F.lit(None).cast("bigint"))
 
 
+def is_decimal(c) -> Column:
+    """Whether trimmed text is a plain decimal number of any size; false for NULL."""
+    return F.coalesce(strip_ws(c).rlike(_DECIMAL), F.lit(False))
+
+
 def decimal_text(c, precision: int = 18, scale: int = 4) -> Column:
     """Trimmed plain decimal text as a decimal; other text gives NULL."""
     t = strip_ws(c)

@@ -90,10 +90,10 @@ def assign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dedup_first(spark: SparkSession, source_dir: str) -> DataFrame:
-    """First fetch of every post id, by daily file."""
+    """First fetch of every post id: by daily file, then creation time and counts."""
     posts = source(spark, source_dir, "social_posts").where(F.col("id_str").isNotNull()) \
         .select("id_str", "source_file", "retweet_count", "favorite_count", "created_at")
-    return dedup_first_op(posts, ["id_str"], ["source_file"])
+    return dedup_first_op(posts, ["id_str"], ["source_file", "created_at", "retweet_count", "favorite_count"])
 
 
 def product_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -255,8 +255,8 @@ DEDUP_FIRST_SQL = r"""
 SELECT DISTINCT ON (id_str) id_str, source_file, retweet_count, favorite_count, created_at
 FROM social_posts
 WHERE id_str IS NOT NULL
-ORDER BY id_str, source_file, retweet_count NULLS FIRST, favorite_count NULLS FIRST,
-         created_at NULLS FIRST
+ORDER BY id_str, source_file, created_at NULLS FIRST, retweet_count NULLS FIRST,
+         favorite_count NULLS FIRST
 """
 
 SELLABLE_PRODUCTS_SQL = r"""

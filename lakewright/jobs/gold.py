@@ -89,13 +89,14 @@ def fk_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
 def contract_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     lh = lakehouse(spark, source_dir, "gold")
     published = M.publish(lh.gold(), f"{lh.workspace}/model", check=False)
-    return M.with_oversized(M.violation_counts(published), lh.oversized())
+    return M.with_oversized(M.violation_counts(published), lh.oversized(published["fact_sales"]))
 
 
 def model_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the validated model; one row per table with its columns."""
     lh = lakehouse(spark, source_dir, "gold")
-    published = M.publish(lh.gold(), f"{lh.workspace}/model", oversized=lh.oversized())
+    gold = lh.gold()
+    published = M.publish(gold, f"{lh.workspace}/model", oversized=lh.oversized(gold["fact_sales"]))
     write_contract(spark, f"{lh.workspace}/model/_contract")
     return rows_table(spark, [(name, ",".join(df.columns), df.count())
                               for name, df in published.items()],
@@ -126,7 +127,7 @@ def lakehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     lh.locations()
     window = lh.window("last30", as_of=dt.date(2024, 6, 30))
     gold = lh.gold(window)
-    published = M.publish(gold, f"{lh.workspace}/model", oversized=lh.oversized())
+    published = M.publish(gold, f"{lh.workspace}/model", oversized=lh.oversized(gold["fact_sales"]))
     return rows_table(spark, [(name, df.count()) for name, df in published.items()],
                       "table_name string, rows bigint")
 

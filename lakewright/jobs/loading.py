@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakewright.jobs.common import lakehouse, rows_table
+from lakewright.plans import history as H
 from lakewright.plans import model as M
 from lakewright.plans import reports as R
 from lakewright.plans.dimensions import dim_customer
 from lakewright.plans.lakehouse import Lakehouse
 from lakewright.plans.warehouse import Warehouse
+from lakewright.session import new_workspace
 
 # Fixed load time stamped on batches, so reruns give identical tables.
 LOAD_TIME = dt.datetime(2024, 7, 1, 6, 0, tzinfo=dt.timezone.utc)
@@ -31,7 +33,8 @@ def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the published full-window model into an empty warehouse."""
     lh = lakehouse(spark, source_dir, "load")
     window = lh.window("full")
-    published = M.publish(lh.gold(window), f"{lh.workspace}/model", oversized=lh.oversized())
+    gold = lh.gold(window)
+    published = M.publish(gold, f"{lh.workspace}/model", oversized=lh.oversized(gold["fact_sales"]))
     wh = Warehouse(spark, f"{lh.workspace}/warehouse")
     result = wh.load(published, window.as_of, window.label, loaded_at=LOAD_TIME)
     return rows_table(spark, list(result.rows_added.items()), "table_name string, rows_added bigint")
@@ -55,6 +58,19 @@ def two_window_load(spark: SparkSession, source_dir: str) -> DataFrame:
                                         "date_key", "line_total")
 
 
+def customer_history(spark: SparkSession, exports: dict[dt.date, DataFrame]) -> DataFrame:
+    """Load customer exports in date order and return every version of every customer."""
+    history = H.customer_history(spark, f"{new_workspace(spark, 'customers')}/history")
+    for day in sorted(exports):
+        history.load(H.customer_versions(exports[day]), day)
+    return history.read().select("customer_key", "customer_id", "customer_type", "territory_id", "valid_from", "valid_to", "is_current")
+
+
+def sales_customer_version(spark: SparkSession, source_dir: str, exports: dict[dt.date, DataFrame]) -> DataFrame:
+    """Every dated sale with its customer's type and territory on the order day."""
+    return H.sales_customer_version(lakehouse(spark, source_dir, "versions").sales(), customer_history(spark, exports))
+
+
 def batch_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     _, wh = _two_batches(spark, source_dir)
     return batch_count_table(wh)

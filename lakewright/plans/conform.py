@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from lakewright.functions.coerce import (decimal_text, parse_flag, timestamp_text,
+from lakewright.functions.coerce import (decimal_text, is_decimal, parse_flag, timestamp_text,
                                          whole_number)
 from lakewright.operators.dedup import distinct_by_key
 
@@ -102,8 +102,9 @@ def conform_table(df: DataFrame, spec: TableSpec) -> DataFrame:
     return distinct_by_key(type_table(df, spec), spec.key)
 
 
-def oversized_numbers(digits: dict[str, int]) -> Column:
-    """Count of rows in which a column's number has more whole digits than ``digits`` allows."""
-    too_large = [F.coalesce(F.abs(F.trim(F.col(c).cast("string")).try_cast("double")) >= 10.0 ** n, F.lit(False))
-                 for c, n in digits.items()]
-    return F.count_if(F.exists(F.array(*too_large), lambda x: x))
+def oversized(df: DataFrame, kinds: dict[str, str]) -> Column:
+    """Whether a row has a number in one of these columns that is too large for its kind.
+
+    Typing turns such a number into NULL, as it does with text that is no plain number.
+    """
+    return F.exists(F.array(*[is_decimal(c) & typed_column(df, c, kind).isNull() for c, kind in kinds.items()]), lambda x: x)

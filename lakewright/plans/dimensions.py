@@ -7,7 +7,7 @@ point to on a miss. Channel, aspect and sentiment are fixed lists.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.functions.coerce import date_key
@@ -56,12 +56,17 @@ def dim_product(products: DataFrame, subcategories: DataFrame,
                               "subcategory": "Unknown", "standard_cost": 0, "list_price": 0})
 
 
+def customer_type() -> Column:
+    """Individual (has a person), Store, or Unknown."""
+    return (F.when(F.col("personid").isNotNull(), "Individual")
+            .when(F.col("storeid").isNotNull(), "Store").otherwise("Unknown").alias("customer_type"))
+
+
 def dim_customer(customers: DataFrame) -> DataFrame:
     """Customers typed Individual (has a person), Store, or Unknown."""
     c = customers.where(F.col("customerid").isNotNull()).dropDuplicates(["customerid"]).select(
         F.col("customerid").alias("customer_id"),
-        F.when(F.col("personid").isNotNull(), "Individual")
-         .when(F.col("storeid").isNotNull(), "Store").otherwise("Unknown").alias("customer_type"),
+        customer_type(),
         F.col("territoryid").alias("territory_id"))
     dim = assign_keys(c, ["customer_id"], "customer_key").select(
         "customer_key", "customer_id", "customer_type", "territory_id")

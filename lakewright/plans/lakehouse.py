@@ -10,6 +10,7 @@ batch window.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from lakewright.operators.concurrent import run_all
 from lakewright.operators.windows import BatchWindow, resolve_window, sales_bounds
 from lakewright.plans import dimensions as D
 from lakewright.plans import facts as FX
-from lakewright.plans.conform import TABLE_SPECS, conform_table, oversized_numbers, type_table
+from lakewright.plans.conform import TABLE_SPECS, conform_table, oversized, type_table
 from lakewright.plans.invoices import (invoice_headers, invoice_lines, kept_pages,
                                        parse_pages, parse_report)
 from lakewright.plans.model import FOREIGN_KEYS
@@ -230,15 +231,22 @@ class Lakehouse:
         built.update(run_all({n: (lambda n=n: self.fact(n, window)) for n in facts}))
         return {n: built[n] for n in names}
 
-    def oversized(self) -> DataFrame:
-        """Per model table, exported numbers too large for their type, which typing made NULL."""
-        parts = [self.raw(source).agg(oversized_numbers(columns).alias("violations"))
-                 .select(F.lit(table).alias("table_name"), "violations")
-                 for table, source, columns in (
-                     ("dim_product", "products", {"standardcost": 14, "listprice": 14}),
-                     ("dim_location", "locations", {"costrate": 6}),
-                     ("fact_sales", "order_lines", {"unitprice": 14, "unitpricediscount": 14}))]
-        return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    def oversized(self, sales: DataFrame) -> DataFrame:
+        """Per model table, rows with an exported number too large for its type, which typing made NULL.
+
+        ``sales`` is the sales fact: only order lines that entered it count.
+        """
+        def found(source: str, key: str, kinds: dict[str, str]) -> DataFrame:
+            raw = self.raw(source)
+            return raw.where(oversized(raw, kinds) & F.col(key).isNotNull()).select(key).distinct()
+        lines = found("order_lines", "salesorderdetailid", {"unitprice": "money", "unitpricediscount": "money"})
+        parts = {"dim_product": found("products", "productid", {"standardcost": "money", "listprice": "money"}),
+                 "dim_location": found("locations", "locationid", {"costrate": "rate"}),
+                 "fact_sales": sales.select("sales_line_id").join(
+                     lines.select(F.col("salesorderdetailid").cast("string").alias("sales_line_id")), "sales_line_id", "left_semi")}
+        return functools.reduce(DataFrame.unionByName, [
+            rows.agg(F.count("*").alias("violations")).select(F.lit(table).alias("table_name"), "violations")
+            for table, rows in parts.items()])
 
     def gold(self, window: BatchWindow | None = None) -> dict[str, DataFrame]:
         """All 11 dimensions and 3 facts for ``window``."""

@@ -11,7 +11,8 @@ from lakewright.operators.windows import resolve_window
 from lakewright.plans import dimensions as D
 from lakewright.plans import facts as FX
 from lakewright.plans import model as M
-from lakewright.plans.conform import oversized_numbers
+from lakewright.plans.conform import oversized
+from lakewright.plans.lakehouse import Lakehouse
 from lakewright.plans import reports as R
 
 
@@ -152,9 +153,10 @@ def test_audits_and_validation(spark, scratch):
     with pytest.raises(M.ContractError):
         M.publish(bad, f"{scratch}/bad")
     # A price that had too many digits for its type counts although its column is NULL.
-    prices = spark.createDataFrame([("1" + "0" * 14, "1"), ("5", "2"), (None, "x")], "listprice string, standardcost string")
-    lost = prices.agg(oversized_numbers({"listprice": 14, "standardcost": 14}).alias("violations")) \
-        .withColumn("table_name", F.lit("dim_product"))
+    prices = spark.createDataFrame([("1" + "0" * 14, "1"), ("5", "2"), (None, "x"), ("nan", "1e20"), ("inf", " -Infinity")],
+                                   "listprice string, standardcost string")
+    lost = prices.where(oversized(prices, {"listprice": "money", "standardcost": "money"})) \
+        .agg(F.count("*").alias("violations")).withColumn("table_name", F.lit("dim_product"))
     assert lost.first()["violations"] == 1
     with pytest.raises(M.ContractError, match="dim_product.out_of_precision=1"):
         M.publish(d, f"{scratch}/large", oversized=lost)
@@ -165,3 +167,18 @@ def test_audits_and_validation(spark, scratch):
     v = {(r["table_name"], r["check"]): r["violations"]
          for r in M.violation_counts({k: M.finalize(k, x) for k, x in long_name.items()}).collect()}
     assert v[("dim_source", "too_long")] == 1 and v[("fact_sales", "null_key")] == 0
+
+
+def test_only_numbers_of_model_rows_count_as_oversized(spark, scratch):
+    """A price that is no number, and one on a line that never entered the model, do not block publishing."""
+    huge = "9" * 20
+    lines = [(1, "nan"), (2, huge), (2, huge), (3, huge), (4, "5.0")]
+    spark.createDataFrame([(i, p, None) for i, p in lines], "salesorderdetailid long, unitprice string, unitpricediscount string") \
+        .write.parquet(f"{scratch}/order_lines.parquet")
+    spark.createDataFrame([(1, "nan", huge), (2, "1e20", "1")], "productid long, standardcost string, listprice string") \
+        .write.parquet(f"{scratch}/products.parquet")
+    spark.createDataFrame([(1, "12345678"), (2, "inf")], "locationid long, costrate string") \
+        .write.parquet(f"{scratch}/locations.parquet")
+    sales = spark.createDataFrame([("1",), ("2",), ("7-1",)], "sales_line_id string")
+    counts = Lakehouse(spark, scratch, f"{scratch}/build").oversized(sales)
+    assert dict(counts.collect()) == {"dim_product": 1, "dim_location": 1, "fact_sales": 1}
