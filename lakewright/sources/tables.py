@@ -37,10 +37,13 @@ def read_layer(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
-    """Read a table, or None if its folder does not exist. Any other error is raised."""
+    """Read a table, or None if its folder does not exist or holds no file of data yet."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where):
+        return None
     try:
         return spark.read.parquet(path)
     except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
+        if exc.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         return None

@@ -9,17 +9,19 @@ three folders. One stream over the three (as a union of envelopes) drives
    a page may repeat an invoice),
 3. rebuilds the sales lines of those orders only, from the rows that arrived so
    far in the partitions of these orders, and
-4. loads them as one warehouse batch recording the micro-batch id, so that
-   only sales lines whose key is new are inserted.
+4. loads them as one warehouse batch recording the micro-batch id: new sales lines
+   are added, and lines that differ now or are gone are replaced.
 
 A replayed micro-batch whose id is already committed is skipped, so the
 at-least-once delivery of ``foreachBatch`` loads every row once. No
-watermark is used: a late row is loaded whenever it arrives. Loaded lines never
-change: of an invoice printed twice, the copy that arrived first stays.
+watermark is used: a late row is loaded whenever it arrives. Of an invoice printed
+twice, the first page counts, whichever arrived first.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
@@ -93,16 +95,14 @@ class SalesStreamLoader:
                          type_table(lines, TABLE_SPECS["order_lines"]), products),
             offline_sales(parse_pages(kept_pages(pages)), products))
         _, last = sales_bounds(sales)
-        if last is None:
-            # Nothing to load, but the micro-batch is recorded as done.
-            self.warehouse.load({}, None, "no dated sales", stream_batch_id=batch_id)
-            return
-        window = BatchWindow("full", None, last, last, f"full<= {last:%Y-%m-%d}")
+        # Without a dated sale there is nothing to add, but stored lines may have to go.
+        window = BatchWindow("full", None, last or dt.date.min, last, f"full<= {last:%Y-%m-%d}" if last else "no dated sales")
         dims = self.sales_dimensions(sales, products)
         fact = FX.fact_sales(sales, window, dims)
         model = {name: finalize(name, dims[name]) for name in SALES_DIMENSIONS}
         model["fact_sales"] = finalize("fact_sales", fact)
-        self.warehouse.load(model, last, window.label, stream_batch_id=batch_id)
+        self.warehouse.load(model, last, window.label, stream_batch_id=batch_id,
+                            revise={"fact_sales": affected.select(F.col("_order").alias("sales_order_id"))})
 
     def sales_dimensions(self, sales: DataFrame, products: DataFrame) -> dict:
         rs = self.read_static

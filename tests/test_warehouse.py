@@ -112,3 +112,34 @@ def test_a_batch_without_rows_is_recorded_before_the_first_rows(spark, scratch):
     assert wh.load(model(spark), DAY, "b2", loaded_at=AT, stream_batch_id=1).rows_added["fact_sales"] == 2
     assert [r["stream_batch_id"] for r in wh.batches().collect()] == [0, 1]
     assert {r["batch_key"] for r in wh.read("fact_sales").collect()} == {2}
+
+
+def test_a_load_that_revises_replaces_and_removes_rows(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    m = model(spark)
+    wh.load(m, DAY, "b1", loaded_at=AT)
+    before = {r.sales_line_id: r for r in wh.read("fact_sales").collect()}
+    one, other = sorted(before)
+    orders = m["fact_sales"].select("sales_order_id").distinct()
+    changed = m["fact_sales"].where(F.col("sales_line_id") == one).withColumn("order_qty", F.lit(77).cast("bigint"))
+    result = wh.load({**m, "fact_sales": changed}, DAY, "b2", loaded_at=AT, revise={"fact_sales": orders})
+    assert result.rows_added["fact_sales"] == 1
+    after = wh.read("fact_sales").collect()
+    assert [(r.sales_line_id, r.order_qty, r.batch_key) for r in after] == [(one, 77, 2)]
+    assert after[0].sales_key > max(r.sales_key for r in before.values())
+    # What the first batch reported stays as it was, and the same revision again changes nothing.
+    assert {r.sales_line_id for r in wh.read("fact_sales", [1]).collect()} == {one, other}
+    assert wh.load({**m, "fact_sales": changed}, DAY, "b3", loaded_at=AT, revise={"fact_sales": orders}).rows_added["fact_sales"] == 0
+    assert wh.read("fact_sales").collect() == after
+
+
+def test_a_load_reads_keys_of_its_months_only(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    m = model(spark)
+    wh.load(m, DAY, "b1", loaded_at=AT)
+    later = m["fact_sales"].withColumns({"date_key": F.lit(20240301).cast("bigint"), "sales_line_id": F.concat("sales_line_id", F.lit("x"))})
+    dates = m["dim_date"].unionByName(m["dim_date"].where("date_key > 0").withColumn("date_key", F.lit(20240301).cast("bigint")))
+    wh.load({**m, "dim_date": dates, "fact_sales": later}, DAY, "b2", loaded_at=AT)
+    assert wh.read("fact_sales").count() == 4
+    plan = wh.read("fact_sales", months=[202403])._jdf.queryExecution().executedPlan().toString()
+    assert "month" in plan.split("PartitionFilters: [")[1].split("]")[0]
