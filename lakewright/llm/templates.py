@@ -1,11 +1,16 @@
 """Main text of web pages by template deduction.
 
-Pages of one host are made from a few templates. Elements, named by their path, are
-grouped by the pages on which they occur. A class of several elements that always occur
-together is the frame of one layout; elements on nearly all pages are common to all. The
-innermost element of a page's own frame that holds nearly all running text is the article.
-Elements inside it whose texts never change from article to article belong to the
-template too, and what is left is extracted.
+Pages of one host are made from a few templates. The tokens of a page are its elements,
+named by their path, and the texts that stand in them. Tokens with the same occurrence
+vector, that is on the same pages and equally often, form a class. A class is valid if it is
+large and frequent enough and its tokens have the same order on every page; since a path
+names all elements around it, valid classes are nested as their paths are. The elements of
+valid classes are a template, and what changes between them are its slots. The innermost
+element that holds nearly all running text is the slot of the article. Texts that belong to
+a class themselves, in elements of their own inside that slot, are left out.
+
+Hosts with fewer than ``PAGES`` different articles have no template. There, and inside the
+article's slot, words in the names of elements tell what is set aside.
 """
 
 from __future__ import annotations
@@ -27,12 +32,14 @@ from lakewright.sources.tables import write_layer
 SUPPORT = 0.9
 #: Least share of a host's pages that have a layout of their own, and least elements that only they have.
 LAYOUT_SUPPORT, LAYOUT_ELEMENTS = 0.05, 3
-#: Different articles beside which an element's texts stay the same if they are part of the template.
-TEXT_PAGES = 8
+#: Fewest different articles of a host from which a template is deduced.
+PAGES = 3
 #: Least share of the text inside the article's element.
 ARTICLE_SHARE = 0.8
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.DOTALL)
+_START = re.compile(r"<(?:(!--)|([!?])|(/?)([a-zA-Z][^\s/>]*))")
+_COMMENT_END = re.compile(r"-->|\Z")
+_QUOTED_END, _PLAIN_END = re.compile(r"((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"), re.compile(r"([^>]*)>")
 _NAMES = re.compile(r"(?:^|\s)(?:id|class|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _PARTS = re.compile(r"[a-z]+")
 
@@ -82,8 +89,36 @@ def _set_aside(parents: list[int], tags: list[str], never: list[bool], named: li
     return hidden
 
 
-def _blocks(page: str) -> list[tuple[tuple[str, ...], bool, str | None]]:
-    """Path, whether it is set aside, and text of each block in order.
+def _tags(page: str) -> Iterator[tuple[str, bool, str, str]]:
+    """The text before each tag, whether the tag closes, its name and attributes; last the text that is left.
+
+    Comments and the content of elements without markup are skipped. A tag that never ends
+    is text. Every character is read a fixed number of times, however broken the page is.
+    """
+    begin, at, last, ending = 0, 0, page.rfind(">") + 1, _QUOTED_END
+    while found := _START.search(page, at, last):
+        yield page[begin:found.start()], False, "", ""
+        if found[1]:
+            begin = at = _COMMENT_END.search(page, found.end()).end()
+            continue
+        end = (_PLAIN_END if found[2] else ending).match(page, found.end(), last)
+        if not end:  # a quote is left open somewhere, so quotes mean nothing from here on
+            ending = _PLAIN_END
+            end = ending.match(page, found.end(), last)
+        begin = at = end.end()
+        if found[2]:
+            continue
+        tag = found[4].lower()
+        if tag in _RAW and not found[3]:
+            close = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.IGNORECASE).search(page, at, last)
+            begin = at = close.end() if close else len(page)
+        else:
+            yield "", bool(found[3]), tag, end[1]
+    yield page[begin:], False, "", ""
+
+
+def _blocks(page: str) -> list[tuple[tuple[str, ...], bool, bool, str | None]]:
+    """Path, whether it never holds an article, whether it is set aside, and text of each block in order.
 
     An element that opens is told with None for its text. Only containers make up a path.
     """
@@ -100,17 +135,10 @@ def _blocks(page: str) -> list[tuple[tuple[str, ...], bool, str | None]]:
             chars[inside[-1]] += len(text)
             found_blocks.append((tuple(path), inside[-1], text))
 
-    at = 0
-    while found := _TOKEN.search(page, at):
-        parts.append(page[at:found.start()])
-        at = found.end()
-        closing, tag = found[1], (found[2] or "").lower()
+    for text, closing, tag, attributes in _tags(page):
+        parts.append(text)
         if not tag:
             continue
-        if tag in _RAW and not closing:
-            end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.IGNORECASE).search(page, at)
-            at = end.end() if end else len(page)
-            continue
         if tag == "br":
             parts.append(" ")
         if tag not in _BLOCKS:
@@ -123,8 +151,8 @@ def _blocks(page: str) -> list[tuple[tuple[str, ...], bool, str | None]]:
                 if path[depth].partition(".")[0] == tag:
                     del path[depth:], inside[depth + 1:]
                     break
-        elif not found[3].endswith("/"):
-            names = sorted({w for m in _NAMES.finditer(found[3]) for w in _PARTS.findall((m[1] or m[2] or m[3] or "").lower())})
+        elif not attributes.endswith("/"):
+            names = sorted({w for m in _NAMES.finditer(attributes) for w in _PARTS.findall((m[1] or m[2] or m[3] or "").lower())})
             outer = "article" in {p.partition(".")[0] for p in path}
             path.append(".".join([tag, *names]))
             parents.append(inside[-1])
@@ -134,10 +162,11 @@ def _blocks(page: str) -> list[tuple[tuple[str, ...], bool, str | None]]:
             named.append(tag == "form" or not _ASIDE_NAMES.isdisjoint(names))
             chars.append(0)
             found_blocks.append((tuple(path), inside[-1], None))
-    parts.append(page[at:])
     flush()
     aside = _set_aside(parents, tags, never, named, chars)
-    return [(path, aside[element], text) for path, element, text in found_blocks]
+    for i in range(1, len(parents)):
+        never[i] |= never[parents[i]]
+    return [(path, never[element], aside[element], text) for path, element, text in found_blocks]
 
 
 def _key(*parts: str) -> int:
@@ -150,18 +179,18 @@ def _element_keys(path: tuple[str, ...]) -> tuple[int, ...]:
     return tuple(_key(*path[:depth]) for depth in range(len(path) + 1))
 
 
-def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's elements: how often they occur, the length of the text inside and the key of their own texts."""
+def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's elements: how often and where first they occur, the text inside and the key of their own texts."""
     for batch in batches:
         rows: list[tuple] = []
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-            found: dict[int, list[int]] = {_key(): [0, 1, 0]}
+            found: dict[int, list[int]] = {_key(): [0, 1, 0, 0]}
             own: dict[int, list[str]] = {}
-            for path, aside, text in _blocks(page or ""):
+            for path, never, _, text in _blocks(page or ""):
                 keys = _element_keys(path)
                 if text is None:
-                    found.setdefault(keys[-1], [len(path), 0, 0])[1] += 1
-                elif not aside:
+                    found.setdefault(keys[-1], [len(path), 0, 0, len(found)])[1] += 1
+                elif not never:
                     own.setdefault(keys[-1], []).append(text)
                     for element in set(keys):
                         found[element][2] += len(text)
@@ -169,55 +198,57 @@ def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             whole = found[_key()][2]
             rows += [(host, article, key, *counts, whole, _key(*own[key]) if key in own else None)
                      for key, counts in found.items()]
-        names = ["host", "page", "element", "depth", "n", "chars", "whole", "texts"]
-        kinds = [pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
-        columns = zip(*rows) if rows else [()] * 8
+        names = ["host", "page", "element", "depth", "n", "chars", "at", "whole", "texts"]
+        kinds = [pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64()]
+        columns = zip(*rows) if rows else [()] * 9
         yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """The templates of each host: elements that hold an article, and elements whose texts never change.
+    """The templates of each host: elements that are an article's slot, and elements whose texts belong to a class.
 
     ``pages`` has host and html. Pages whose longest element has the same texts are copies
     of one article and count once. Returns host, articles and fixed (element keys).
     """
-    elements = write_layer(
+    folder = new_workspace(pages.sparkSession, "templates")
+    tokens = write_layer(
         pages.select("host", "html")
-        .mapInArrow(_elements, "host string, page long, element long, depth int, n long, chars long, whole long, texts long")
+        .mapInArrow(_tokens, """host string, page long, element long, depth int, n long, chars long, at int,
+                                whole long, texts long""")
         .groupBy("host", "page", "element")
-        .agg(*[F.max(c).alias(c) for c in ("depth", "n", "chars", "whole")],
-             F.min("texts").alias("low"), F.max("texts").alias("high"))
-        .groupBy("host", "element")
+        .agg(*[F.max(c).alias(c) for c in ("depth", "n", "chars", "at", "whole")],
+             F.min("texts").alias("low"), F.max("texts").alias("high")), f"{folder}/tokens")
+    elements = write_layer(
+        tokens.groupBy("host", "element")
         .agg(F.max("depth").alias("depth"), F.max("n").alias("most"), F.count("*").alias("pages"),
              F.sum("chars").alias("chars"), F.sum("whole").alias("whole"), F.min("low").alias("low"),
-             F.max("high").alias("high"), F.bit_xor(F.xxhash64("page", "n")).alias("vector")),
-        f"{new_workspace(pages.sparkSession, 'templates')}/elements")
-    hosts = elements.where("depth = 0").select("host", F.col("pages").alias("all_pages"))
-    single = F.col("most") == 1
-    holds = single & (F.col("chars") >= ARTICLE_SHARE * F.col("whole"))
-    fixed = (F.col("low") == F.col("high")) & (F.col("pages") >= TEXT_PAGES)
-    classes = (elements.groupBy("host", "vector")
-               .agg(F.max("pages").alias("pages"), F.count_if(single).alias("size"),
-                    F.collect_list(F.when(holds, F.col("element"))).alias("articles"),
-                    F.collect_list(F.when(fixed, F.col("element"))).alias("fixed"))
-               .join(hosts, "host"))
-    frame = ((F.col("pages") >= SUPPORT * F.col("all_pages"))
-             | (F.col("pages") >= LAYOUT_SUPPORT * F.col("all_pages")) & (F.col("size") >= LAYOUT_ELEMENTS))
-    return classes.groupBy("host").agg(F.flatten(F.collect_list(F.when(frame, F.col("articles")))).alias("articles"),
-                                       F.flatten(F.collect_list("fixed")).alias("fixed"))
+             F.max("high").alias("high"), F.bit_xor(F.xxhash64("page", "n")).alias("vector")), f"{folder}/elements")
+    hosts = elements.where("depth = 0").select("host", F.col("pages").alias("all_pages")).where(F.col("all_pages") >= PAGES)
+    classes = elements.groupBy("host", "vector").agg(F.max("pages").alias("pages"), F.count_if(F.col("most") == 1).alias("size"))
+    frequent = classes.join(hosts, "host").where(
+        (F.col("pages") >= SUPPORT * F.col("all_pages"))
+        | (F.col("pages") >= LAYOUT_SUPPORT * F.col("all_pages")) & (F.col("pages") >= PAGES) & (F.col("size") >= LAYOUT_ELEMENTS))
+    members = elements.join(frequent.select("host", "vector"), ["host", "vector"]).where("most = 1")
+
+    # A class is valid if its elements come in one order on all pages.
+    order = F.xxhash64(F.transform(F.array_sort(F.collect_list(F.struct("at", "element"))), lambda t: t["element"]))
+    valid = (tokens.join(members.select("host", "vector", "element"), ["host", "element"])
+             .groupBy("host", "vector", "page").agg(order.alias("order"))
+             .groupBy("host", "vector").agg(F.min("order").alias("least"), F.max("order").alias("most"))
+             .where("least = most").select("host", "vector"))
+    holds = F.col("chars") >= ARTICLE_SHARE * F.col("whole")
+    return (members.join(valid, ["host", "vector"]).groupBy("host")
+            .agg(F.collect_list(F.when(holds, F.col("element"))).alias("articles"),
+                 F.collect_list(F.when(~holds & (F.col("low") == F.col("high")), F.col("element"))).alias("fixed")))
 
 
 def _article(page: str, articles: set[int], fixed: set[int]) -> str:
-    blocks = [(_element_keys(path), text) for path, aside, text in _blocks(page) if text is None or not aside]
-    # The innermost element of the page's own template.
-    depth, article = max(((len(keys), keys[-1]) for keys, text in blocks if text is None and keys[-1] in articles),
-                         default=(0, None))
-    inside = [(keys, text) for keys, text in blocks if text is not None and article in keys]
-    inside = inside or [(keys, text) for keys, text in blocks if text is not None]
-    changing = [text for keys, text in inside if keys[-1] not in fixed]
-    whole = [text for _, text in inside]
-    # An article is more than what surrounds it; if little is left, the fixed texts are the article.
-    return "\n\n".join(changing if 2 * sum(map(len, changing)) >= sum(map(len, whole)) else whole)
+    blocks = [(_element_keys(path), never, aside, text) for path, never, aside, text in _blocks(page)]
+    # The innermost slot of the page's own template that holds an article.
+    _, slot = max(((len(keys), keys[-1]) for keys, never, _, text in blocks if text is None and not never and keys[-1] in articles),
+                  default=(0, None))
+    inside = [text for keys, _, aside, text in blocks if text is not None and not aside and slot in keys and keys[-1] not in fixed]
+    return "\n\n".join(inside or [text for _, _, aside, text in blocks if text is not None and not aside])
 
 
 def _text(page: Column, articles: Column, fixed: Column) -> Column:

@@ -1,5 +1,8 @@
 """The pages are made up for the tests."""
 
+import time
+
+from lakewright.llm import templates
 from lakewright.llm.templates import extract_articles
 from lakewright.llm.warc import assemble_captures, read_records, write_captures
 
@@ -81,3 +84,28 @@ def test_captures_come_back_whole(spark, scratch):
 def test_no_pages(spark, scratch):
     write_captures(pages(spark, []), f"{scratch}/none")
     assert assemble_captures(read_records(spark, f"{scratch}/none")).count() == 0
+
+
+def test_template_tells_the_article_where_names_say_nothing(spark, words, monkeypatch):
+    """Everything around the article changes from page to page, and no name or tag gives it away."""
+    texts = [" ".join(words(90)) for _ in range(6)]
+    htmls = [f'<div class="ka"><p>{" ".join(words(5))}</p></div><div class="kb"><p>{text}</p><div class="kc"><p>Written by us</p></div></div>'
+             f'<div class="kd"><p>{" ".join(words(6))}</p></div>' for text in texts]
+    assert articles(spark, htmls) == texts
+    monkeypatch.setattr(templates, "PAGES", 100)
+    assert not set(articles(spark, htmls)) & set(texts)
+
+
+def test_a_class_without_one_order_is_no_template(spark, words):
+    parts = [f'<div class="k{'abc'[i]}"><p>Part {i} of all pages</p></div>' for i in range(3)]
+    orders = [parts, parts[::-1]] * 3
+    htmls = ["".join(order) + f"<p>{' '.join(words(60))}</p>" for order in orders]
+    assert all("Part 1 of all pages" in text for text in articles(spark, htmls))
+
+
+def test_broken_pages_take_linear_time():
+    for piece in ("<a ", "</script ", '<a "', "<!-", "<script>", '<p title=">', "<div <"):
+        begin = time.process_time()
+        templates._blocks(piece * (1_000_000 // len(piece)) + ">")
+        templates._blocks("<script>" + piece * (1_000_000 // len(piece)))
+        assert time.process_time() - begin < 5
