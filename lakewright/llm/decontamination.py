@@ -3,8 +3,8 @@
 Texts are compared by fingerprints: of every run of consecutive word k-grams, the
 one with the smallest hash is kept. Two texts that share ``WINDOW`` words in a row
 keep the same fingerprint inside them, so looking up a document's fingerprints
-among those of the benchmark finds every shared span. Each hit is then extended
-word by word to the whole span that both texts share.
+among those of the benchmark finds every document with a shared span. Its hits are then
+extended: each window of the document that an item has too belongs to a span.
 """
 
 from __future__ import annotations
@@ -48,68 +48,79 @@ def _fingerprints(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, grams[at]
 
 
+class _Table:
+    """Hashes of runs of words, each with the items that have it."""
+
+    def __init__(self, hashes: list[np.ndarray], items: list[int]):
+        owners = np.repeat(np.array(items, np.int64), [len(h) for h in hashes])
+        every = np.concatenate([np.zeros(0, np.uint64), *hashes])
+        order = np.lexsort((owners, every))
+        every, owners = every[order], owners[order]
+        new = np.append(True, (every[1:] != every[:-1]) | (owners[1:] != owners[:-1]))[:len(every)]
+        self._items = owners[new]
+        self.hashes, first = np.unique(every[new], return_index=True)
+        self._first = np.append(first, len(self._items))
+
+    def items(self, place: int) -> list[int]:
+        return self._items[self._first[place]:self._first[place + 1]].tolist()
+
+    def places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of these hashes are in the table, and where."""
+        if not len(self.hashes):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        known = np.flatnonzero(self.hashes[at] == hashes)
+        return known, at[known]
+
+
 class _Benchmark:
-    """Fingerprints of a bounded block of benchmark items."""
+    """Fingerprints and windows of a bounded block of benchmark items."""
 
     def __init__(self, ids: list[int], texts: list[str]):
-        self.ids = ids
-        self.words, self.bounds = word_hashes(pa.array(texts, pa.string()), SEPARATORS)
-        keys, at, short = [], [], {}
-        for item, (begin, end) in enumerate(zip(self.bounds, self.bounds[1:])):
-            if end - begin >= WINDOW:
-                positions, found = _fingerprints(self.words[begin:end])
-                keys.append(found)
-                at.append(np.c_[positions + begin, np.full(len(positions), item)])
-            elif end > begin:
-                short.setdefault(int(end - begin), []).append(item)
-        keys = np.concatenate([np.zeros(0, np.uint64), *keys])
-        at = np.concatenate([np.zeros((0, 2), np.int64), *at])
-        order = np.argsort(keys, kind="stable")
-        self.keys, self.at = keys[order], at[order]
-        self.short = {}
-        for length, items in short.items():  # such an item is a window as a whole
-            hashes = np.array([sequence_hashes(self.words[self.bounds[i]:self.bounds[i + 1]], length)[0]
-                               for i in items], np.uint64)
-            order = np.argsort(hashes, kind="stable")
-            self.short[length] = hashes[order], np.array(items)[order]
-
-    def hits(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Item, first and last word (exclusive) of every shared span; all texts at once."""
-        positions, found = _fingerprints(words)
-        for at, (where, item) in _matches(self.keys, self.at, found, positions):
-            text = np.searchsorted(bounds, at, "right") - 1
-            begin, end = self._extend(words, bounds[text], bounds[text + 1], at, where, item)
-            if end - begin >= WINDOW:
-                yield item, begin, end
-        for length, (keys, items) in self.short.items():
-            found = sequence_hashes(words, length)
-            for at, item in _matches(keys, items, found, np.arange(len(found))):
-                if at + length <= bounds[np.searchsorted(bounds, at, "right")]:
-                    yield item, at, at + length
-
-    def _extend(self, words, text_begin, text_end, at, where, item) -> tuple[int, int]:
-        left = min(at - text_begin, where - self.bounds[item])
-        right = min(text_end - at, self.bounds[item + 1] - where)
-        if right <= 0:
-            return at, at
-        same = words[at - left:at + right] == self.words[where - left:where + right]
-        breaks = np.flatnonzero(~same)
-        cut = np.searchsorted(breaks, left)
-        begin = breaks[cut - 1] + 1 if cut else 0
-        end = breaks[cut] if cut < len(breaks) else len(same)
-        return at - left + begin, at - left + end
-
-
-def _matches(keys, values, found, positions) -> Iterator[tuple]:
-    """Each position whose hash is among the sorted keys, with each value of that key."""
-    if not len(keys):
-        return
-    first = np.searchsorted(keys, found)
-    for i in np.flatnonzero(keys[np.minimum(first, len(keys) - 1)] == found):
-        at = first[i]
-        while at < len(keys) and keys[at] == found[i]:
-            yield positions[i], values[at]
-            at += 1
+        words, bounds = word_hashes(pa.array(texts, pa.string()), SEPARATORS)
+        items = [(i, words[a:b]) for i, a, b in zip(ids, bounds, bounds[1:])]
+        long = [(i, w) for i, w in items if len(w) >= WINDOW]
+        self.fingerprints = np.unique(np.concatenate([np.zeros(0, np.uint64), *[_fingerprints(w)[1] for _, w in long]]))
+        # A shorter item is a window as a whole.
+        self.tables = {length: _Table([sequence_hashes(w, length) for _, w in some], [i for i, _ in some])
+                       for length in range(1, WINDOW + 1)
+                       if (some := long if length == WINDOW else [(i, w) for i, w in items if len(w) == length])}
+
+    def spans(self, words: np.ndarray, bounds: np.ndarray) -> dict[int, tuple[list[dict], set[int]]]:
+        """For each text that shares a window: its shared spans in order, and the items they are of."""
+        found: dict[int, tuple[list[np.ndarray], set[int]]] = {}
+
+        def add(text: int, starts: np.ndarray, length: int, table: _Table, places: np.ndarray) -> None:
+            spans, items = found.setdefault(text, ([], set()))
+            spans.append(np.c_[starts, starts + length])
+            for place in np.unique(places):
+                items.update(table.items(place))
+
+        for length, table in self.tables.items():
+            if length == WINDOW:
+                at, hashes = _fingerprints(words)
+                texts = np.unique(np.searchsorted(bounds, at[np.isin(hashes, self.fingerprints)], "right") - 1).tolist()
+                for text in texts:
+                    starts, places = table.places(sequence_hashes(words[bounds[text]:bounds[text + 1]], length))
+                    if len(starts):
+                        add(text, starts, length, table, places)
+                continue
+            starts, places = table.places(sequence_hashes(words, length))
+            texts = np.searchsorted(bounds, starts, "right") - 1
+            whole = starts + length <= bounds[texts + 1]
+            starts, places, texts = starts[whole], places[whole], texts[whole]
+            for text in np.unique(texts).tolist():
+                own = texts == text
+                add(text, starts[own] - bounds[text], length, table, places[own])
+        return {text: (_merged(np.concatenate(spans)), items) for text, (spans, items) in found.items()}
+
+
+def _merged(spans: np.ndarray) -> list[dict]:
+    """Spans that overlap or touch, joined."""
+    spans = spans[np.argsort(spans[:, 0], kind="stable")]
+    reach = np.maximum.accumulate(spans[:, 1])
+    begins = np.append(True, spans[1:, 0] > reach[:-1])
+    return [{"first": a, "last": b} for a, b in zip(spans[begins, 0].tolist(), reach[np.append(begins[1:], True)].tolist())]
 
 
 def _find(text: Column, ids: list[int], texts: list[str]) -> Column:
@@ -119,17 +130,11 @@ def _find(text: Column, ids: list[int], texts: list[str]) -> Column:
     @F.arrow_udf("struct<n_words long, spans array<struct<first long, last long>>, items array<long>>")
     def find(texts: pa.Array) -> pa.Array:
         words, bounds = word_hashes(texts, SEPARATORS)
-        spans: list[set] = [set() for _ in range(len(texts))]
-        items: list[set] = [set() for _ in range(len(texts))]
-        for item, begin, end in set(benchmark.hits(words, bounds)):
-            text = np.searchsorted(bounds, begin, "right") - 1
-            spans[text].add((int(begin - bounds[text]), int(end - bounds[text])))
-            items[text].add(benchmark.ids[item])
+        found = benchmark.spans(words, bounds)
+        spans, items = zip(*[found.get(text, ((), ())) for text in range(len(texts))]) if len(texts) else ((), ())
         return pa.StructArray.from_arrays(
-            [pa.array(np.diff(bounds)),
-             pa.array([[{"first": a, "last": b} for a, b in sorted(s)] for s in spans],
-                      pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))),
-             pa.array([sorted(i) for i in items], pa.list_(pa.int64()))], ["n_words", "spans", "items"])
+            [pa.array(np.diff(bounds)), pa.array(spans, pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))),
+             pa.array(map(sorted, items), pa.list_(pa.int64()))], ["n_words", "spans", "items"])
     return find(text)
 
 
@@ -162,15 +167,17 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, column: str = "leaks"
     with a null id or text are left out. The benchmark is searched for in blocks of
     bounded size, one pass over the documents for each.
     """
-    found = None
+    found, more = None, "more"
+    while more in [column, *documents.columns]:
+        more = f"_{more}"
     for block in _blocks(benchmark):
         if found is None:
             found = documents.withColumn(column, _find(F.col("text"), *block))
             continue
         found = write_layer(found, f"{new_workspace(documents.sparkSession, 'leaks')}/found")
-        found = found.withColumn("__more", _find(F.col("text"), *block)).withColumn(column, F.struct(
+        found = found.withColumn(more, _find(F.col("text"), *block)).withColumn(column, F.struct(
             F.col(f"{column}.n_words"),
-            F.array_sort(F.array_union(f"{column}.spans", "__more.spans")).alias("spans"),
-            F.array_sort(F.array_union(f"{column}.items", "__more.items")).alias("items"))).drop("__more")
+            F.array_sort(F.array_union(f"{column}.spans", f"{more}.spans")).alias("spans"),
+            F.array_sort(F.array_union(f"{column}.items", f"{more}.items")).alias("items"))).drop(more)
     return found.withColumn(column, F.col(column).withField(
         "n_hit", F.expr(_COVERED.format(spans=f"`{column}`.spans"))))

@@ -18,6 +18,8 @@ GRAMS = (2, 3)
 #: Expected training documents per language, where there are more.
 SAMPLE_PER_LANGUAGE = 2_000
 UNKNOWN = "und"
+#: Characters whose n-grams are held at once; longer texts are counted first.
+BLOCK_CHARS = 1 << 17
 
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
@@ -31,18 +33,25 @@ class LanguageModel:
     log_grams: np.ndarray
 
 
-def _buckets(text: str) -> np.ndarray:
-    """The bucket of every n-gram of a text, lower-cased and framed by spaces."""
-    codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), np.uint32)
-    found = []
-    for size in GRAMS:
-        count = len(codes) - size + 1
-        mixed = np.full(count, size, np.uint32)
-        for at in range(size):
-            mixed = (mixed ^ codes[at:at + count]) * _FACTORS[at]
-            mixed ^= mixed >> np.uint32(15)
-        found.append(mixed % np.uint32(BUCKETS))
-    return np.concatenate(found)
+def _buckets(text: str) -> Iterator[np.ndarray]:
+    """The buckets of all n-grams of a text, lower-cased and framed by spaces, ``BLOCK_CHARS`` characters at once."""
+    text = f" {text.lower()} "
+    for begin in range(0, len(text), BLOCK_CHARS):
+        codes = np.frombuffer(text[begin:begin + BLOCK_CHARS + max(GRAMS) - 1].encode("utf-32-le", "replace"), np.uint32)
+        found = []
+        for size in GRAMS:
+            count = max(0, min(len(codes) - size + 1, BLOCK_CHARS))
+            mixed = np.full(count, size, np.uint32)
+            for at in range(size):
+                mixed = (mixed ^ codes[at:at + count]) * _FACTORS[at]
+                mixed ^= mixed >> np.uint32(15)
+            found.append(mixed % np.uint32(BUCKETS))
+        yield np.concatenate(found)
+
+
+def _counts(text: str) -> np.ndarray:
+    """How often each bucket occurs in a text."""
+    return sum(np.bincount(found, minlength=BUCKETS) for found in _buckets(text))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,7 +59,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
             total = counts.setdefault(lang, np.zeros(BUCKETS, np.int64))
-            total += np.bincount(_buckets(text), minlength=BUCKETS)
+            total += _counts(text)
     for lang, total in counts.items():
         at = np.flatnonzero(total)
         yield pa.record_batch({"lang": pa.array([lang] * len(at), pa.string()),
@@ -95,9 +104,12 @@ def language_of(text: Column, model: LanguageModel | None) -> Column:
     def predict(texts: pa.Array) -> pa.Array:
         langs, scores = [], []
         for run in batched([t if _has_letter(t) else "" for t in texts.to_pylist()]):
-            grams = [_buckets(t) for t in run]
+            grams = [next(_buckets(t if len(t) + 2 <= BLOCK_CHARS else "")) for t in run]
             starts = np.cumsum([0, *map(len, grams[:-1])])
             total = np.add.reduceat(model.log_grams[np.concatenate(grams)], starts, dtype=np.float64)
+            for i, t in enumerate(run):
+                if len(t) + 2 > BLOCK_CHARS:
+                    total[i] = _counts(t) @ model.log_grams.astype(np.float64)
             total += model.log_prior
             best = total.argmax(1)
             chance = 1 / np.exp(total - total.max(1, keepdims=True)).sum(1)

@@ -1,7 +1,12 @@
 """Quality and language are judged by accuracy on documents kept out of the training."""
 
+import random
+import tracemalloc
+
+import numpy as np
 from pyspark.sql import functions as F
 
+from lakewright.llm import language
 from lakewright.llm.language import fit_language, language_of
 from lakewright.llm.quality import fit_quality, quality_score
 
@@ -37,3 +42,16 @@ def test_language_of_held_out_documents(spark):
     assert [got[i].lang for i in (900, 901, 902)] == ["und"] * 3
     assert fit_language(table.where("lang = 'zz'")) is None
     assert table.select(language_of(F.col("text"), None).alias("p")).first().p.lang == "und"
+
+
+def test_language_of_a_very_long_text_needs_little_memory():
+    source = random.Random(3)
+    model = language.LanguageModel(("a", "b"), np.zeros(2), np.log(np.random.default_rng(1).random((language.BUCKETS, 2), np.float32)))
+    text = "".join(source.choices("abcdefg hijk é", k=300_000))
+    whole = np.concatenate(list(language._buckets(text)))
+    assert len(whole) == sum(len(text) + 3 - size for size in language.GRAMS)
+    assert (language._counts(text) == np.bincount(whole, minlength=language.BUCKETS)).all()
+    tracemalloc.start()
+    assert language._counts(text * 66) @ model.log_grams is not None  # 20 million characters
+    assert tracemalloc.get_traced_memory()[1] < 400 << 20
+    tracemalloc.stop()

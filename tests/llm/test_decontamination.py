@@ -1,4 +1,5 @@
 import re
+import time
 
 from lakewright.llm import decontamination as module
 
@@ -41,3 +42,18 @@ def test_empty_tables(spark, documents):
     none = spark.createDataFrame([], "item_id long, text string")
     assert module.find_leaks(documents([(1, "a b")]), none).first().leaks.n_hit == 0
     assert module.find_leaks(documents([]), none).count() == 0
+
+
+def test_a_million_repeated_words_take_seconds(spark, documents):
+    items = spark.createDataFrame([(1, "same " * 200), (2, "other " * 200)], "item_id long, text string")
+    begin = time.monotonic()
+    found = module.find_leaks(documents([(1, "same " * 1_000_000), (2, "x " * 20 + "same " * 9)]), items).orderBy("doc_id").collect()
+    assert [(r.leaks.n_hit, r.leaks["items"]) for r in found] == [(1_000_000, [1]), (0, [])]
+    assert time.monotonic() - begin < 60
+
+
+def test_a_document_column_may_have_any_name(spark, documents, monkeypatch):
+    monkeypatch.setattr(module, "BLOCK_CHARS", 5)
+    items = spark.createDataFrame([(1, "one two"), (2, "three four")], "item_id long, text string")
+    table = documents([(1, "one two three")]).withColumnRenamed("n", "more")
+    assert module.find_leaks(table, items).columns == table.columns
