@@ -13,6 +13,7 @@ from lakewright.plans import model as M
 from lakewright.plans import reports as R
 from lakewright.plans.dimensions import dim_customer
 from lakewright.plans.lakehouse import Lakehouse
+from lakewright.plans.rebuild import Rebuild
 from lakewright.plans.warehouse import Warehouse
 from lakewright.session import new_workspace
 
@@ -71,6 +72,16 @@ def sales_customer_version(spark: SparkSession, source_dir: str, exports: dict[d
     return H.sales_customer_version(lakehouse(spark, source_dir, "versions").sales(), customer_history(spark, exports))
 
 
+def full_rebuild(spark: SparkSession, inbox: str) -> DataFrame:
+    """Build everything from the files of an inbox, twice; the second run finds no new files.
+
+    Returns the rows that each run added to each warehouse table.
+    """
+    rebuild = Rebuild(spark, inbox, new_workspace(spark, "rebuild"))
+    rows = [(run, table, added) for run in (1, 2) for table, added in rebuild.run(LOAD_TIME).rows_added.items()]
+    return rows_table(spark, rows, "run bigint, table_name string, rows_added bigint")
+
+
 def batch_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     _, wh = _two_batches(spark, source_dir)
     return batch_count_table(wh)

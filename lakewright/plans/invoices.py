@@ -69,8 +69,8 @@ def kept_pages(pages: DataFrame) -> DataFrame:
         F.col("_p.text").alias("text"))
 
 
-def parse_pages(kept: DataFrame) -> DataFrame:
-    """Header fields of each kept page plus its matched line rows (an array)."""
+def parse_pages(kept: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Header fields of each kept page plus its matched line rows (an array), and the columns of ``keep``."""
     t = F.col("text")
     return kept.select(
         "salesorderid",
@@ -90,6 +90,7 @@ def parse_pages(kept: DataFrame) -> DataFrame:
         _first(t, r"Customer #([0-9]+)[ \t]*\(Acct").try_cast("bigint").alias("customer_id"),
         strip_ws(_first(t, r"Customer #[0-9]+[ \t]*\(Acct[ \t]*([^)\n]*)\)")).alias("customer_account"),
         _line_rows(t).alias("line_rows"),
+        *(keep or []),
     )
 
 

@@ -62,6 +62,10 @@ class Lakehouse:
             return self._tables[f"bronze/{name}"]
         return read_source(self.spark, self.source_dir, name)
 
+    def use(self, key: str, table: DataFrame) -> None:
+        """Take ``table`` for a layer table such as ``bronze/order_lines`` instead of building it."""
+        self._tables[key] = table
+
     def bronze(self, names: list[str]) -> None:
         """Copy raw tables into the build's bronze layer, which later stages then read."""
         run_all({n: (lambda n=n: self._materialise(f"bronze/{n}", lambda: self.raw(n))) for n in names})
