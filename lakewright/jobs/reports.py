@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakewright.jobs.common import lakehouse
 from lakewright.plans import reports as R
+from lakewright.session import new_workspace
+from lakewright.sources.tables import write_layer
 
 
 def _gold(spark, source_dir, *names):
@@ -35,7 +37,8 @@ def revenue_by_territory(spark: SparkSession, source_dir: str) -> DataFrame:
 def category_quadrants(spark: SparkSession, source_dir: str) -> DataFrame:
     g = _gold(spark, source_dir, "fact_sales", "fact_sentiment", "dim_product")
     rxs = R.revenue_x_sentiment(g["fact_sales"], g["fact_sentiment"], g["dim_product"])
-    return R.category_quadrants(rxs)
+    # Written first, since both medians and the result read it.
+    return R.category_quadrants(write_layer(rxs, f"{new_workspace(spark, 'report')}/categories"))
 
 
 def aspect_pain_points(spark: SparkSession, source_dir: str) -> DataFrame:

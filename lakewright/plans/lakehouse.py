@@ -117,7 +117,9 @@ class Lakehouse:
         return self._materialise(key, lambda: conform_table(self.raw(name), TABLE_SPECS[name]))
 
     def typed(self, name: str) -> DataFrame:
-        """Typed export table with repeated rows kept (not materialised)."""
+        """Typed export table: the written one if there is, else with repeated rows kept and not written."""
+        if f"silver/{name}" in self._tables:
+            return self._tables[f"silver/{name}"]
         return type_table(self.raw(name), TABLE_SPECS[name])
 
     def parsed_pages(self, write: bool = False) -> DataFrame:
