@@ -31,7 +31,10 @@ def _spare_name(docs: DataFrame, name: str) -> str:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects.
+
+    A null text is judged like an empty one, and repeated rows are judged alike.
+    """
     model = fit_quality(docs, read_source(spark, sf_dir, "labels"))
     return docs.where(quality_score(F.col("text"), model) >= GOOD)
 
@@ -57,20 +60,23 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def keep_unleaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark. A null text holds none."""
     column = _spare_name(docs, "leaks")
     found = find_leaks(docs, read_source(spark, sf_dir, "benchmark"), column)
     return found.where(F.col(f"{column}.n_hit") == 0).select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data in the texts by its kind, and count the characters anew."""
+    """Replace personal data in the texts by its kind, and count the characters anew. A null text stays null."""
     docs = docs.withColumn("text", redact(F.col("text"), fit_secrets(docs)))
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into token ids and place every piece in a training sequence."""
+    """Cut the documents into token ids and place every piece in a training sequence.
+
+    A null text counts as empty, and leaves only the id that ends a document.
+    """
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
