@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakewright.functions.coerce import decimal_text, line_total, whole_number
+from lakewright.functions.coerce import line_total
 from lakewright.jobs.common import lakehouse
 from lakewright.jobs.conforming import LINE_TOTAL_SQL
 from lakewright.jobs.gold import DIM_PRODUCT_SQL, FACT_INVENTORY_SQL, FACT_SALES_SQL, FACT_SENTIMENT_SQL
@@ -21,8 +21,8 @@ def product_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders whose exported lines were lost or counted twice on the way to the sales table."""
     lh = lakehouse(spark, source_dir, "report")
-    lines = lh.raw("order_lines").dropDuplicates(["salesorderdetailid"])
-    total = line_total(whole_number("orderqty"), decimal_text("unitprice"), decimal_text("unitpricediscount"))
+    lines = lh.typed("order_lines").dropDuplicates(["salesorderdetailid"])
+    total = line_total("orderqty", "unitprice", "unitpricediscount")
     return R.sales_reconciliation(lines.select("salesorderid", total.alias("line_total")), lh.sales())
 
 

@@ -31,3 +31,10 @@ def test_order_line_scan_is_pruned(spark, sf001, capsys):
     schemas = [line for line in text.splitlines() if "ReadSchema" in line and "salesorderdetailid" in line]
     assert schemas and all("carriertrackingnumber" not in s and "modifieddate" not in s
                            for s in schemas)
+
+
+def test_rows_of_a_page_are_cut_out_once(spark, sf001, capsys):
+    text = plan_text(silver.offline_sales(spark, sf001), capsys)
+    for line in text.splitlines():
+        assert line.count("Product No") <= 1
+    assert "size(filter(" not in text
