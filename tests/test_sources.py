@@ -157,3 +157,13 @@ def test_layer_round_trip_and_missing_layer(spark, scratch):
     assert back.count() == 2 and back.schema == df.schema
     with pytest.raises(FileNotFoundError):
         read_layer(spark, f"{scratch}/bronze/never")
+
+
+def test_joined_files_are_written_row_by_row(spark, scratch):
+    """Files far longer than a batch of rows, each with its own rows in order."""
+    n = 45_000
+    rows = spark.range(n).selectExpr("concat('f', id % 3, '.txt') AS path", "-id AS place", "cast(id AS string) AS text")
+    assert FS.write_joined_files(rows, f"{scratch}/out", "path", "place", "text", "[", ",", "]") == 3
+    for k in range(3):
+        with open(f"{scratch}/out/f{k}.txt") as f:
+            assert f.read() == "[" + ",".join(str(i) for i in reversed(range(k, n, 3))) + "]"
