@@ -26,7 +26,7 @@ def load_window(lh: Lakehouse, wh: Warehouse, window, tables=None, **kwargs):
     """Build the model for ``window`` and load it as one batch."""
     gold = lh.tables(tables, window) if tables else lh.gold(window)
     names = tables or list(gold)
-    model = {n: M.finalize(n, gold[n]) for n in names}
+    model = {n: M.finalize(n, gold[n], number=False) for n in names}
     return wh.load(model, window.as_of, window.label, loaded_at=LOAD_TIME, **kwargs)
 
 

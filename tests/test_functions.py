@@ -74,6 +74,19 @@ def test_clean_text(spark):
     assert got == ["RT : great bike", "mail a.com", "", "many spaces"]
 
 
+def test_clean_text_white_space(spark):
+    got = one_col(spark, ["a b", "a  b", "a\u00a0b", "a \u2003 b", "\u0085a\n", " # ", "a \n"], clean_text)
+    assert got == ["a b", "a b", "a b", "a b", "a", "", "a"]
+
+
+def test_white_space_around_numbers_and_times(spark):
+    gap = "\t\n\x0b\f\r "
+    assert one_col(spark, [f"{gap}1.5{gap}", "1 .5", "1\u00a0"], C.decimal_text) == [Decimal("1.5000"), None, None]
+    assert one_col(spark, [f"{gap}+2.00{gap}", "2 .0", "- 2"], C.whole_number) == [2, None, None]
+    assert [str(t) for t in one_col(spark, [f"{gap}2023-04-05{gap}", "2023-04-05  01:00:00"], C.timestamp_text)] \
+        == ["2023-04-05 00:00:00", "None"]
+
+
 def test_labels(spark):
     norm = one_col(spark, [" POSITIVE ", "negative", "mixed", None], normalize_label)
     assert norm == ["positive", "negative", "mixed", ""]
