@@ -122,3 +122,12 @@ def test_unchanged_invoices_are_not_parsed_again(spark, scratch):
     pages.withColumn("text", F.lit(STORE_PAGE)).write.mode("append").parquet(f"{scratch}/in/invoice_pages.parquet")
     assert refreshed()
     assert silver.invoice_silver(spark, f"{scratch}/in", f"{scratch}/lake").count() == 2
+
+
+def test_each_invoice_row_is_split_once(spark):
+    parsed = spark.createDataFrame([(1, ["Lamp LA-1 2 $1,234.50 5% $2,345.55"])], "salesorderid bigint, line_rows array<string>")
+    lines = I.explode_lines(parsed)
+    assert str(lines._jdf.queryExecution().optimizedPlan()).count("split(_row") == 1
+    row = lines.first()
+    assert (row.product_name, row.product_number, row.qty) == ("Lamp", "LA-1", 2)
+    assert [str(v) for v in (row.unit_price, row.disc_pct, row.line_total)] == ["1234.5000", "0.0500", "2345.5500"]
