@@ -1,14 +1,14 @@
 """Load newly arrived orders and invoices into the warehouse as batches.
 
 Order headers, order lines and invoice pages arrive as Parquet files in
-three folders. One stream over the three (as a union of envelopes) drives
-``foreachBatch``. Each micro-batch:
+three folders. One stream over the three (as a union of envelopes, each holding a row of one
+table) drives ``foreachBatch``. Each micro-batch:
 
-1. appends its rows to the arrived tables, which are partitioned by a hash of the order id,
+1. writes its rows once, partitioned by their table and a hash of the order id,
 2. collects the order ids it touches (a line may arrive before its header,
    a page may repeat an invoice),
-3. rebuilds the sales lines of those orders only, from the rows that arrived so
-   far in the partitions of these orders, and
+3. rebuilds the sales lines of those orders only, once, from its own rows and the earlier ones
+   in the partitions of these orders, and
 4. loads them as one warehouse batch recording the micro-batch id: new sales lines
    are added, and lines that differ now or are gone are replaced.
 
@@ -24,7 +24,6 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from lakewright.operators.windows import BatchWindow, sales_bounds
 from lakewright.plans import dimensions as D
@@ -34,6 +33,8 @@ from lakewright.plans.invoices import INVOICE_NO, kept_pages, parse_pages
 from lakewright.plans.model import finalize
 from lakewright.plans.sales import offline_sales, online_sales, unified_sales
 from lakewright.plans.warehouse import Warehouse
+from lakewright.session import new_workspace
+from lakewright.sources.tables import write_layer
 from lakewright.streaming.inbox import NO_AGE_LIMIT
 
 STREAMED = ("order_headers", "order_lines", "invoice_pages")
@@ -56,12 +57,18 @@ class SalesStreamLoader:
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64("_order"), F.lit(self.buckets)).cast("int")
 
-    def _arrived(self, table: str, affected: DataFrame, buckets: list[int]) -> DataFrame:
-        """Arrived rows of the affected orders, read from their buckets only."""
-        schema = self.input_schemas[table]
-        stored = StructType([*schema.fields, StructField("_order", LongType()), StructField("_bucket", IntegerType())])
-        return self.spark.read.schema(stored).parquet(f"{self.arrived_root}/{table}") \
-            .where(F.col("_bucket").isin(buckets)).join(affected, "_order", "left_semi").select(*schema.names)
+    def _stored(self) -> DataFrame:
+        """All arrived rows: a struct column for each table, of which one is set."""
+        tables = ", ".join(f"{t} {self.input_schemas[t].simpleString()}" for t in STREAMED)
+        return self.spark.read.schema(f"{tables}, _order bigint, stream_batch bigint, _table string, _bucket int") \
+            .parquet(self.arrived_root)
+
+    def _arrived(self, table: str, affected: DataFrame, buckets: list[int], batch_id: int) -> DataFrame:
+        """Arrived rows of the affected orders: all of this micro-batch, and earlier ones from their buckets only."""
+        rows = self._stored().where(F.col("_table") == table)
+        earlier = rows.where((F.col("stream_batch") != batch_id) & F.col("_bucket").isin(buckets)) \
+            .join(affected, "_order", "left_semi")
+        return rows.where(F.col("stream_batch") == batch_id).select(f"{table}.*").unionByName(earlier.select(f"{table}.*"))
 
     def committed_stream_batches(self) -> set[int]:
         b = self.warehouse.batches()
@@ -71,36 +78,36 @@ class SalesStreamLoader:
     def __call__(self, envelopes: DataFrame, batch_id: int) -> None:
         if batch_id in self.committed_stream_batches():
             return
-        touched = []
-        for table in STREAMED:
-            rows = envelopes.where(F.col("table") == table)
-            schema = self.input_schemas[table]
-            parsed = rows.select(F.from_json("row", schema).alias("r")).select("r.*")
-            order = F.regexp_extract("text", INVOICE_NO, 1) if table == "invoice_pages" else F.col("salesorderid")
-            parsed = parsed.withColumn("_order", order.try_cast("bigint")).where("_order is not null") \
-                .withColumn("_bucket", self._bucket())
-            # Replays rewrite the same batch folder, so arrivals never double.
-            folder = f"{self.arrived_root}/{table}/stream_batch={batch_id}"
-            parsed.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(folder)
-            touched.append(self.spark.read.schema("_order bigint").parquet(folder).select("_order"))
-        affected = touched[0].unionByName(touched[1]).unionByName(touched[2]).distinct()
-        self.load_orders(affected, batch_id)
-
-    def load_orders(self, affected: DataFrame, batch_id: int) -> None:
+        table = F.coalesce(*[F.when(F.col(t).isNotNull(), t) for t in STREAMED])
+        order = F.coalesce(F.col("order_headers.salesorderid").try_cast("bigint"),
+                           F.col("order_lines.salesorderid").try_cast("bigint"),
+                           F.regexp_extract("invoice_pages.text", INVOICE_NO, 1).try_cast("bigint"))
+        # Replays rewrite the same batch folder, so arrivals never double.
+        envelopes.withColumns({"_table": table, "_order": order}).where("_order is not null") \
+            .withColumn("_bucket", self._bucket()).hint("rebalance", "_table", "_bucket") \
+            .write.mode("overwrite").partitionBy("_table", "_bucket").parquet(f"{self.arrived_root}/stream_batch={batch_id}")
+        self.load_orders(batch_id)
+
+    def load_orders(self, batch_id: int) -> None:
+        """Rebuild and load the sales lines of all orders that a micro-batch touches."""
+        workspace = new_workspace(self.spark, "stream_batch")
+        affected = write_layer(self._stored().where(F.col("stream_batch") == batch_id).select("_order").distinct(),
+                               f"{workspace}/orders")
         buckets = [r[0] for r in affected.select(self._bucket()).distinct().collect()]
-        headers, lines, pages = (self._arrived(t, affected, buckets) for t in STREAMED)
+        headers, lines, pages = (self._arrived(t, affected, buckets, batch_id) for t in STREAMED)
         products = conform_table(self.read_static("products"), TABLE_SPECS["products"])
-        sales = unified_sales(
+        # Written once: the dates, two dimensions and the fact are all taken from these lines.
+        sales = write_layer(unified_sales(
             online_sales(type_table(headers, TABLE_SPECS["order_headers"]),
                          type_table(lines, TABLE_SPECS["order_lines"]), products),
-            offline_sales(parse_pages(kept_pages(pages)), products))
+            offline_sales(parse_pages(kept_pages(pages)), products)), f"{workspace}/sales")
         _, last = sales_bounds(sales)
         # Without a dated sale there is nothing to add, but stored lines may have to go.
         window = BatchWindow("full", None, last or dt.date.min, last, f"full<= {last:%Y-%m-%d}" if last else "no dated sales")
         dims = self.sales_dimensions(sales, products)
-        fact = FX.fact_sales(sales, window, dims)
+        fact = write_layer(FX.fact_sales(sales, window, dims), f"{workspace}/fact_sales")
         model = {name: finalize(name, dims[name]) for name in SALES_DIMENSIONS}
-        model["fact_sales"] = finalize("fact_sales", fact)
+        model["fact_sales"] = finalize("fact_sales", fact, number=False)
         self.warehouse.load(model, last, window.label, stream_batch_id=batch_id,
                             revise={"fact_sales": affected.select(F.col("_order").alias("sales_order_id"))})
 
@@ -120,12 +127,12 @@ class SalesStreamLoader:
 
 
 def envelope_stream(spark: SparkSession, inputs_root: str, schemas: dict) -> DataFrame:
-    """The three input folders as one stream of (table, row as JSON)."""
+    """The three input folders as one stream with a struct column for each table, of which one is set."""
     streams = []
     for table in STREAMED:
         s = spark.readStream.schema(schemas[table]).option("maxFileAge", NO_AGE_LIMIT).parquet(f"{inputs_root}/{table}")
-        streams.append(s.select(F.lit(table).alias("table"),
-                                F.to_json(F.struct(*s.columns)).alias("row")))
+        streams.append(s.select(*[(F.struct(*s.columns) if t == table else F.lit(None).cast(schemas[t])).alias(t)
+                                  for t in STREAMED]))
     return streams[0].unionByName(streams[1]).unionByName(streams[2])
 
 
