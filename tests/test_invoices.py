@@ -131,3 +131,12 @@ def test_each_invoice_row_is_split_once(spark):
     row = lines.first()
     assert (row.product_name, row.product_number, row.qty) == ("Lamp", "LA-1", 2)
     assert [str(v) for v in (row.unit_price, row.disc_pct, row.line_total)] == ["1234.5000", "0.0500", "2345.5500"]
+
+
+def test_kept_pages_are_parsed_by_all_tasks_of_a_shuffle(spark):
+    # Numbered copies of the made-up page: a few short texts, which Spark would give to one task.
+    pages = spark.createDataFrame([(f"p{i}", 1, PAGE.replace("SO100", f"SO{i}")) for i in range(100)],
+                                  "path string, source_page bigint, text string")
+    parsed = I.parse_pages(I.kept_pages(pages))
+    assert parsed.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
+    assert parsed.count() == 100
