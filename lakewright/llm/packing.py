@@ -11,11 +11,12 @@ from __future__ import annotations
 import functools
 import itertools
 import os
-import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,71 +28,90 @@ from lakewright.sources.tables import write_layer
 CAPACITY = 2048
 #: Tokens in the smallest class.
 SMALLEST = 8
+#: Characters that a worker splits into words at once.
+BATCH_CHARS = 1 << 22
 #: Bytes of memory, about, that a worker spends on the ids of known words.
 CACHE_BYTES = 160 << 20
-#: Memory of a known word beyond its letters and ids.
-ENTRY_BYTES = 200
+#: Memory of a known word beyond its letters and ids, most of it while words are looked up.
+ENTRY_BYTES = 100
 
-#: A stop after a letter or digit, where a token ends in any case.
-_STOP = re.compile(r"[.,](?<=[^\W_].)")
+#: A stop after a plain letter or digit, where a token ends in any case. Some other letters
+#: are normalised to a letter and a mark, which forms a token with the stop.
+_STOP = r"([A-Za-z0-9])([.,])"
 
 _SCHEMA = """doc_id long, start long, length long, ids binary, doc_tokens long,
              task int, pieces int, bin long, rank int, offset long, full boolean"""
 
 
+def _entries(words: pa.Array, ids: pa.Array) -> pa.RecordBatch:
+    return pa.record_batch([words, ids], ["word", "ids"])
+
+
 class WordTokenizer:
     """Ids of whole texts, for a tokenizer whose tokens never cross white space.
 
-    Distinct words are encoded once and remembered, in two generations: when the newer one
-    has used half of ``CACHE_BYTES``, the older one is dropped, with all words that no text
-    has used since. ``encode`` gives the ids as little-endian unsigned 32-bit integers.
+    Texts are split into words, and their ids joined, as Arrow arrays. Distinct words are encoded
+    once and remembered, in two generations: when the newer one has used half of ``CACHE_BYTES``,
+    the older one is dropped, with all words that no text has used since. ``encode`` gives the
+    ids as little-endian unsigned 32-bit integers.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
-        self._bytes = 0
-        ends = [t.endswith("</w>") for t, _ in sorted(self._tokenizer.get_vocab().items(), key=lambda x: x[1])]
-        self._ends = np.array(ends)
-
-    def _learn(self, words: set[str]) -> dict[str, bytes]:
+        self._known = self._older = _entries(pa.array([], pa.large_string()), pa.array([], pa.large_binary()))
+        self._plain = self._keeps_letters()
+
+    def _keeps_letters(self) -> bool:
+        """Whether a run of the letters A-Z reaches the model as one word, in lower case."""
+        letters, steps = string.ascii_lowercase, self._tokenizer
+        if not steps.normalizer or not steps.pre_tokenizer:
+            return False
+        return (steps.normalizer.normalize_str(string.ascii_uppercase + letters) == 2 * letters
+                and [word for word, _ in steps.pre_tokenizer.pre_tokenize_str(letters)] == [letters]
+                and not any(t.content.isalpha() for t in steps.get_added_tokens_decoder().values()))
+
+    def _learn(self, words: list[str]) -> pa.Array:
         """The ids of words, each encoded by itself."""
-        learned = {}
-        plain = [w for w in words if w.isalpha()]
-        rest = words.difference(plain)
-        if plain:  # one letter run is one word to the tokenizer, and ends in an end-of-word token
-            ids = np.array(self._encode([" ".join(plain)])[0], "<u4")
-            cuts = (np.flatnonzero(self._ends[ids]) + 1) * 4
-            if len(cuts) == len(plain):
-                data = ids.tobytes()
-                learned.update(zip(plain, (data[a:b] for a, b in zip([0, *cuts], cuts))))
+        model, ids, rest = self._tokenizer.model, [], []
+        for word in words:
+            if self._plain and word.isascii() and word.isalpha():
+                ids.append([token.id for token in model.tokenize(word.lower())])
             else:
-                rest = words
-        if rest:
-            rest = list(rest)
-            learned.update(zip(rest, (np.array(i, "<u4").tobytes() for i in self._encode(rest))))
-        return learned
-
-    def _remember(self, words: set[str]) -> None:
-        """Make sure that all these words are known."""
-        if self._bytes > CACHE_BYTES // 2:
-            self._older, self._known, self._bytes = self._known, {}, 0
-        new = words.difference(self._known)
-        used = {w: self._older[w] for w in new.intersection(self._older)}
-        for found in (used, self._learn(new.difference(used)) if len(used) < len(new) else {}):
-            self._known.update(found)
-            self._bytes += sum(map(len, found)) + sum(map(len, found.values())) + ENTRY_BYTES * len(found)
-
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+                rest.append(len(ids))
+                ids.append([])
+        others = self._tokenizer.encode_batch_fast([words[i] for i in rest], add_special_tokens=False)
+        for i, found in zip(rest, others):
+            ids[i] = found.ids
+        ends = np.cumsum([0, *map(len, ids)], dtype="<i8") * 4
+        data = np.fromiter(itertools.chain.from_iterable(ids), "<u4", ends[-1] // 4)
+        return pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, which are all known afterwards."""
+        if self._known.nbytes + ENTRY_BYTES * len(self._known) > CACHE_BYTES // 2:
+            self._older, self._known = self._known, self._known.slice(0, 0)
+        place = pc.index_in(words, value_set=self._known["word"])
+        new = words.filter(place.is_null())
+        before = pc.index_in(new, value_set=self._older["word"])
+        used, unknown = self._older.take(before.drop_null()), new.filter(before.is_null())
+        # Where the new words come to lie: those of the older generation first.
+        old = before.is_valid().to_numpy(zero_copy_only=False)
+        place = place.fill_null(-1).to_numpy().copy()
+        place[place < 0] = len(self._known) + np.where(old, np.cumsum(old), len(used) + np.cumsum(~old)) - 1
+        self._known = pa.concat_batches([self._known, used, _entries(unknown, self._learn(unknown.to_pylist()))])
+        return self._known["ids"].take(pa.array(place))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [_STOP.sub(r" \g<0>", t).replace("\n", " ").split(" ") for t in texts]
-        self._remember(set(itertools.chain.from_iterable(split)))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+        spaced = pc.replace_substring_regex(pa.array(texts, pa.large_string()), _STOP, r"\1 \2")
+        split = pc.split_pattern(pc.replace_substring(spaced, "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        ids = self._encode_words(words.dictionary).take(words.indices)
+        _, ends, data = ids.buffers()
+        ends = np.frombuffer(ends, "<i8")[split.offsets.to_numpy()].tolist()
+        data = memoryview(data or b"")
+        return [bytes(data[a:b]) for a, b in itertools.pairwise(ends)]
 
 
 @functools.lru_cache(maxsize=2)
@@ -126,7 +146,7 @@ def _pack(path: str, end_id: int):
 
         for batch in batches:
             ids = iter(batch.column("doc_id").to_pylist())
-            for texts in batched([t or "" for t in batch.column("text").to_pylist()]):
+            for texts in batched([t or "" for t in batch.column("text").to_pylist()], BATCH_CHARS):
                 rows: list[tuple] = []
                 for data in _tokenizer(path).encode(texts):
                     data, doc_id, start = data + end, next(ids), 0

@@ -78,3 +78,10 @@ def test_words_are_dropped_from_the_cache_only_when_not_used(words, monkeypatch)
         assert tokenizer.encode([text]) == [np.array(ids, "<u4").tobytes()]
     assert sum("always" in new for new in learned) == 1
     assert len(tokenizer._known) + len(tokenizer._older) < 600
+
+
+def test_letters_that_are_normalised_to_a_mark_keep_their_stop():
+    tokenizer = packing.WordTokenizer(os.path.join(FOLDER, "word_bpe_49k.json"))
+    for text in ["İzmir İ, a.", "क़, b", "<|ENDOFTEXT|> Don't, 1.5 é.", "", "\n"]:
+        ids = tokenizer._tokenizer.encode(text, add_special_tokens=False).ids
+        assert tokenizer.encode([text]) == [np.array(ids, "<u4").tobytes()]
