@@ -133,6 +133,16 @@ def test_each_invoice_row_is_split_once(spark):
     assert [str(v) for v in (row.unit_price, row.disc_pct, row.line_total)] == ["1234.5000", "0.0500", "2345.5500"]
 
 
+def test_product_names_need_a_search_only_between_wide_gaps(spark):
+    rows = ["HL Vista Rim - Red, L  RI-1 2 $1.00 - $2.00", "HL Vista Rim - Red, L RI-1 2 $1.00 - $2.00",
+            "HL  Vista Rim RI-1 2 $1.00 - $2.00", "HL Vista\tRim\tRI-1 2 $1.00 - $2.00", "A B 1 $1.00 5% $0.95"]
+    lines = I.explode_lines(spark.createDataFrame([(1, rows)], "salesorderid bigint, line_rows array<string>"))
+    assert [r.product_name for r in lines.orderBy("line_no").collect()] == [
+        "HL Vista Rim - Red, L", "HL Vista Rim - Red, L", "HL  Vista Rim", "HL Vista\tRim", "A"]
+    plan = str(lines._jdf.queryExecution().optimizedPlan())
+    assert plan.index("Contains(_row") < plan.index("regexp_replace(_row") < plan.index("substring_index(_row")
+
+
 def test_kept_pages_are_parsed_by_all_tasks_of_a_shuffle(spark):
     # Numbered copies of the made-up page: a few short texts, which Spark would give to one task.
     pages = spark.createDataFrame([(f"p{i}", 1, PAGE.replace("SO100", f"SO{i}")) for i in range(100)],
